@@ -95,7 +95,7 @@ def default_ts(c: Column | str) -> Column:
 def read_number(c: Column | str) -> Column:
     """Text read as a double; surrounding white space ignored, other text null."""
     c = col_of(c)
-    return F.when(c.rlike(_NUMBER), trim_white(c).cast("double"))
+    return F.when(c.rlike(_NUMBER), trim_white(c).try_cast("double"))
 
 
 def is_strict_number(c: Column | str) -> Column:
