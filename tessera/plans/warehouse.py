@@ -9,8 +9,10 @@ the same against an existing ``Settings``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera import runtime, sinks
+from tessera.operators.joins import bounded_broadcast
 from tessera.plans import silver
 from tessera.settings import Settings
 from tessera.sources.raw import Exports
@@ -116,3 +118,67 @@ def fact_purchase_order_job(spark: SparkSession, root: str, settings: Settings |
     s = _settings(spark, "fact_purchase_order", settings)
     ex = Exports(spark, root)
     return build_fact_purchase_order(spark, s, ex.purchase_orders, ex.cost_centers, ex.currencies)
+
+
+# --------------------------------------------------------------------------
+# Star-schema reports over the stored facts
+
+
+def promotion_discount_summary(fact: DataFrame) -> DataFrame:
+    """Per promotion (null = none) in the sales fact: rows, lines, gross, discount, net."""
+    ta, tad = F.col("TotalAmount"), F.col("TotalAmountWithDiscount")
+    return fact.groupBy("PromotionId").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.countDistinct("SalesOrderLineRecordId").alias("lines"),
+        F.sum(ta).alias("gross"),
+        F.sum(F.when(ta.isNotNull() & tad.isNotNull(), ta - tad)).alias("discount"),
+        F.sum(tad).alias("net"),
+    )
+
+
+def promotion_discount_summary_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    fact = fact_sales_order_line_job(spark, root, settings)
+    return promotion_discount_summary(fact)
+
+
+def sales_fact_fiscal_rollup(fact: DataFrame, dimdate: DataFrame, max_rows: int) -> DataFrame:
+    """Sales fact rolled up to fiscal years through the calendar dimension.
+
+    The calendar is bounded by its date range, so it is broadcast after a
+    row-count check and the fact is never shuffled for the join.
+    """
+    dates = bounded_broadcast(dimdate.select(F.col("DateId").alias("_date_id"), "FiscalYear"), max_rows)
+    joined = fact.join(dates, F.col("BookDateKey") == F.col("_date_id"), "left")
+    return joined.groupBy("FiscalYear").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.countDistinct("SalesOrderLineRecordId").alias("lines"),
+        F.sum("TotalOrderAmount").alias("total"),
+    )
+
+
+def sales_fact_fiscal_rollup_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    s = _settings(spark, "sales_fact_fiscal_rollup", settings)
+    fact = fact_sales_order_line_job(spark, root, s)
+    dimdate = dim_date_job(spark, root, s)
+    return sales_fact_fiscal_rollup(fact, dimdate, s.broadcast_max_rows)
+
+
+EXPORT_COLUMNS = ["SalesOrderNumber", "SalesOrderLine", "BookDateKey", "TotalOrderAmount", "SalesOrderLineRecordId"]
+
+
+def export_by_month(fact: DataFrame, folder: str) -> None:
+    """Write the fact as Parquet partitioned by book_month (yyyyMM); a rerun replaces the folder.
+
+    Rows are clustered by month before the write so each task writes few
+    month folders and files stay large.
+    """
+    out = fact.withColumn("book_month", (F.col("BookDateKey") / 100).cast("int"))
+    out.repartition("book_month").write.mode("overwrite").partitionBy("book_month").parquet(folder)
+
+
+def sales_fact_monthly_export_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    s = _settings(spark, "sales_fact_monthly_export", settings)
+    fact = fact_sales_order_line_job(spark, root, s)
+    folder = f"{runtime.work_folder(spark, 'export')}/factsalesorderline_by_month"
+    export_by_month(fact, folder)
+    return spark.read.parquet(folder).select(*EXPORT_COLUMNS, "book_month")
