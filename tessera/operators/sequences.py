@@ -66,3 +66,27 @@ def running_total(df: DataFrame, key: str, t: str, tiebreak: str, value: Column,
     return joined.withColumn(out, (F.col("_offset") + F.col("_inner")).cast("bigint")).drop(
         "_chunk", "_v", "_inner", "_okey", "_ochunk", "_offset"
     )
+
+
+def number_within(df: DataFrame, key: str, tiebreak: list[str], out: str, salt_buckets: int = 32) -> DataFrame:
+    """Add ``out``: 1..k numbering of each key's k rows, without gaps or repeats.
+
+    Which row gets which number is not specified. Each key's rows are spread
+    over ``salt_buckets`` sub-groups by a hash of ``tiebreak``; rows are
+    numbered inside each sub-group in parallel and shifted by the sizes of
+    the key's earlier sub-groups (one small row per key and sub-group), so a
+    key holding a large share of all rows is still numbered by many tasks.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in tiebreak]), F.lit(salt_buckets)))
+    inner = Window.partitionBy(key, "_salt").orderBy(*[F.col(c).asc_nulls_first() for c in tiebreak])
+    salted = salted.withColumn("_local", F.row_number().over(inner))
+    sizes = salted.groupBy(key, "_salt").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(key).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col(key).alias("_okey"), F.col("_salt").alias("_osalt"),
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+    )
+    joined = salted.join(offsets, F.col(key).eqNullSafe(F.col("_okey")) & (F.col("_salt") == F.col("_osalt")))
+    return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_salt", "_local", "_okey", "_osalt", "_offset"
+    )

@@ -182,3 +182,18 @@ def sales_fact_monthly_export_job(spark: SparkSession, root: str, settings: Sett
     folder = f"{runtime.work_folder(spark, 'export')}/factsalesorderline_by_month"
     export_by_month(fact, folder)
     return spark.read.parquet(folder).select(*EXPORT_COLUMNS, "book_month")
+
+
+def party_address_rank(dimparty: DataFrame) -> DataFrame:
+    """Number each party's dimension rows 1..k and give k, exposing parties with several addresses."""
+    from tessera.operators.sequences import number_within
+
+    counts = dimparty.groupBy(F.col("PartyId").alias("_pid")).agg(F.count(F.lit(1)).alias("address_rows"))
+    ranked = number_within(dimparty.select("PartyId", "PartyAddressRecordId"), "PartyId", ["PartyAddressRecordId"], "rn")
+    return ranked.join(counts, F.col("PartyId").eqNullSafe(F.col("_pid"))).select(
+        "PartyId", "PartyAddressRecordId", "rn", "address_rows"
+    )
+
+
+def party_address_rank_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    return party_address_rank(dim_party_job(spark, root, settings))

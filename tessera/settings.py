@@ -32,7 +32,7 @@ class Settings:
     run_ts: datetime | None = None
     overwrite: bool = False
     broadcast_max_rows: int = 200_000
-    upsert_buckets: int = 64
+    upsert_buckets: int = 16
     extra: dict = field(default_factory=dict)
 
     def bronze(self, table: str) -> str:
