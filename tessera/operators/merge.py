@@ -74,5 +74,11 @@ def read_target(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).drop(BUCKET)
 
 
-LATEST_FIRST = [F.col("DataLakeModified_DateTime").desc_nulls_last(), F.col("Qty").desc_nulls_last()]
-EARLIEST_FIRST = [F.col("DataLakeModified_DateTime").asc_nulls_first(), F.col("Qty").asc_nulls_first()]
+def latest_first() -> list[Column]:
+    """Later landing time wins (null oldest), then higher Qty."""
+    return [F.col("DataLakeModified_DateTime").desc_nulls_last(), F.col("Qty").desc_nulls_last()]
+
+
+def earliest_first() -> list[Column]:
+    """Earlier landing time wins (null earliest), then lower Qty (null first)."""
+    return [F.col("DataLakeModified_DateTime").asc_nulls_first(), F.col("Qty").asc_nulls_first()]
