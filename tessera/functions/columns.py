@@ -69,8 +69,9 @@ def to_local(c: Column | str, zone: str) -> Column:
 
 
 def date_key(c: Column | str) -> Column:
-    """Integer yyyyMMdd of the (UTC) timestamp."""
-    return F.date_format(col_of(c), "yyyyMMdd").cast("int")
+    """Integer yyyyMMdd of the (UTC) timestamp, computed arithmetically (no string formatting)."""
+    d = F.to_date(col_of(c))
+    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
 def utc_month(c: Column | str) -> Column:

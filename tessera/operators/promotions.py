@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions import date_key
+
 # Volume-tier promotions: exact, untrimmed, case-sensitive promotion name,
 # first and last quantity of the tier.
 VOLUME_TIERS = [
@@ -60,7 +62,7 @@ def is_january(book_date: Column) -> Column:
 
 def line_match_key(book_date: Column, qty: Column) -> Column:
     """Match key of a sales line: yyyyMMdd in January, else its tier number."""
-    day_key = F.date_format(book_date, "yyyyMMdd").cast("long")
+    day_key = date_key(book_date).cast("long")
     return F.when(is_january(book_date), day_key).otherwise(_tier_number_of_qty(qty))
 
 
@@ -93,7 +95,7 @@ def promotion_match_keys(promotions: DataFrame) -> DataFrame:
         "_day", F.make_date("_year", F.lit(1), "_dom")
     )
     days = days.where((F.col("_day") >= first_day) & (F.col("_day") <= last_day)).select(
-        F.date_format("_day", "yyyyMMdd").cast("long").alias("_mkey"),
+        date_key("_day").cast("long").alias("_mkey"),
         F.lit(_DAY_KIND).alias("_mkind"),
         "_pfrom",
         "_pto",

@@ -25,6 +25,33 @@ CDM_TYPES = {
 }
 
 
+# JSON shapes of the two metadata documents, declared so reading them needs
+# no schema-inference pass. Unknown fields are ignored.
+DEFINITION_SCHEMA = T.StructType([
+    T.StructField("definitions", T.ArrayType(T.StructType([
+        T.StructField("entityName", T.StringType()),
+        T.StructField("hasAttributes", T.ArrayType(T.StructType([
+            T.StructField("name", T.StringType()),
+            T.StructField("dataFormat", T.StringType()),
+        ]))),
+    ]))),
+])
+
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("entities", T.ArrayType(T.StructType([
+        T.StructField("entityName", T.StringType()),
+        T.StructField("dataPartitionPatterns", T.ArrayType(T.StructType([
+            T.StructField("exhibitsTraits", T.ArrayType(T.StructType([
+                T.StructField("arguments", T.ArrayType(T.StructType([
+                    T.StructField("name", T.StringType()),
+                    T.StructField("value", T.StringType()),
+                ]))),
+            ]))),
+        ]))),
+    ]))),
+])
+
+
 class CdmMetadataError(ValueError):
     """A definition or manifest lacks what a load needs."""
 
@@ -58,9 +85,7 @@ def schema_from_definition(spark: SparkSession, definition_path: str) -> T.Struc
 
     Only the first definition is consulted, as the export writes one.
     """
-    doc = spark.read.option("multiLine", "true").json(definition_path)
-    if "definitions" not in doc.columns:
-        raise CdmMetadataError(f"{definition_path}: no 'definitions' array")
+    doc = spark.read.schema(DEFINITION_SCHEMA).option("multiLine", "true").json(definition_path)
     attrs = (
         doc.select(F.posexplode(F.col("definitions")[0]["hasAttributes"]).alias("pos", "a"))
         .select("pos", F.col("a.name").alias("name"), F.col("a.dataFormat").alias("fmt"))
@@ -84,9 +109,7 @@ def dialect_from_manifest(spark: SparkSession, manifest_path: str, entity: str)
     arguments ``delimiter``, ``escape`` and ``newline`` override the defaults
     (comma, double quote, LF) and any other argument is ignored.
     """
-    doc = spark.read.option("multiLine", "true").json(manifest_path)
-    if "entities" not in doc.columns:
-        raise CdmMetadataError(f"{manifest_path}: no 'entities' array")
+    doc = spark.read.schema(MANIFEST_SCHEMA).option("multiLine", "true").json(manifest_path)
     entry = doc.select(F.explode("entities").alias("e")).where(F.col("e.entityName") == entity)
     rows = entry.select(
         F.explode_outer(F.col("e.dataPartitionPatterns")[0]["exhibitsTraits"][0]["arguments"]).alias("arg")

@@ -21,9 +21,24 @@ EXPORT_TABLES = (
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    A small export can arrive as one Parquet row group, which Spark cannot
+    split: every stage over it would run as one task. Such an input is
+    redistributed round-robin (one cheap exchange of a small input). Inputs
+    that already have enough splits, as any large table does, are left as
+    they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read export table ``name`` stored under ``root`` as ``<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
 class Exports:
