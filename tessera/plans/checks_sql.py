@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the data-quality checks, over the export tables."""
 
-from tessera.plans.reports_sql import CURRENT_SALES
+from tessera.plans.current_sql import CURRENT_SALES, PURCHASE_COLUMNS, SALES_COLUMNS
 
 SALES_ORPHAN_KEYS_SQL = f"""
 WITH cur AS ({CURRENT_SALES})
@@ -14,6 +14,9 @@ SELECT 'currency', CurrencyCode, count(*) FROM cur
 WHERE CurrencyCode IS NOT NULL AND CurrencyCode NOT IN (SELECT Code FROM currencies WHERE Code IS NOT NULL) GROUP BY 1, 2
 """
 
+
+
+
 PURCHASE_ORPHAN_KEYS_SQL = """
 SELECT 'vendor' AS key_kind, CAST(VendId AS VARCHAR) AS value, count(*) AS lines FROM purchase_orders
 WHERE VendId IS NOT NULL AND VendId NOT IN (SELECT VendId FROM vend_table WHERE VendId IS NOT NULL) GROUP BY 1, 2
@@ -65,13 +68,6 @@ def _utc_cols(cols: list[str]) -> str:
 _TS = {"BookDate", "ShippedDate", "DeliveredDate", "LastProcessedChange_DateTime", "DataLakeModified_DateTime",
        "OrderDate", "ShipDate"}
 
-SALES_COLUMNS = ["SalesOrderNumber", "SalesOrderLine", "ItemId", "Qty", "Price", "VatPercentage", "CurrencyCode",
-                 "BookDate", "ShippedDate", "DeliveredDate", "TrackingNumber", "CustId", "PaymentTypeDesc",
-                 "LastProcessedChange_DateTime", "DataLakeModified_DateTime", "RecordId"]
-PURCHASE_COLUMNS = ["PoNumber", "LineItem", "VendId", "Qty", "PurchasePrice", "TotalOrder", "CostCenter",
-                    "currencycode", "ExchangeRate", "Itemkey", "OrderDate", "ShipDate", "DeliveredDate",
-                    "TrackingNumber", "Batchid", "CreatedBy", "CategoryId", "LastProcessedChange_DateTime",
-                    "DataLakeModified_DateTime", "RecordId"]
 
 SALES_LINES_QUARANTINE_SQL = f"""
 SELECT * FROM (
@@ -100,3 +96,4 @@ SELECT * FROM (
     ], lambda x: x IS NOT NULL) AS reasons
   FROM purchase_orders) WHERE len(reasons) > 0
 """
+

@@ -1,13 +1,9 @@
 """Reference SQL (DuckDB) for the workforce reports, over the export tables."""
 
+from tessera.plans.current_sql import CURRENT_WORKERS
 from tessera.plans.silver_sql import num
 
-CURRENT_WORKERS = """
-SELECT * EXCLUDE (_rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY WorkerID
-        ORDER BY DataLakeModified_DateTime DESC NULLS LAST, Vertical DESC NULLS LAST) AS _rn
-  FROM workers WHERE WorkerID IS NOT NULL) WHERE _rn = 1
-"""
+
 
 VERTICAL = ("lower(regexp_replace(Vertical, '^[\\s\\x{00A0}\\x{2007}\\x{202F}\\x{FEFF}]+|"
             "[\\s\\x{00A0}\\x{2007}\\x{202F}\\x{FEFF}]+$', '', 'g'))")

@@ -2,19 +2,7 @@
 
 from tessera.plans.silver_sql import num, utc
 
-CURRENT_SALES = """
-SELECT * EXCLUDE (_rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY RecordId
-        ORDER BY DataLakeModified_DateTime DESC NULLS LAST, Qty DESC NULLS LAST) AS _rn
-  FROM sales_order_lines WHERE RecordId IS NOT NULL) WHERE _rn = 1
-"""
-
-CURRENT_PURCHASES = """
-SELECT * EXCLUDE (_rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY RecordId
-        ORDER BY DataLakeModified_DateTime DESC NULLS LAST, Qty DESC NULLS LAST) AS _rn
-  FROM purchase_orders WHERE RecordId IS NOT NULL) WHERE _rn = 1
-"""
+from tessera.plans.current_sql import CURRENT_PURCHASES, CURRENT_SALES
 
 AMOUNT = f"(Qty * {num('Price')})"
 CUR = "upper(trim(CurrencyCode, ' '))"

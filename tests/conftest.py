@@ -9,9 +9,10 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def sf(data_dir) -> str:
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf(data_dir, request) -> str:
+    """The 60k-line tables, and the small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="session")

@@ -67,7 +67,8 @@ def assert_same(spark_df, sql: str, root: str) -> None:
     assert got.column_names == expected.column_names, (got.column_names, expected.column_names)
     g, e = bag(got), bag(expected)
     if g != e:
-        assert close_bags(g, e), diff_message(g, e)
+        ok, detail = close_bags(g, e)
+        assert ok, detail or diff_message(g, e)
 
 
 def _coarse(value):
@@ -88,8 +89,11 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def close_bags(got: Counter, expected: Counter) -> bool:
+def close_bags(got: Counter, expected: Counter) -> tuple[bool, str]:
     """Equal bags up to floating-point summation order (relative 1e-9)."""
     g = sorted(got.elements(), key=_coarse)
     e = sorted(expected.elements(), key=_coarse)
-    return len(g) == len(e) and all(_close(x, y) for x, y in zip(g, e))
+    if len(g) != len(e):
+        return False, ""
+    bad = [(x, y) for x, y in zip(g, e) if not _close(x, y)]
+    return not bad, f"{len(bad)} rows differ beyond rounding, e.g. got/expected {bad[:2]}"
