@@ -1,9 +1,9 @@
 """Reference SQL (DuckDB) for the data-quality checks, over the export tables."""
 
-from tessera.plans.current_sql import CURRENT_SALES, PURCHASE_COLUMNS, SALES_COLUMNS
+from tessera.plans.current_sql import PURCHASE_COLUMNS, SALES_COLUMNS, current_sales
 
 SALES_ORPHAN_KEYS_SQL = f"""
-WITH cur AS ({CURRENT_SALES})
+WITH cur AS ({current_sales('CustId', 'ItemId', 'CurrencyCode')})
 SELECT 'customer' AS key_kind, CAST(CustId AS VARCHAR) AS value, count(*) AS lines FROM cur
 WHERE CustId IS NOT NULL AND CustId NOT IN (SELECT CustomerId FROM cust_table WHERE CustomerId IS NOT NULL) GROUP BY 1, 2
 UNION ALL

@@ -25,6 +25,25 @@ SELECT * EXCLUDE (_rn) FROM (
 """
 
 
-CURRENT_SALES = latest("sales_order_lines", "RecordId", "Qty DESC NULLS LAST", SALES_COLUMNS)
-CURRENT_PURCHASES = latest("purchase_orders", "RecordId", "Qty DESC NULLS LAST", PURCHASE_COLUMNS)
-CURRENT_WORKERS = latest("workers", "WorkerID", "Vertical DESC NULLS LAST", WORKER_COLUMNS)
+def _kept(table_cols: list[str], needed: set[str]) -> list[str]:
+    return [c for c in table_cols if c in needed]
+
+
+def current_sales(*cols: str) -> str:
+    """Current sales lines; ties broken on the named columns (all when none), as the jobs do."""
+    needed = {"RecordId", "DataLakeModified_DateTime", "Qty", *cols} if cols else set(SALES_COLUMNS)
+    return latest("sales_order_lines", "RecordId", "Qty DESC NULLS LAST", _kept(SALES_COLUMNS, needed))
+
+
+def current_purchases(*cols: str) -> str:
+    needed = {"RecordId", "DataLakeModified_DateTime", "Qty", *cols} if cols else set(PURCHASE_COLUMNS)
+    return latest("purchase_orders", "RecordId", "Qty DESC NULLS LAST", _kept(PURCHASE_COLUMNS, needed))
+
+
+def current_workers(*cols: str) -> str:
+    needed = {"WorkerID", "DataLakeModified_DateTime", "Vertical", *cols} if cols else set(WORKER_COLUMNS)
+    return latest("workers", "WorkerID", "Vertical DESC NULLS LAST", _kept(WORKER_COLUMNS, needed))
+
+
+CURRENT_SALES = current_sales()
+CURRENT_PURCHASES = current_purchases()

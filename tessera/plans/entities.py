@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera import runtime
 from tessera.functions import trim_white
 from tessera.operators.components import clusters
-from tessera.operators.joins import day_interval_join
+from tessera.operators.joins import bounded_broadcast, day_interval_join
 from tessera.operators.promotions import match_promotions, promotion_match_keys, tier_bounds
 from tessera.operators.versions import pick_one
 from tessera.settings import Settings
@@ -110,7 +110,7 @@ def promotion_overlaps(spark: SparkSession, root: str) -> DataFrame:
     that list with itself, bounded by its size squared.
     """
     promos = _exports(spark, root).promotions.select("PromotionId", "ValidFrom", "ValidTo")
-    a = F.broadcast(promos.alias("a"))
+    a = bounded_broadcast(promos, 10_000).alias("a")
     b = promos.alias("b")
     ends_after = lambda x, y: F.col(f"{x}.ValidTo").isNull() | (F.col(f"{x}.ValidTo") >= F.col(f"{y}.ValidFrom"))
     cond = (F.col("a.PromotionId") < F.col("b.PromotionId")) & ends_after("a", "b") & ends_after("b", "a")
@@ -128,7 +128,7 @@ def january_promotion_fanout(spark: SparkSession, root: str) -> DataFrame:
     lines = ex.sales_order_lines.select("RecordId", "BookDate", "Qty").withColumn(
         "_row", F.monotonically_increasing_id()
     )
-    matched = match_promotions(lines, F.broadcast(promotion_match_keys(ex.promotions)))
+    matched = match_promotions(lines, bounded_broadcast(promotion_match_keys(ex.promotions), 200_000))
     per_row = matched.groupBy("_row", "RecordId", "BookDate").agg(F.count("PromotionId").alias("matches"))
     multi = per_row.where((F.col("matches") >= 2) & F.col("RecordId").isNotNull())
     best = multi.groupBy("RecordId").agg(F.max(F.struct("matches", "BookDate")).alias("_m"))

@@ -20,9 +20,10 @@ from tessera.sources.raw import Exports
 YEAR_END_2025 = datetime(2025, 12, 31, 23, 59, 59)
 
 
-def _workers(spark: SparkSession, root: str) -> DataFrame:
+def _workers(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Current workers restricted to ``columns`` (all when none are named)."""
     runtime.use_utc(spark)
-    return current_workers(Exports(spark, root).workers)
+    return current_workers(Exports(spark, root).workers, list(columns) or None)
 
 
 def _vertical():
@@ -32,7 +33,7 @@ def _vertical():
 def worker_headcount_by_vertical(spark: SparkSession, root: str, as_of: datetime = YEAR_END_2025) -> DataFrame:
     """Active staff per vertical and worker type at ``as_of`` (UTC)."""
     at = F.lit(as_of).cast("timestamp")
-    active = _workers(spark, root).where(
+    active = _workers(spark, root, "Type", "DOJ", "DOL").where(
         F.col("DOJ").isNotNull() & (F.col("DOJ") <= at) & (F.col("DOL").isNull() | (F.col("DOL") > at))
     )
     return active.groupBy(_vertical(), "Type").agg(F.count(F.lit(1)).alias("headcount"))
@@ -40,7 +41,7 @@ def worker_headcount_by_vertical(spark: SparkSession, root: str, as_of: datetime
 
 def worker_pay_by_vertical(spark: SparkSession, root: str) -> DataFrame:
     """Per vertical: workers, salaried count and total, hourly count and mean rate."""
-    w = _workers(spark, root).select(
+    w = _workers(spark, root, "PayPerAnnum", "Rate").select(
         _vertical(), read_number("PayPerAnnum").alias("pay"), read_number("Rate").alias("rate")
     )
     return w.groupBy("vertical").agg(
@@ -54,7 +55,7 @@ def worker_pay_by_vertical(spark: SparkSession, root: str) -> DataFrame:
 
 def supervisor_span(spark: SparkSession, root: str) -> DataFrame:
     """Direct reports per supervisor id among current workers, and whether it is a worker."""
-    w = _workers(spark, root)
+    w = _workers(spark, root, "SupervisorId")
     reports = (
         w.where(F.col("SupervisorId").isNotNull() & (F.col("SupervisorId") != F.col("WorkerID")))
         .groupBy("SupervisorId")
@@ -67,9 +68,9 @@ def supervisor_span(spark: SparkSession, root: str) -> DataFrame:
 
 def worker_reporting_chain(spark: SparkSession, root: str) -> DataFrame:
     """Each worker's number of levels to the top, the top worker, and cycle flag."""
-    return hierarchy.chains(_workers(spark, root), "WorkerID", "SupervisorId")
+    return hierarchy.chains(_workers(spark, root, "SupervisorId"), "WorkerID", "SupervisorId")
 
 
 def org_subtree_size(spark: SparkSession, root: str) -> DataFrame:
     """Each worker's direct reports and all staff below them, directly or indirectly."""
-    return hierarchy.subtree_sizes(_workers(spark, root), "WorkerID", "SupervisorId")
+    return hierarchy.subtree_sizes(_workers(spark, root, "SupervisorId"), "WorkerID", "SupervisorId")

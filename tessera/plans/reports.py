@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera import runtime
 from tessera.functions import norm_code, read_number, seconds_between, trim_white, utc_month
-from tessera.operators.joins import day_interval_join
+from tessera.operators.joins import bounded_broadcast, day_interval_join
 from tessera.operators.sequences import ordered_gaps, running_total
 from tessera.operators.versions import current_purchase_lines, current_sales_lines, latest_version
 from tessera.sources.raw import Exports
@@ -33,14 +33,16 @@ def _sum_if_any(c: Column) -> Column:
     return F.sum(c)
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
+def _lines(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Current sales lines restricted to ``columns`` (all when none are named)."""
     runtime.use_utc(spark)
-    return current_sales_lines(Exports(spark, root).sales_order_lines)
+    return current_sales_lines(Exports(spark, root).sales_order_lines, list(columns) or None)
 
 
-def _purchases(spark: SparkSession, root: str) -> DataFrame:
+def _purchases(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Current purchase lines restricted to ``columns`` (all when none are named)."""
     runtime.use_utc(spark)
-    return current_purchase_lines(Exports(spark, root).purchase_orders)
+    return current_purchase_lines(Exports(spark, root).purchase_orders, list(columns) or None)
 
 
 # --------------------------------------------------------------------------
@@ -63,7 +65,7 @@ def purchase_lines_latest_version(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_month_currency(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sales per currency: orders, lines, quantity, amount, VAT, returns."""
-    lines = _lines(spark, root).select(
+    lines = _lines(spark, root, "BookDate", "CurrencyCode", "SalesOrderNumber", "Price", "VatPercentage").select(
         utc_month("BookDate").alias("month"),
         currency().alias("currency"),
         "SalesOrderNumber",
@@ -88,7 +90,7 @@ def sales_by_fiscal_period(spark: SparkSession, root: str) -> DataFrame:
     a line outside every period (or without a booking date) falls under a
     null period.
     """
-    lines = _lines(spark, root).select(
+    lines = _lines(spark, root, "BookDate", "CurrencyCode", "Price").select(
         F.to_date("BookDate").alias("_bday"),
         currency().alias("currency"),
         "Qty",
@@ -116,7 +118,7 @@ def sales_by_fiscal_period(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per customer id on current lines: orders, lines, units, first and last booking."""
-    lines = _lines(spark, root).where(F.col("CustId").isNotNull())
+    lines = _lines(spark, root, "CustId", "SalesOrderNumber", "BookDate").where(F.col("CustId").isNotNull())
     return lines.groupBy("CustId").agg(
         F.countDistinct("SalesOrderNumber").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
@@ -134,7 +136,7 @@ def _top_n(df: DataFrame, group: str, order: list[Column], n: int) -> DataFrame:
 
 def top_customers_by_amount(spark: SparkSession, root: str) -> DataFrame:
     """The ten customers with the highest sales amount in each currency."""
-    lines = _lines(spark, root).select("CustId", currency().alias("currency"), amount().alias("amount"))
+    lines = _lines(spark, root, "CustId", "CurrencyCode", "Price").select("CustId", currency().alias("currency"), amount().alias("amount"))
     sums = (
         lines.where(F.col("currency").isNotNull() & F.col("CustId").isNotNull())
         .groupBy("currency", "CustId")
@@ -146,7 +148,7 @@ def top_customers_by_amount(spark: SparkSession, root: str) -> DataFrame:
 
 def top_items_by_quantity(spark: SparkSession, root: str) -> DataFrame:
     """The twenty best-selling items by units in each booking year."""
-    lines = _lines(spark, root).where(
+    lines = _lines(spark, root, "ItemId", "BookDate").where(
         F.col("ItemId").isNotNull() & F.col("Qty").isNotNull() & F.col("BookDate").isNotNull()
     )
     sums = lines.groupBy(F.year("BookDate").alias("year"), "ItemId").agg(F.sum("Qty").alias("quantity"))
@@ -156,7 +158,7 @@ def top_items_by_quantity(spark: SparkSession, root: str) -> DataFrame:
 
 def order_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each sales order's lines, units, amount, VAT, gross total and single currency."""
-    lines = _lines(spark, root).select(
+    lines = _lines(spark, root, "SalesOrderNumber", "Price", "VatPercentage", "CurrencyCode").select(
         "SalesOrderNumber",
         "Qty",
         amount().alias("amount"),
@@ -187,13 +189,14 @@ def order_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
     """Each year's share of orders by normalised payment type."""
-    lines = _lines(spark, root).where(F.col("BookDate").isNotNull()).select(
+    lines = _lines(spark, root, "BookDate", "PaymentTypeDesc", "SalesOrderNumber").where(F.col("BookDate").isNotNull()).select(
         F.year("BookDate").alias("year"),
         F.lower(trim_white("PaymentTypeDesc")).alias("payment_type"),
         "SalesOrderNumber",
     )
     per_type = lines.groupBy("year", "payment_type").agg(F.countDistinct("SalesOrderNumber").alias("orders"))
     per_year = lines.groupBy("year").agg(F.countDistinct("SalesOrderNumber").alias("_year_orders"))
+    # One row per booking year: bounded by the calendar, safe to broadcast.
     return per_type.join(F.broadcast(per_year), "year").select(
         "year", "payment_type", "orders", (F.col("orders") / F.col("_year_orders")).alias("share")
     )
@@ -201,7 +204,7 @@ def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_delivery_times(spark: SparkSession, root: str) -> DataFrame:
     """Shipping and delivery speed of sales lines per booking month."""
-    lines = _lines(spark, root).where(F.col("BookDate").isNotNull())
+    lines = _lines(spark, root, "BookDate", "ShippedDate", "DeliveredDate").where(F.col("BookDate").isNotNull())
     ship_h = seconds_between("ShippedDate", "BookDate") / 3600.0
     deliver_h = seconds_between("DeliveredDate", "ShippedDate") / 3600.0
     return lines.groupBy(utc_month("BookDate").alias("month")).agg(
@@ -216,7 +219,7 @@ def sales_delivery_times(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_order_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: number of orders and the mean and largest gap between orders, in days."""
-    lines = _lines(spark, root).where(F.col("CustId").isNotNull() & F.col("BookDate").isNotNull())
+    lines = _lines(spark, root, "CustId", "BookDate", "SalesOrderNumber").where(F.col("CustId").isNotNull() & F.col("BookDate").isNotNull())
     orders = lines.groupBy("CustId", "SalesOrderNumber").agg(F.min("BookDate").alias("t"))
     gaps = ordered_gaps(orders, "CustId", "t", "SalesOrderNumber")
     return gaps.select(
@@ -229,7 +232,7 @@ def customer_order_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_running_quantity(spark: SparkSession, root: str) -> DataFrame:
     """Each current line with its customer's running total of units, in booking order."""
-    lines = _lines(spark, root).where(F.col("CustId").isNotNull() & F.col("BookDate").isNotNull())
+    lines = _lines(spark, root, "CustId", "BookDate").where(F.col("CustId").isNotNull() & F.col("BookDate").isNotNull())
     lines = lines.select("CustId", "RecordId", "BookDate", "Qty")
     out = running_total(lines, "CustId", "BookDate", "RecordId", F.coalesce(F.col("Qty"), F.lit(0)), "running_quantity")
     return out.select("CustId", "RecordId", "BookDate", "Qty", "running_quantity")
@@ -237,7 +240,7 @@ def customer_running_quantity(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_sales_moving_average(spark: SparkSession, root: str) -> DataFrame:
     """Daily sales per currency with a trailing seven-calendar-day average."""
-    lines = _lines(spark, root).where(F.col("BookDate").isNotNull()).select(
+    lines = _lines(spark, root, "BookDate", "CurrencyCode", "Price").where(F.col("BookDate").isNotNull()).select(
         F.to_date("BookDate").alias("day"), currency().alias("currency"), amount().alias("amount")
     )
     daily = lines.where(F.col("currency").isNotNull()).groupBy("day", "currency").agg(F.sum("amount").alias("amount"))
@@ -249,7 +252,7 @@ def daily_sales_moving_average(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cohorts by first purchase month, and how many buy again k months later."""
-    lines = _lines(spark, root).where(F.col("CustId").isNotNull() & F.col("BookDate").isNotNull())
+    lines = _lines(spark, root, "CustId", "BookDate").where(F.col("CustId").isNotNull() & F.col("BookDate").isNotNull())
     month_no = F.year("BookDate") * 12 + F.month("BookDate") - 1
     active = lines.select("CustId", month_no.alias("m")).distinct()
     cohorts = active.groupBy("CustId").agg(F.min("m").alias("c"))
@@ -289,7 +292,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFr
 
 def approx_line_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Median, 90th and 99th percentile of line amounts per currency (rank error < 0.1%)."""
-    lines = _lines(spark, root).select(currency().alias("currency"), amount().alias("amount"))
+    lines = _lines(spark, root, "CurrencyCode", "Price").select(currency().alias("currency"), amount().alias("amount"))
     lines = lines.where(F.col("currency").isNotNull() & F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], 1000)
     return lines.groupBy("currency").agg(F.count(F.lit(1)).alias("lines"), q.alias("_q")).select(
@@ -321,7 +324,7 @@ def _spend() -> Column:
 
 def purchase_spend_by_vendor(spark: SparkSession, root: str) -> DataFrame:
     """Purchase lines, units, spend and first/last order per vendor and currency."""
-    lines = _purchases(spark, root)
+    lines = _purchases(spark, root, "VendId", "currencycode", "TotalOrder", "OrderDate")
     return lines.groupBy("VendId", norm_code("currencycode").alias("currency")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("Qty").alias("quantity"),
@@ -333,7 +336,7 @@ def purchase_spend_by_vendor(spark: SparkSession, root: str) -> DataFrame:
 
 def purchase_spend_by_category_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly purchase spend per product category and currency."""
-    lines = _purchases(spark, root)
+    lines = _purchases(spark, root, "CategoryId", "OrderDate", "currencycode", "TotalOrder")
     return lines.groupBy(
         "CategoryId", utc_month("OrderDate").alias("month"), norm_code("currencycode").alias("currency")
     ).agg(F.count(F.lit(1)).alias("lines"), F.sum(_spend()).alias("spend"))
@@ -341,11 +344,11 @@ def purchase_spend_by_category_month(spark: SparkSession, root: str) -> DataFram
 
 def purchase_vat_by_cost_center(spark: SparkSession, root: str) -> DataFrame:
     """Spend and VAT owed per cost centre at its rate; each line's VAT rounded to 4 places."""
-    lines = _purchases(spark, root)
+    lines = _purchases(spark, root, "CostCenter", "TotalOrder")
     centres = Exports(spark, root).cost_centers.select(
         F.col("CostCenterNumber").alias("_cc"), read_number("Vat").alias("_rate")
     )
-    joined = lines.join(F.broadcast(centres), F.col("CostCenter") == F.col("_cc"), "left")
+    joined = lines.join(bounded_broadcast(centres, 200_000), F.col("CostCenter") == F.col("_cc"), "left")
     return joined.groupBy("CostCenter").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(_spend()).alias("spend"),
@@ -356,7 +359,7 @@ def purchase_vat_by_cost_center(spark: SparkSession, root: str) -> DataFrame:
 
 def purchase_lead_times(spark: SparkSession, root: str) -> DataFrame:
     """Per vendor: days to ship and to deliver, and the share delivered within 14 days."""
-    lines = _purchases(spark, root)
+    lines = _purchases(spark, root, "VendId", "OrderDate", "ShipDate", "DeliveredDate")
     ship = seconds_between("ShipDate", "OrderDate")
     deliver = seconds_between("DeliveredDate", "OrderDate")
     return lines.groupBy("VendId").agg(
@@ -371,7 +374,7 @@ def purchase_lead_times(spark: SparkSession, root: str) -> DataFrame:
 
 def item_margin(spark: SparkSession, root: str) -> DataFrame:
     """Each item's average US-dollar selling price against its latest unit cost."""
-    lines = _lines(spark, root).where(
+    lines = _lines(spark, root, "CurrencyCode", "Price", "ItemId").where(
         (currency() == "USD") & (F.col("Qty") > 0) & read_number("Price").isNotNull()
     )
     sales = lines.groupBy("ItemId").agg(
@@ -393,13 +396,13 @@ def item_margin(spark: SparkSession, root: str) -> DataFrame:
 def item_net_flow(spark: SparkSession, root: str) -> DataFrame:
     """Units bought against units sold per item."""
     sold = (
-        _lines(spark, root)
+        _lines(spark, root, "ItemId")
         .where(F.col("ItemId").isNotNull() & F.col("Qty").isNotNull())
         .groupBy(F.col("ItemId").alias("_s_item"))
         .agg(F.sum("Qty").alias("sold"))
     )
     bought = (
-        _purchases(spark, root)
+        _purchases(spark, root, "Itemkey")
         .where(F.col("Itemkey").isNotNull() & F.col("Qty").isNotNull())
         .groupBy(F.col("Itemkey").alias("_b_item"))
         .agg(F.sum("Qty").alias("bought"))
@@ -419,6 +422,6 @@ def vendor_discount_exposure(spark: SparkSession, root: str) -> DataFrame:
     vendors = latest_version(
         Exports(spark, root).vend_table, "VendId", [F.trim("Country").asc_nulls_first()]
     ).select(F.col("VendId").alias("_vend"), vendor_discount("Country").alias("rate"))
-    spend = _purchases(spark, root).groupBy("VendId").agg(F.sum(_spend()).alias("spend"))
+    spend = _purchases(spark, root, "VendId", "TotalOrder").groupBy("VendId").agg(F.sum(_spend()).alias("spend"))
     joined = spend.join(vendors.where(F.col("rate") > 0), F.col("VendId") == F.col("_vend"))
     return joined.select("VendId", "rate", "spend", (F.col("spend") * F.col("rate")).alias("discount"))

@@ -2,7 +2,7 @@
 
 from tessera.plans.silver_sql import num, utc
 
-from tessera.plans.current_sql import CURRENT_PURCHASES, CURRENT_SALES
+from tessera.plans.current_sql import CURRENT_PURCHASES, CURRENT_SALES, current_purchases, current_sales
 
 AMOUNT = f"(Qty * {num('Price')})"
 CUR = "upper(trim(CurrencyCode, ' '))"
@@ -22,7 +22,7 @@ SALES_LINES_LATEST_VERSION_SQL = CURRENT_SALES
 PURCHASE_LINES_LATEST_VERSION_SQL = CURRENT_PURCHASES
 
 SALES_BY_MONTH_CURRENCY_SQL = f"""
-WITH cur AS ({CURRENT_SALES})
+WITH cur AS ({current_sales('BookDate', 'CurrencyCode', 'SalesOrderNumber', 'Price', 'VatPercentage')})
 SELECT {month('BookDate')} AS month, {CUR} AS currency,
        count(DISTINCT SalesOrderNumber) AS orders, count(*) AS lines, sum(Qty)::BIGINT AS quantity,
        sum({AMOUNT}) AS amount, sum({AMOUNT} * {num('VatPercentage')}) AS vat,
@@ -31,7 +31,7 @@ FROM cur GROUP BY 1, 2
 """
 
 SALES_BY_FISCAL_PERIOD_SQL = f"""
-WITH cur AS ({CURRENT_SALES}),
+WITH cur AS ({current_sales('BookDate', 'CurrencyCode', 'Price')}),
 p AS (SELECT DISTINCT * FROM fiscal_periods WHERE RecordId IS NOT NULL),
 j AS (SELECT cur.*, p.FiscalPeriodName, p.FiscalYear FROM cur LEFT JOIN p
       ON CAST({utc('cur.BookDate')} AS DATE) BETWEEN CAST({utc('p.FiscalStartDate')} AS DATE)
@@ -42,14 +42,14 @@ FROM j GROUP BY FiscalPeriodName, {CUR}
 """
 
 CUSTOMER_SALES_SUMMARY_SQL = f"""
-WITH cur AS ({CURRENT_SALES})
+WITH cur AS ({current_sales('CustId', 'SalesOrderNumber', 'BookDate')})
 SELECT CustId, count(DISTINCT SalesOrderNumber) AS orders, count(*) AS lines, sum(Qty)::BIGINT AS quantity,
        {utc('min(BookDate)')} AS first_booking, {utc('max(BookDate)')} AS last_booking
 FROM cur WHERE CustId IS NOT NULL GROUP BY CustId
 """
 
 TOP_CUSTOMERS_BY_AMOUNT_SQL = f"""
-WITH cur AS ({CURRENT_SALES}),
+WITH cur AS ({current_sales('CustId', 'CurrencyCode', 'Price')}),
 s AS (SELECT {CUR} AS currency, CustId, sum({AMOUNT}) AS amount FROM cur
       WHERE {CUR} IS NOT NULL AND CustId IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY currency ORDER BY amount DESC NULLS LAST, CustId) AS INTEGER) AS rank FROM s)
@@ -57,7 +57,7 @@ SELECT currency, rank, CustId, amount FROM r WHERE rank <= 10
 """
 
 TOP_ITEMS_BY_QUANTITY_SQL = f"""
-WITH cur AS ({CURRENT_SALES}),
+WITH cur AS ({current_sales('ItemId', 'BookDate')}),
 s AS (SELECT CAST(year({utc('BookDate')}) AS INTEGER) AS year, ItemId, sum(Qty)::BIGINT AS quantity FROM cur
       WHERE ItemId IS NOT NULL AND Qty IS NOT NULL AND BookDate IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY quantity DESC, ItemId) AS INTEGER) AS rank FROM s)
@@ -65,7 +65,7 @@ SELECT year, rank, ItemId, quantity FROM r WHERE rank <= 20
 """
 
 ORDER_TOTALS_SQL = f"""
-WITH cur AS ({CURRENT_SALES}),
+WITH cur AS ({current_sales('SalesOrderNumber', 'Price', 'VatPercentage', 'CurrencyCode')}),
 s AS (SELECT SalesOrderNumber, count(*) AS lines, sum(Qty)::BIGINT AS quantity, sum({AMOUNT}) AS amount,
              sum({AMOUNT} * {num('VatPercentage')}) AS vat, count(DISTINCT {CUR}) AS nc, min({CUR}) AS c
       FROM cur GROUP BY SalesOrderNumber)
@@ -76,7 +76,7 @@ FROM s
 """
 
 PAYMENT_TYPE_MIX_SQL = f"""
-WITH cur AS ({CURRENT_SALES}),
+WITH cur AS ({current_sales('BookDate', 'PaymentTypeDesc', 'SalesOrderNumber')}),
 l AS (SELECT CAST(year({utc('BookDate')}) AS INTEGER) AS year,
              lower(regexp_replace(PaymentTypeDesc, '^[\\s\\x{{00A0}}\\x{{2007}}\\x{{202F}}\\x{{FEFF}}]+|[\\s\\x{{00A0}}\\x{{2007}}\\x{{202F}}\\x{{FEFF}}]+$', '', 'g')) AS payment_type,
              SalesOrderNumber FROM cur WHERE BookDate IS NOT NULL),
@@ -86,7 +86,7 @@ SELECT t.year, payment_type, orders, orders / n AS share FROM t JOIN y USING (ye
 """
 
 SALES_DELIVERY_TIMES_SQL = f"""
-WITH cur AS ({CURRENT_SALES})
+WITH cur AS ({current_sales('BookDate', 'ShippedDate', 'DeliveredDate')})
 SELECT {month('BookDate')} AS month, count(*) AS lines, count(ShippedDate) AS shipped, count(DeliveredDate) AS delivered,
        avg({secs('ShippedDate', 'BookDate')} / 3600.0) AS avg_ship_hours,
        count(*) FILTER (WHERE ShippedDate < BookDate) AS early_ship_lines,
@@ -95,7 +95,7 @@ FROM cur WHERE BookDate IS NOT NULL GROUP BY 1
 """
 
 CUSTOMER_ORDER_GAPS_SQL = f"""
-WITH cur AS ({CURRENT_SALES}),
+WITH cur AS ({current_sales('CustId', 'BookDate', 'SalesOrderNumber')}),
 o AS (SELECT CustId, SalesOrderNumber, min(BookDate) AS t FROM cur
       WHERE CustId IS NOT NULL AND BookDate IS NOT NULL GROUP BY 1, 2),
 g AS (SELECT CustId, {secs('t', 'lag(t) OVER (PARTITION BY CustId ORDER BY t, SalesOrderNumber)')} / 86400.0 AS gap FROM o)
@@ -103,7 +103,7 @@ SELECT CustId, count(*) AS orders, avg(gap) AS avg_gap_days, max(gap) AS max_gap
 """
 
 CUSTOMER_RUNNING_QUANTITY_SQL = f"""
-WITH cur AS ({CURRENT_SALES})
+WITH cur AS ({current_sales('CustId', 'BookDate')})
 SELECT CustId, RecordId, {utc('BookDate')} AS BookDate, Qty,
        CAST(sum(coalesce(Qty, 0)) OVER (PARTITION BY CustId ORDER BY BookDate, RecordId
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_quantity
@@ -111,7 +111,7 @@ FROM cur WHERE CustId IS NOT NULL AND BookDate IS NOT NULL
 """
 
 DAILY_SALES_MOVING_AVERAGE_SQL = f"""
-WITH cur AS ({CURRENT_SALES}),
+WITH cur AS ({current_sales('BookDate', 'CurrencyCode', 'Price')}),
 d AS (SELECT CAST({utc('BookDate')} AS DATE) AS day, {CUR} AS currency, sum({AMOUNT}) AS amount
       FROM cur WHERE BookDate IS NOT NULL AND {CUR} IS NOT NULL GROUP BY 1, 2)
 SELECT day, currency, amount,
@@ -120,7 +120,7 @@ FROM d
 """
 
 CUSTOMER_COHORT_RETENTION_SQL = f"""
-WITH cur AS ({CURRENT_SALES}),
+WITH cur AS ({current_sales('CustId', 'BookDate')}),
 a AS (SELECT DISTINCT CustId, year({utc('BookDate')}) * 12 + month({utc('BookDate')}) - 1 AS m FROM cur
       WHERE CustId IS NOT NULL AND BookDate IS NOT NULL),
 c AS (SELECT CustId, min(m) AS c FROM a GROUP BY CustId),
@@ -148,20 +148,20 @@ SELECT * FROM (SELECT SalesOrderNumber, SalesOrderLine, ItemId, Qty, Price, VatP
 """
 
 PURCHASE_SPEND_BY_VENDOR_SQL = f"""
-WITH cur AS ({CURRENT_PURCHASES})
+WITH cur AS ({current_purchases('VendId', 'currencycode', 'TotalOrder', 'OrderDate')})
 SELECT VendId, {PCUR} AS currency, count(*) AS lines, sum(Qty)::BIGINT AS quantity, sum({SPEND}) AS spend,
        {utc('min(OrderDate)')} AS first_order, {utc('max(OrderDate)')} AS last_order
 FROM cur GROUP BY 1, 2
 """
 
 PURCHASE_SPEND_BY_CATEGORY_MONTH_SQL = f"""
-WITH cur AS ({CURRENT_PURCHASES})
+WITH cur AS ({current_purchases('CategoryId', 'OrderDate', 'currencycode', 'TotalOrder')})
 SELECT CategoryId, {month('OrderDate')} AS month, {PCUR} AS currency, count(*) AS lines, sum({SPEND}) AS spend
 FROM cur GROUP BY 1, 2, 3
 """
 
 PURCHASE_VAT_BY_COST_CENTER_SQL = f"""
-WITH cur AS ({CURRENT_PURCHASES}),
+WITH cur AS ({current_purchases('CostCenter', 'TotalOrder')}),
 j AS (SELECT cur.*, {num('c.Vat')} AS rate FROM cur LEFT JOIN cost_centers c ON cur.CostCenter = c.CostCenterNumber)
 SELECT CostCenter, count(*) AS lines, sum({SPEND}) AS spend, max(rate) AS vat_rate,
        sum(CAST(round(CAST(CAST({SPEND} * rate AS VARCHAR) AS DECIMAL(38, 18)), 4) AS DOUBLE)) AS vat
@@ -169,7 +169,7 @@ FROM j GROUP BY CostCenter
 """
 
 PURCHASE_LEAD_TIMES_SQL = f"""
-WITH cur AS ({CURRENT_PURCHASES})
+WITH cur AS ({current_purchases('VendId', 'OrderDate', 'ShipDate', 'DeliveredDate')})
 SELECT VendId, count(*) AS lines, count({secs('ShipDate', 'OrderDate')}) AS shipped,
        avg({secs('ShipDate', 'OrderDate')} / 86400.0) AS avg_ship_days,
        count({secs('DeliveredDate', 'OrderDate')}) AS delivered,
@@ -180,7 +180,7 @@ FROM cur GROUP BY VendId
 """
 
 ITEM_MARGIN_SQL = f"""
-WITH cur AS ({CURRENT_SALES}),
+WITH cur AS ({current_sales('CurrencyCode', 'Price', 'ItemId')}),
 s AS (SELECT ItemId, sum(Qty)::BIGINT AS units, sum({AMOUNT}) / sum(Qty) AS avg_price FROM cur
       WHERE {CUR} = 'USD' AND Qty > 0 AND {num('Price')} IS NOT NULL GROUP BY ItemId),
 i AS (SELECT ItemId, {num('Price')} AS unit_cost FROM (
@@ -192,9 +192,9 @@ FROM s LEFT JOIN i ON s.ItemId = i.ItemId
 """
 
 ITEM_NET_FLOW_SQL = f"""
-WITH s AS (SELECT ItemId, sum(Qty)::BIGINT AS sold FROM ({CURRENT_SALES})
+WITH s AS (SELECT ItemId, sum(Qty)::BIGINT AS sold FROM ({current_sales('ItemId')})
            WHERE ItemId IS NOT NULL AND Qty IS NOT NULL GROUP BY 1),
-b AS (SELECT Itemkey AS ItemId, sum(Qty)::BIGINT AS bought FROM ({CURRENT_PURCHASES})
+b AS (SELECT Itemkey AS ItemId, sum(Qty)::BIGINT AS bought FROM ({current_purchases('Itemkey')})
       WHERE Itemkey IS NOT NULL AND Qty IS NOT NULL GROUP BY 1)
 SELECT coalesce(b.ItemId, s.ItemId) AS ItemId, coalesce(bought, 0)::BIGINT AS bought, coalesce(sold, 0)::BIGINT AS sold,
        (coalesce(bought, 0) - coalesce(sold, 0))::BIGINT AS net
@@ -207,6 +207,6 @@ WITH v AS (SELECT VendId, CASE WHEN trim(Country, ' ') = 'US' THEN 0.01 WHEN tri
            FROM (SELECT *, row_number() OVER (PARTITION BY VendId ORDER BY DataLakeModified_DateTime DESC NULLS LAST,
                                               trim(Country, ' ') ASC NULLS FIRST) AS rn
                  FROM vend_table WHERE VendId IS NOT NULL) WHERE rn = 1),
-s AS (SELECT VendId, sum({SPEND}) AS spend FROM ({CURRENT_PURCHASES}) GROUP BY VendId)
+s AS (SELECT VendId, sum({SPEND}) AS spend FROM ({current_purchases('VendId', 'TotalOrder')}) GROUP BY VendId)
 SELECT s.VendId, rate, spend, spend * rate AS discount FROM s JOIN v ON s.VendId = v.VendId WHERE rate > 0
 """
