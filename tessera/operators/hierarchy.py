@@ -29,18 +29,20 @@ def successors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     return joined.select("id", F.col("_known").alias("succ"))
 
 
-def _jump(state: DataFrame) -> DataFrame:
-    """One doubling round over (id, ptr, dist, done, low)."""
-    look = bounded_broadcast(
-        state.select(
-            F.col("id").alias("_bid"),
-            F.col("ptr").alias("_bptr"),
-            F.col("dist").alias("_bdist"),
-            F.col("done").alias("_bdone"),
-            F.col("low").alias("_blow"),
-        ),
-        _LOOKUP_ROWS,
+def _jump(state: DataFrame, small: bool) -> DataFrame:
+    """One doubling round over (id, ptr, dist, done, low).
+
+    ``small`` says the node table was counted and fits a broadcast; a larger
+    one is joined by a shuffle on the pointer (adaptive skew splitting on).
+    """
+    look = state.select(
+        F.col("id").alias("_bid"),
+        F.col("ptr").alias("_bptr"),
+        F.col("dist").alias("_bdist"),
+        F.col("done").alias("_bdone"),
+        F.col("low").alias("_blow"),
     )
+    look = F.broadcast(look) if small else look
     open_rows = state.where(~F.col("done"))
     moved = open_rows.join(look, F.col("ptr") == F.col("_bid"), "left").select(
         "id",
@@ -70,9 +72,10 @@ def resolve(succ: DataFrame) -> DataFrame:
     """
     runtime.ensure_checkpoint_dir(succ.sparkSession)
     state = _initial(succ).checkpoint()
-    done = state.where("done").count()
+    counts = state.agg(F.count(F.lit(1)), F.count(F.when(F.col("done"), 1))).first()
+    small, done = counts[0] <= _LOOKUP_ROWS, counts[1]
     while True:
-        state = _jump(state).checkpoint()
+        state = _jump(state, small).checkpoint()
         now = state.where("done").count()
         if now == done:
             return state
@@ -110,7 +113,7 @@ def _cycle_members(succ: DataFrame, open_ids: DataFrame) -> DataFrame:
     ).checkpoint()
     rounds = max(1, int(n).bit_length())
     for _ in range(rounds):
-        state = _jump(state).checkpoint()
+        state = _jump(state, n <= _LOOKUP_ROWS).checkpoint()
     members = state.select(F.col("ptr").alias("id")).distinct()
     return state.join(members, "id", "left_semi").select("id", F.col("low").alias("cycle"))
 
@@ -127,7 +130,10 @@ def _accumulate(forest: DataFrame) -> DataFrame:
             at = at.join(carried, "id", "left")
         else:
             at = at.withColumn("sub", F.lit(None).cast("long"))
-        at = at.select("id", "succ", F.coalesce("sub", F.lit(0).cast("long")).alias("sub")).checkpoint()
+        at = at.select("id", "succ", F.coalesce("sub", F.lit(0).cast("long")).alias("sub"))
+        # Cut the lineage every few levels; the chain of per-level joins stays short.
+        if level % 4 == 0:
+            at = at.checkpoint()
         sizes = at.select("id", "sub") if sizes is None else sizes.unionByName(at.select("id", "sub"))
         carried = (
             at.where(F.col("succ").isNotNull())
