@@ -75,8 +75,9 @@ def dim_currency(currency: DataFrame, s: Settings) -> DataFrame:
 def dim_customer(custtable: DataFrame, s: Settings, zip_from_country: bool = True) -> DataFrame:
     """Customer dimension.
 
-    The export's ZipCode is filled from Country by default, as the original
-    model defines it; ``zip_from_country=False`` uses the source ZipCode.
+    By default the dimension's ZipCode holds the trimmed Country, the layout
+    that readers of dimcusttable expect; ``zip_from_country=False`` takes the
+    export's own ZipCode instead.
     """
     zip_col = _t("Country", "ZipCode") if zip_from_country else _t("ZipCode")
     return _with_record(custtable).select(
@@ -236,7 +237,7 @@ def dim_worker(workertable: DataFrame, dimvertical: DataFrame, s: Settings) -> D
     """Workers with the id of their business vertical.
 
     The lookup is on the raw Vertical against the stored (trimmed) value, so
-    space-padded values find no id, as the original model does.
+    space-padded values find no id.
     """
     w = _with_record(workertable).alias("w")
     v = bounded_broadcast(dimvertical.select("VerticalId", "Vertical"), s.broadcast_max_rows).alias("v")

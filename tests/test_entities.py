@@ -5,7 +5,7 @@ import pytest
 from tessera.operators.components import clusters
 from tessera.plans import entities, entities_sql
 
-from oracle import assert_same
+from sqlcheck import assert_same
 
 CASES = [
     "customer_history_scd2",

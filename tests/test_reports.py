@@ -2,7 +2,7 @@ import pytest
 
 from tessera.plans import reports, reports_sql
 
-from oracle import assert_same
+from sqlcheck import assert_same
 
 CASES = [
     "sales_lines_latest_version",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tessera import Settings
 from tessera.plans import silver_sql, warehouse
 
-from oracle import assert_same
+from sqlcheck import assert_same
 
 RUN_TS = datetime(2024, 5, 1, 12, 0, 0)
 
