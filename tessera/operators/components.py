@@ -4,7 +4,9 @@ Records (customers, parties) are linked when they share a token (an e-mail,
 a tax id, a name plus zip code); clusters are the connected groups. The
 bipartite record-token graph is solved by min-label propagation in both
 directions: each token takes the smallest label of its records, each record
-the smallest label of its tokens, until no label changes. Every step is a
+the smallest label of its tokens and then the label of that label's record
+(pointer jumping, so long chains of links settle in few rounds), until no
+label changes. Every step is a
 grouped aggregation with map-side partial aggregation, so a token shared by
 a huge number of records (one hot e-mail) is reduced before the shuffle and
 never gathered in one task. No record pairs are ever formed. Rounds are
@@ -36,9 +38,16 @@ def token_components(links: DataFrame, record: str, token: str, max_rounds: int
     for _ in range(max_rounds):
         token_label = edges.join(labels, "r").groupBy("t").agg(F.min("label").alias("tl"))
         proposed = edges.join(token_label, "t").groupBy("r").agg(F.min("tl").alias("nl"))
+        spread_ = labels.join(proposed, "r", "left").select(
+            "r", "label", F.least("label", F.coalesce("nl", "label")).alias("nl")
+        )
+        # Pointer jump: a record also takes the label of its label's record,
+        # which halves long chains every round instead of moving one link.
+        hop = spread_.select(F.col("r").alias("_lr"), F.col("nl").alias("_ll"))
         updated = (
-            labels.join(proposed, "r", "left")
-            .select("r", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("_moved"))
+            spread_.join(hop, F.col("nl") == F.col("_lr"), "left")
+            .select("r", F.least("nl", F.coalesce("_ll", "nl")).alias("nl"), "label")
+            .select("r", F.col("nl").alias("label"), (F.col("nl") < F.col("label")).alias("_moved"))
             .checkpoint()
         )
         moved = updated.where(F.col("_moved")).limit(1).count()

@@ -61,6 +61,15 @@ def test_components_match_union_find(spark):
     assert got == union_find([(r, t) for r, t in links if t])
 
 
+def test_long_chain_settles(spark):
+    # made-up chain: record i shares token t_i with record i + 1, written in reverse order
+    n = 300
+    links = [(i, f"t{i}") for i in range(n)] + [(i + 1, f"t{i}") for i in range(n)]
+    df = spark.createDataFrame(list(reversed(links)), "rec long, token string")
+    got = {r["rec"]: (r["cluster_id"], r["cluster_size"]) for r in clusters(df, "rec", "token").collect()}
+    assert got == {i: (0, n + 1) for i in range(n + 1)}
+
+
 @pytest.mark.parametrize("name", ["customer_duplicate_clusters", "party_duplicate_clusters"])
 def test_duplicate_clusters_on_odd_rows(spark, data_dir, name):
     import duckdb
