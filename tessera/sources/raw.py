@@ -21,18 +21,24 @@ EXPORT_TABLES = (
 )
 
 
+# Compressed input bytes per task worth spreading a single-split input over.
+SPREAD_BYTES_PER_TASK = 512 << 10
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than the cluster has cores.
+    """Spread an input that Spark reads as fewer splits than its size deserves.
 
-    A small export can arrive as one Parquet row group, which Spark cannot
-    split: every stage over it would run as one task. Such an input is
-    redistributed round-robin (one cheap exchange of a small input). Inputs
-    that already have enough splits, as any large table does, are left as
-    they are, so no shuffle is added at scale.
+    An export can arrive as one Parquet row group, which Spark cannot split:
+    every stage over it would run as one task. Such an input is redistributed
+    round-robin over about one task per 512 KB of compressed input, at most one
+    per core. Tiny tables stay in one partition, and large tables already
+    have one split per row group, so at scale this adds no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    wanted = max(1, min(cores, size // SPREAD_BYTES_PER_TASK))
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
     return df
 
 
