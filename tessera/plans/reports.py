@@ -381,7 +381,7 @@ def item_margin(spark: SparkSession, root: str) -> DataFrame:
         F.sum("Qty").alias("units"), F.sum(amount()).alias("_value")
     ).select("ItemId", "units", (F.col("_value") / F.col("units")).alias("avg_price"))
     items = latest_version(
-        Exports(spark, root).purch_items, "ItemId", [read_number("Price").asc_nulls_last()]
+        Exports(spark, root).purch_items, "ItemId", [read_number("Price").asc_nulls_last()], ["Price"]
     ).select(F.col("ItemId").alias("_item"), read_number("Price").alias("unit_cost"))
     joined = sales.join(items, F.col("ItemId") == F.col("_item"), "left")
     return joined.select(
@@ -425,3 +425,52 @@ def vendor_discount_exposure(spark: SparkSession, root: str) -> DataFrame:
     spend = _purchases(spark, root, "VendId", "TotalOrder").groupBy("VendId").agg(F.sum(_spend()).alias("spend"))
     joined = spend.join(vendors.where(F.col("rate") > 0), F.col("VendId") == F.col("_vend"))
     return joined.select("VendId", "rate", "spend", (F.col("spend") * F.col("rate")).alias("discount"))
+
+
+def sales_by_customer_country(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per customer country and currency: customers, lines and amount.
+
+    Country comes from each customer's latest landed row (white space
+    removed, upper-cased; null when the customer is unknown). Lines are
+    summed per customer and currency before the join, so the join moves one
+    row per customer, however many lines a walk-in customer holds.
+    """
+    per_customer = (
+        _lines(spark, root, "CustId", "CurrencyCode", "Price")
+        .where(F.col("CustId").isNotNull())
+        .groupBy("CustId", currency().alias("currency"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(amount()).alias("amount"))
+    )
+    customers = latest_version(
+        Exports(spark, root).cust_table, "CustomerId", [], ["Country"]
+    ).select(F.col("CustomerId").alias("_cid"), F.upper(trim_white("Country")).alias("country"))
+    joined = per_customer.join(customers, F.col("CustId") == F.col("_cid"), "left")
+    return joined.groupBy("country", "currency").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("lines").alias("lines"), F.sum("amount").alias("amount")
+    )
+
+
+def purchase_price_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Per item: units bought, quantity-weighted purchase price, latest unit cost and the variance."""
+    lines = _purchases(spark, root, "Itemkey", "PurchasePrice").where(
+        F.col("Itemkey").isNotNull() & (F.col("Qty") > 0) & read_number("PurchasePrice").isNotNull()
+    )
+    bought = lines.groupBy("Itemkey").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("Qty").alias("units"),
+        F.sum(F.col("Qty") * read_number("PurchasePrice")).alias("_value"),
+    )
+    items = latest_version(
+        Exports(spark, root).purch_items, "ItemId", [read_number("Price").asc_nulls_last()], ["Price"]
+    ).select(F.col("ItemId").alias("_item"), read_number("Price").alias("unit_cost"))
+    joined = bought.join(items, F.col("Itemkey") == F.col("_item"), "left")
+    avg_price = F.col("_value") / F.col("units")
+    return joined.select(
+        "Itemkey",
+        "lines",
+        "units",
+        avg_price.alias("avg_purchase_price"),
+        "unit_cost",
+        (avg_price - F.col("unit_cost")).alias("variance"),
+        ((avg_price - F.col("unit_cost")) / F.col("unit_cost")).alias("variance_share"),
+    )

@@ -185,7 +185,7 @@ s AS (SELECT ItemId, sum(Qty)::BIGINT AS units, sum({AMOUNT}) / sum(Qty) AS avg_
       WHERE {CUR} = 'USD' AND Qty > 0 AND {num('Price')} IS NOT NULL GROUP BY ItemId),
 i AS (SELECT ItemId, {num('Price')} AS unit_cost FROM (
         SELECT *, row_number() OVER (PARTITION BY ItemId ORDER BY DataLakeModified_DateTime DESC NULLS LAST,
-                                     {num('Price')} ASC NULLS LAST) AS rn
+                                     {num('Price')} ASC NULLS LAST, Price ASC NULLS FIRST) AS rn
         FROM purch_items WHERE ItemId IS NOT NULL) WHERE rn = 1)
 SELECT s.ItemId, units, avg_price, unit_cost, (avg_price - unit_cost) / avg_price AS margin
 FROM s LEFT JOIN i ON s.ItemId = i.ItemId
@@ -210,3 +210,30 @@ WITH v AS (SELECT VendId, CASE WHEN trim(Country, ' ') = 'US' THEN 0.01 WHEN tri
 s AS (SELECT VendId, sum({SPEND}) AS spend FROM ({current_purchases('VendId', 'TotalOrder')}) GROUP BY VendId)
 SELECT s.VendId, rate, spend, spend * rate AS discount FROM s JOIN v ON s.VendId = v.VendId WHERE rate > 0
 """
+
+WHITE = "'^[\\s\\x{00A0}\\x{2007}\\x{202F}\\x{FEFF}]+|[\\s\\x{00A0}\\x{2007}\\x{202F}\\x{FEFF}]+$'"
+
+SALES_BY_CUSTOMER_COUNTRY_SQL = f"""
+WITH cur AS ({current_sales('CustId', 'CurrencyCode', 'Price')}),
+pc AS (SELECT CustId, {CUR} AS currency, count(*) AS lines, sum({AMOUNT}) AS amount FROM cur
+       WHERE CustId IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT CustomerId, upper(regexp_replace(Country, {WHITE}, '', 'g')) AS country FROM (
+        SELECT *, row_number() OVER (PARTITION BY CustomerId ORDER BY DataLakeModified_DateTime DESC NULLS LAST,
+                                     Country ASC NULLS FIRST) AS rn
+        FROM cust_table WHERE CustomerId IS NOT NULL) WHERE rn = 1)
+SELECT c.country, pc.currency, count(*) AS customers, sum(lines)::BIGINT AS lines, sum(amount) AS amount
+FROM pc LEFT JOIN c ON pc.CustId = c.CustomerId GROUP BY 1, 2
+"""
+
+PURCHASE_PRICE_VARIANCE_SQL = f"""
+WITH cur AS ({current_purchases('Itemkey', 'PurchasePrice')}),
+b AS (SELECT Itemkey, count(*) AS lines, sum(Qty)::BIGINT AS units, sum(Qty * {num('PurchasePrice')}) / sum(Qty) AS p
+      FROM cur WHERE Itemkey IS NOT NULL AND Qty > 0 AND {num('PurchasePrice')} IS NOT NULL GROUP BY Itemkey),
+i AS (SELECT ItemId, {num('Price')} AS unit_cost FROM (
+        SELECT *, row_number() OVER (PARTITION BY ItemId ORDER BY DataLakeModified_DateTime DESC NULLS LAST,
+                                     {num('Price')} ASC NULLS LAST, Price ASC NULLS FIRST) AS rn
+        FROM purch_items WHERE ItemId IS NOT NULL) WHERE rn = 1)
+SELECT Itemkey, lines, units, p AS avg_purchase_price, unit_cost, p - unit_cost AS variance,
+       (p - unit_cost) / unit_cost AS variance_share
+FROM b LEFT JOIN i ON b.Itemkey = i.ItemId
+"""

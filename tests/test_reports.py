@@ -28,6 +28,8 @@ CASES = [
     "item_margin",
     "item_net_flow",
     "vendor_discount_exposure",
+    "sales_by_customer_country",
+    "purchase_price_variance",
 ]
 
 
