@@ -29,10 +29,6 @@ def currency() -> Column:
     return norm_code("CurrencyCode")
 
 
-def _sum_if_any(c: Column) -> Column:
-    return F.sum(c)
-
-
 def _lines(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """Current sales lines restricted to ``columns`` (all when none are named)."""
     runtime.use_utc(spark)

@@ -4,7 +4,6 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera import Settings, runtime
 from tessera.functions import date_key, hash_key, read_number, to_local, trim_spaces, vendor_discount

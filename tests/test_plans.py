@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import checks, entities, hr, reports, warehouse
+from tessera.plans import checks, entities, hr, reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
