@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,21 +14,26 @@ def assign_identity(
     id_col: str,
     order_cols: list[str],
     start_after: int = 0,
+    single_task_rows: int = 1_000_000,
 ) -> DataFrame:
     """Number the rows of ``new_values`` ``start_after + 1, start_after + 2, ...``.
 
-    Rows are numbered in ``order_cols`` order (nulls last). The numbering is
-    distributed: rows are range-partitioned and sorted, each partition counts
-    its rows, and a running offset per partition (one small row per partition)
-    is added to the position inside the partition. No single task sees all
-    rows. The sorted input is checkpointed so both passes see the same
-    partitions.
+    Rows are numbered in ``order_cols`` order (nulls last). The new values
+    are staged once (checkpointed to the shared folder) and counted. Up to
+    ``single_task_rows`` rows, one window task numbers them (a proven, small
+    bound). Beyond it the numbering is distributed: rows are range-partitioned
+    and sorted, each partition counts its rows, and a running offset per
+    partition (one small row per partition) is added to the position inside
+    the partition, so no single task sees all rows.
     """
     spark = new_values.sparkSession
     runtime.ensure_checkpoint_dir(spark)
     order = [F.col(c).asc_nulls_last() for c in order_cols]
+    staged = new_values.checkpoint(eager=True)
+    if staged.count() <= single_task_rows:
+        return staged.withColumn(id_col, (F.lit(start_after) + F.row_number().over(Window.orderBy(*order))).cast(T.LongType()))
     ordered = (
-        new_values.repartitionByRange(*order)
+        staged.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
@@ -50,8 +55,6 @@ def assign_identity(
 
 
 def _unbounded_before(order_col: str):
-    from pyspark.sql import Window
-
     # One row per partition of the numbered frame: a single window task over
     # these few rows is bounded by the partition count.
     return Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -257,6 +257,6 @@ def test_identity_keeps_stored_ids(spark):
 
 def test_identity_numbers_many_rows_densely(spark):
     values = spark.range(0, 5000, 1, 7).select(F.format_string("%05d", F.col("id") * 7 % 5000).alias("v"))
-    rows = assign_identity(values, "id", ["v"], start_after=10).collect()
+    rows = assign_identity(values, "id", ["v"], start_after=10, single_task_rows=100).collect()
     assert sorted(r["id"] for r in rows) == list(range(11, 5011))
     assert [r["v"] for r in sorted(rows, key=lambda r: r["id"])] == sorted(r["v"] for r in rows)
