@@ -33,53 +33,63 @@ def _write(spark: SparkSession, df: DataFrame, s: Settings, table: str) -> DataF
 
 
 def dim_currency_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Build dimcurrency from the currency export."""
     s = _settings(spark, "dim_currency", settings)
     return _write(spark, silver.dim_currency(Exports(spark, root).currencies, s), s, "dimcurrency")
 
 
 def dim_customer_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Build dimcusttable from the customer export."""
     s = _settings(spark, "dim_customer", settings)
     return _write(spark, silver.dim_customer(Exports(spark, root).cust_table, s), s, "dimcusttable")
 
 
 def dim_promotion_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Build dimpromotable from the promotion export."""
     s = _settings(spark, "dim_promotion", settings)
     return _write(spark, silver.dim_promotion(Exports(spark, root).promotions, s), s, "dimpromotable")
 
 
 def dim_purchase_item_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Build dimpurchitem (products with unit cost) from the product export."""
     s = _settings(spark, "dim_purchase_item", settings)
     return _write(spark, silver.dim_purchase_item(Exports(spark, root).purch_items, s), s, "dimpurchitem")
 
 
 def dim_vendor_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Build dimvendor, with the country discount, from the vendor export."""
     s = _settings(spark, "dim_vendor", settings)
     return _write(spark, silver.dim_vendor(Exports(spark, root).vend_table, s), s, "dimvendor")
 
 
 def dim_cost_center_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Build dimcostcenter (VAT rate per centre) from the cost-centre export."""
     s = _settings(spark, "dim_cost_center", settings)
     return _write(spark, silver.dim_cost_center(Exports(spark, root).cost_centers, s), s, "dimcostcenter")
 
 
 def dim_party_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Build dimparty: each party with each of its addresses."""
     s = _settings(spark, "dim_party", settings)
     ex = Exports(spark, root)
     return _write(spark, silver.dim_party(ex.parties, ex.party_addresses, s), s, "dimparty")
 
 
 def dim_date_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Build dimdate: the calendar with the fiscal periods covering each day."""
     s = _settings(spark, "dim_date", settings)
     return _write(spark, silver.dim_date(spark, Exports(spark, root).fiscal_periods, s), s, "dimdate")
 
 
 def dim_vertical_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Add the new business verticals of the worker export to dimvertical (insert-only ids)."""
     s = _settings(spark, "dim_vertical", settings)
     name = silver.build_dim_vertical(spark, Exports(spark, root).workers, s)
     return spark.table(name)
 
 
 def dim_worker_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Build dimvertical, then dimworker with the vertical id of each worker."""
     s = _settings(spark, "dim_worker", settings)
     workers = Exports(spark, root).workers
     vertical = spark.table(silver.build_dim_vertical(spark, workers, s))
@@ -87,6 +97,7 @@ def dim_worker_job(spark: SparkSession, root: str, settings: Settings | None = N
 
 
 def dim_payment_type_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Rebuild dimpaymenttypes from the raw payment texts of the sales lines."""
     s = _settings(spark, "dim_payment_type", settings)
     name = silver.build_dim_payment_type(spark, Exports(spark, root).sales_order_lines, s)
     return spark.table(name)
@@ -100,6 +111,7 @@ def build_fact_sales_order_line(spark: SparkSession, s: Settings, lines: DataFra
 
 
 def fact_sales_order_line_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Build dimpaymenttypes, then the sales fact with promotions, discount and VAT."""
     s = _settings(spark, "fact_sales_order_line", settings)
     ex = Exports(spark, root)
     return build_fact_sales_order_line(spark, s, ex.sales_order_lines, ex.currencies, ex.promotions)
@@ -115,6 +127,7 @@ def build_fact_purchase_order(spark: SparkSession, s: Settings, lines: DataFrame
 
 
 def fact_purchase_order_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Build dimcostcenter and dimcurrency, then the purchase fact with VAT-inclusive totals."""
     s = _settings(spark, "fact_purchase_order", settings)
     ex = Exports(spark, root)
     return build_fact_purchase_order(spark, s, ex.purchase_orders, ex.cost_centers, ex.currencies)
@@ -137,6 +150,7 @@ def promotion_discount_summary(fact: DataFrame) -> DataFrame:
 
 
 def promotion_discount_summary_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Build the sales fact, then summarise what each promotion gives away."""
     fact = fact_sales_order_line_job(spark, root, settings)
     return promotion_discount_summary(fact)
 
@@ -157,6 +171,7 @@ def sales_fact_fiscal_rollup(fact: DataFrame, dimdate: DataFrame, max_rows: int)
 
 
 def sales_fact_fiscal_rollup_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Build the sales fact and calendar, then total the fact per fiscal year."""
     s = _settings(spark, "sales_fact_fiscal_rollup", settings)
     fact = fact_sales_order_line_job(spark, root, s)
     dimdate = dim_date_job(spark, root, s)
@@ -177,6 +192,7 @@ def export_by_month(fact: DataFrame, folder: str) -> None:
 
 
 def sales_fact_monthly_export_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Build the sales fact, export it partitioned by booking month, and read the export back."""
     s = _settings(spark, "sales_fact_monthly_export", settings)
     fact = fact_sales_order_line_job(spark, root, s)
     folder = f"{runtime.work_folder(spark, 'export')}/factsalesorderline_by_month"
@@ -196,4 +212,5 @@ def party_address_rank(dimparty: DataFrame) -> DataFrame:
 
 
 def party_address_rank_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
+    """Build dimparty, then number the rows of each party."""
     return party_address_rank(dim_party_job(spark, root, settings))

@@ -34,12 +34,14 @@ def spread(df: DataFrame) -> DataFrame:
     per core. Tiny tables stay in one partition, and large tables already
     have one split per row group, so at scale this adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        parts = df.rdd.getNumPartitions()
+    except (AttributeError, ValueError):
+        return df  # no plan statistics in this kind of session: read as is
     wanted = max(1, min(cores, size // SPREAD_BYTES_PER_TASK))
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
+    return df.repartition(wanted) if parts < wanted else df
 
 
 def raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
