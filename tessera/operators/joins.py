@@ -20,27 +20,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
-def left_lookup(fact: DataFrame, dim: DataFrame, condition, max_rows: int) -> DataFrame:
-    """Left join of a fact to a dimension; the dimension is broadcast if small."""
-    return fact.join(bounded_broadcast(dim, max_rows), condition, "left")
-
-
-def point_in_interval(
-    points: DataFrame,
-    intervals: DataFrame,
-    point: Column,
-    lo: Column,
-    hi: Column,
-    max_rows: int,
-) -> DataFrame:
-    """Left join each point to every interval with ``lo <= point <= hi``.
-
-    Gaps give nulls and overlaps fan out. With a small interval side the join
-    is a broadcast nested loop; point-side rows are never shuffled.
-    """
-    return points.join(bounded_broadcast(intervals, max_rows), (point >= lo) & (point <= hi), "left")
-
-
 def day_interval_join(
     points: DataFrame,
     point_col: str,

@@ -64,6 +64,8 @@ def start_file_ingest(
     checkpoint = checkpoint or default_checkpoint(s, table.replace(".", "_"))
     guard_checkpoint(spark, table, checkpoint)
     options.setdefault("recursiveFileLookup", "true")
+    # Bounded micro-batches: a first run over a large backlog proceeds in steps.
+    options.setdefault("maxFilesPerTrigger", "1000")
     if entity.pattern:
         options.setdefault("pathGlobFilter", entity.pattern)
     stream = stream_cdm_csv(spark, entity.data_folder(root), schema, dialect, **options)
