@@ -2,10 +2,11 @@
 
 Without a transactional table format, a merge rewrites only what it touches:
 the target is partitioned by a hash bucket of the key, each batch is reduced
-to one preferred row per key, and only the buckets the batch touches are
-read, merged and replaced (dynamic partition overwrite). The merged buckets
-are first written to a staging folder, so the write never reads the files it
-replaces. Stored rows win ties, so replaying a batch changes nothing.
+to one preferred row per key, the buckets the batch touches are read and
+merged, and only the buckets where an incoming row won are replaced (dynamic
+partition overwrite). The merged rows are checkpointed first, so the write
+never reads the files it replaces. Stored rows win ties, so replaying a batch
+changes nothing and writes nothing.
 """
 
 from __future__ import annotations
@@ -39,14 +40,18 @@ def merge_into(
     prefer: list[Column],
     buckets: int = 64,
     fmt: str = "parquet",
-) -> None:
+) -> int:
     """Merge ``batch`` into ``table`` by ``key``; per key the first row under ``prefer`` wins.
 
     Rows with a null key are ignored. Within the batch the same preference
     picks one row per key; against the stored row, the incoming one replaces
-    it only when strictly preferred.
+    it only when strictly preferred. The merged rows of the buckets the batch
+    touches are materialized once in the shared checkpoint folder; only the
+    buckets where an incoming row won are rewritten, so a replayed batch
+    writes nothing. Returns the number of buckets rewritten.
     """
     ensure_target(spark, table, batch, fmt)
+    runtime.ensure_checkpoint_dir(spark)
     columns = batch.columns
     incoming = pick_one(
         batch.where(F.col(key).isNotNull()), [key], [*prefer, *[F.col(c).asc_nulls_first() for c in columns]]
@@ -54,19 +59,23 @@ def merge_into(
     # The touched bucket numbers: at most ``buckets`` small ints.
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
-        return
+        return 0
     stored = spark.table(table).where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
     both = stored.withColumn("_incoming", F.lit(1)).unionByName(incoming.withColumn("_incoming", F.lit(2)))
-    merged = pick_one(both, [key], [*prefer, F.col("_incoming").asc()]).drop("_incoming")
-    staging = runtime.work_folder(spark, "merge-staging")
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    merged = pick_one(both, [key], [*prefer, F.col("_incoming").asc()]).checkpoint(eager=True)
+    changed = [r[0] for r in merged.where(F.col("_incoming") == 2).select(BUCKET).distinct().collect()]
+    if not changed:
+        return 0
+    out = merged.where(F.col(BUCKET).isin(changed)).select(*spark.table(table).columns)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged = spark.read.parquet(staging).select(*spark.table(table).columns)
-        staged.repartition(BUCKET).write.insertInto(table, overwrite=True)
+        # The checkpointed rows do not read the table's files, so replacing
+        # the changed bucket folders is safe.
+        out.repartition(BUCKET).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return len(changed)
 
 
 def read_target(spark: SparkSession, table: str) -> DataFrame:

@@ -18,9 +18,9 @@ def test_newest_wins_and_replays_change_nothing(spark):
     table = s.silver("target")
     b1 = spark.createDataFrame([(1, 5, "a", T1), (2, 1, "b", T2), (3, 1, "c", None), (None, 9, "z", T3)], SCHEMA)
     b2 = spark.createDataFrame([(1, 4, "a2", T2), (2, 9, "b-old", T1), (3, 2, "c2", None), (4, 1, "d", T1), (4, 2, "d2", T1)], SCHEMA)
-    for batch in (b1, b2, b2, b1):
-        merge.merge_into(spark, table, batch, "RecordId", merge.latest_first(), buckets=4)
+    rewritten = [merge.merge_into(spark, table, batch, "RecordId", merge.latest_first(), buckets=4) for batch in (b1, b2, b2, b1)]
     assert state(spark, table) == [(1, 4, "a2", T2), (2, 1, "b", T2), (3, 2, "c2", None), (4, 2, "d2", T1)]
+    assert rewritten[0] > 0 and rewritten[2:] == [0, 0]
 
 
 def test_ties_keep_the_stored_row(spark):
