@@ -167,11 +167,16 @@ def subtree_sizes(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         totals = sizes.select("id", F.col("sub").alias("total_reports"))
     else:
         # Cut every cycle at its members: members become roots of their in-trees.
-        cut = succ.join(members.select("id", F.lit(True).alias("_member")), "id", "left").select(
+        # Only nodes leading into a cycle need a second resolution; resolved
+        # nodes keep the depth they already have.
+        member_flag = members.select("id", F.lit(True).alias("_member"))
+        cut = succ.join(member_flag, "id", "left").select(
             "id", F.when(F.col("_member").isNull(), F.col("succ")).alias("succ")
         ).checkpoint()
-        depth = resolve(cut).select("id", F.col("dist").alias("depth"))
-        sizes = _accumulate(cut.join(depth, "id"))
+        open_cut = cut.join(open_ids, "id", "left_semi")
+        open_depth = resolve(open_cut).select("id", F.col("dist").alias("depth"))
+        done_depth = state.where(F.col("done")).select("id", F.col("dist").alias("depth"))
+        sizes = _accumulate(cut.join(done_depth.unionByName(open_depth), "id"))
         per_cycle = sizes.join(members, "id").groupBy("cycle").agg(F.sum(F.col("sub") + 1).alias("_cycle_total"))
         totals = (
             sizes.join(members, "id", "left")
