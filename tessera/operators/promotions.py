@@ -118,3 +118,24 @@ def match_promotions(lines: DataFrame, keyed_promotions: DataFrame, book_date: s
         | ((F.col(book_date) >= F.col("_pfrom")) & (F.col(book_date) <= F.col("_pto")))
     )
     return keyed.join(keyed_promotions, cond, "left").drop("_lkey", "_mkey", "_mkind", "_pfrom", "_pto")
+
+
+def promotion_candidates(keyed_promotions: DataFrame) -> DataFrame:
+    """One row per match key with the array of its candidate promotions."""
+    return keyed_promotions.groupBy("_mkey").agg(
+        F.collect_list(F.struct("_mkind", "_pfrom", "_pto", "PromotionId")).alias("_cands")
+    )
+
+
+def count_matches(lines: DataFrame, candidates: DataFrame, book_date: str = "BookDate") -> DataFrame:
+    """Add ``matches``: how many promotions the line matches, without fanning lines out.
+
+    Each line joins the single candidate row of its match key; the instant
+    test is applied inside the candidate array, so every line stays one row.
+    """
+    keyed = lines.withColumn("_lkey", line_match_key(F.col(book_date), F.col("Qty")))
+    joined = keyed.join(candidates, F.col("_lkey") == F.col("_mkey"), "left")
+    bd = F.col(book_date)
+    hit = lambda c: (c["_mkind"] == _TIER_KIND) | ((bd >= c["_pfrom"]) & (bd <= c["_pto"]))
+    matches = F.coalesce(F.size(F.filter(F.col("_cands"), hit)), F.lit(0))
+    return joined.withColumn("matches", F.greatest(matches, F.lit(0)).cast("long")).drop("_lkey", "_mkey", "_cands")

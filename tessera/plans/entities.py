@@ -9,7 +9,7 @@ from tessera import runtime
 from tessera.functions import trim_white
 from tessera.operators.components import clusters
 from tessera.operators.joins import bounded_broadcast, day_interval_join
-from tessera.operators.promotions import match_promotions, promotion_match_keys, tier_bounds
+from tessera.operators.promotions import count_matches, promotion_candidates, promotion_match_keys, tier_bounds
 from tessera.operators.versions import pick_one
 from tessera.settings import Settings
 from tessera.sources.calendar import date_spine
@@ -123,14 +123,16 @@ def promotion_overlaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def january_promotion_fanout(spark: SparkSession, root: str) -> DataFrame:
-    """Sales lines the fact's promotion rule matches to two or more promotions."""
+    """Sales lines the fact's promotion rule matches to two or more promotions.
+
+    Matches are counted per line against the candidate promotions of its
+    match key (one small broadcast row per key), so lines are never fanned
+    out; only lines with two or more matches are grouped by RecordId.
+    """
     ex = _exports(spark, root)
-    lines = ex.sales_order_lines.select("RecordId", "BookDate", "Qty").withColumn(
-        "_row", F.monotonically_increasing_id()
-    )
-    matched = match_promotions(lines, bounded_broadcast(promotion_match_keys(ex.promotions), 200_000))
-    per_row = matched.groupBy("_row", "RecordId", "BookDate").agg(F.count("PromotionId").alias("matches"))
-    multi = per_row.where((F.col("matches") >= 2) & F.col("RecordId").isNotNull())
+    lines = ex.sales_order_lines.select("RecordId", "BookDate", "Qty").where(F.col("RecordId").isNotNull())
+    candidates = bounded_broadcast(promotion_candidates(promotion_match_keys(ex.promotions)), 200_000)
+    multi = count_matches(lines, candidates).where(F.col("matches") >= 2)
     best = multi.groupBy("RecordId").agg(F.max(F.struct("matches", "BookDate")).alias("_m"))
     return best.select("RecordId", F.col("_m.BookDate").alias("BookDate"), F.col("_m.matches").alias("matches"))
 

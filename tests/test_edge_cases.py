@@ -260,3 +260,23 @@ def test_identity_numbers_many_rows_densely(spark):
     rows = assign_identity(values, "id", ["v"], start_after=10, single_task_rows=100).collect()
     assert sorted(r["id"] for r in rows) == list(range(11, 5011))
     assert [r["v"] for r in sorted(rows, key=lambda r: r["id"])] == sorted(r["v"] for r in rows)
+
+
+def test_match_counts_equal_fact_fan_out(spark, fact):
+    from tessera.operators.promotions import count_matches, promotion_candidates, promotion_match_keys
+
+    march = datetime(2024, 3, 10, 12, 0)
+    lines = spark.createDataFrame(
+        [sales_line(1, 15, march), sales_line(2, 1, datetime(2024, 1, 10, 12, 0)), sales_line(3, 5, march),
+         sales_line(4, 15, None), sales_line(5, 70, datetime(2024, 1, 31, 23, 59, 59))],
+        SALES_SCHEMA,
+    )
+    promos = spark.createDataFrame(
+        [promo(1, "Volume Discount 11 to 20", "0.25", datetime(2000, 1, 1), datetime(2030, 1, 1)),
+         promo(6, "New Year", "0.05", datetime(2024, 1, 1), datetime(2024, 1, 31, 23, 59, 59)),
+         promo(7, "Open", "0.05", datetime(2024, 1, 1), None)],
+        PROMO_SCHEMA,
+    )
+    keyed = promotion_match_keys(promos)
+    counted = {r["SalesOrderNumber"]: r["matches"] for r in count_matches(lines, promotion_candidates(keyed)).collect()}
+    assert counted == {"SO-1": 1, "SO-2": 2, "SO-3": 0, "SO-4": 1, "SO-5": 2}
