@@ -6,6 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Plan nodes that can make a frame larger than its inputs; with none of them
+# the optimizer's size estimate (file bytes of the scans) bounds the frame.
+_EXPANDING = ("Generate", "Join", "Expand", "Union", "Window", "Sample")
+
+# Estimated bytes below which a non-expanding frame is broadcast without
+# counting it (the estimate is of compressed files; Spark's own automatic
+# broadcast threshold uses the same estimate at 10 MB).
+BROADCAST_ESTIMATE_BYTES = 8 << 20
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Optimizer size estimate when it bounds the frame, else None."""
+    try:
+        plan = df._jdf.queryExecution().optimizedPlan()
+        text = plan.toString()
+        if any(node in text for node in _EXPANDING):
+            return None
+        return int(str(plan.stats().sizeInBytes()))
+    except (AttributeError, ValueError):
+        return None
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
     return df.limit(max_rows + 1).count() <= max_rows
@@ -16,7 +38,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
     Beyond the bound the frame is returned unhinted, so Spark plans a shuffle
     join (sort-merge, re-planned by adaptive execution, skew splitting on).
+    A plain scan whose files are tiny is proven small by its statistics and
+    is not counted.
     """
+    size = estimated_bytes(df)
+    if size is not None and size <= BROADCAST_ESTIMATE_BYTES:
+        return F.broadcast(df)
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
