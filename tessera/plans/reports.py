@@ -304,10 +304,21 @@ def sales_audit_sample(spark: SparkSession, root: str, fraction: float = 0.01, s
 
 
 def sales_lines_exact_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the sales-line export occurring more than once, with their copy count."""
+    """Rows of the sales-line export occurring more than once, with their copy count.
+
+    Copies share a hash of the whole row, so only rows whose hash occurs at
+    least twice are candidates: the first pass shuffles 8-byte hashes
+    (combined map-side), and only the candidate rows are grouped on all
+    columns, which keeps the result exact while most rows never move.
+    """
     runtime.use_utc(spark)
     rows = Exports(spark, root).sales_order_lines
-    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    row_hash = F.xxhash64(*[F.col(c) for c in rows.columns])
+    repeated = (
+        rows.select(row_hash.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    )
+    candidates = rows.withColumn("_h", row_hash).join(repeated.select("_h"), "_h", "left_semi").drop("_h")
+    return candidates.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 # --------------------------------------------------------------------------
