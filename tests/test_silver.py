@@ -48,3 +48,29 @@ def test_payment_lookup_keeps_ids_between_runs(spark, sf):
     again = {r[1]: r[0] for r in spark.table(silver.build_dim_payment_type(spark, lines, s, keep_existing=True)).collect()}
     assert first == again
     assert None in first
+
+
+@pytest.mark.parametrize(
+    "name", ["promotion_discount_summary", "sales_fact_fiscal_rollup", "sales_fact_monthly_export"]
+)
+def test_fact_reports_match_sql(spark, sf, name):
+    got = getattr(warehouse, f"{name}_job")(spark, sf)
+    assert_same(got, getattr(silver_sql, name.upper() + "_SQL"), sf)
+
+
+def test_party_address_rank_numbers_each_party(spark, sf):
+    from pyspark.sql import functions as F
+
+    got = warehouse.party_address_rank_job(spark, sf)
+    party = warehouse.dim_party_job(spark, sf)
+    assert got.count() == party.count()
+    per = got.groupBy("PartyId").agg(
+        F.count(F.lit(1)).alias("k"), F.min("rn").alias("lo"), F.max("rn").alias("hi"),
+        F.countDistinct("rn").alias("d"), F.min("address_rows").alias("a1"), F.max("address_rows").alias("a2"),
+    )
+    assert per.where("lo != 1 OR hi != k OR d != k OR a1 != k OR a2 != k").count() == 0
+    def pairs(df):
+        rows = [(r[0], r[1]) for r in df.select("PartyId", "PartyAddressRecordId").collect()]
+        return sorted(rows, key=lambda t: (t[0], t[1] is None, t[1] or 0))
+
+    assert pairs(got) == pairs(party)
