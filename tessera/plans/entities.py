@@ -31,14 +31,12 @@ def scd2_history(df: DataFrame, key: str, attributes: list[str]) -> DataFrame:
     """One row per (key, landing time) version with its validity interval.
 
     Rows without a key or landing time are left out; rows equal in both
-    count once. valid_to is the next version's landing time (null for the
+    count once (the one kept is the first by the attributes, so only the
+    key, the attributes and the landing time are read). valid_to is the next version's landing time (null for the
     latest), so per key the intervals are ordered, contiguous and disjoint.
     """
-    versions = pick_one(
-        df.where(F.col(key).isNotNull() & F.col(LANDED).isNotNull()),
-        [key, LANDED],
-        [F.col(c).asc_nulls_first() for c in df.columns],
-    )
+    kept = df.select(key, *attributes, LANDED).where(F.col(key).isNotNull() & F.col(LANDED).isNotNull())
+    versions = pick_one(kept, [key, LANDED], [F.col(c).asc_nulls_first() for c in attributes])
     w = Window.partitionBy(key).orderBy(LANDED)
     nxt = F.lead(LANDED).over(w)
     return versions.select(

@@ -5,9 +5,12 @@ from tessera.plans.silver_sql import utc
 
 def _scd2(table: str, key: str, attrs: list[str]) -> str:
     cols = ", ".join(attrs)
+    order = ", ".join(f"{a} ASC NULLS FIRST" for a in attrs)
     return f"""
-WITH v AS (SELECT DISTINCT ON ({key}, DataLakeModified_DateTime) {key}, {cols}, DataLakeModified_DateTime
-           FROM {table} WHERE {key} IS NOT NULL AND DataLakeModified_DateTime IS NOT NULL)
+WITH v AS (SELECT * EXCLUDE (_rn) FROM (
+             SELECT {key}, {cols}, DataLakeModified_DateTime,
+                    row_number() OVER (PARTITION BY {key}, DataLakeModified_DateTime ORDER BY {order}) AS _rn
+             FROM {table} WHERE {key} IS NOT NULL AND DataLakeModified_DateTime IS NOT NULL) WHERE _rn = 1)
 SELECT {key}, {cols}, {utc('DataLakeModified_DateTime')} AS valid_from,
        {utc(f'lead(DataLakeModified_DateTime) OVER (PARTITION BY {key} ORDER BY DataLakeModified_DateTime)')} AS valid_to,
        lead(DataLakeModified_DateTime) OVER (PARTITION BY {key} ORDER BY DataLakeModified_DateTime) IS NULL AS is_current
