@@ -427,7 +427,7 @@ def vendor_discount_exposure(spark: SparkSession, root: str) -> DataFrame:
     from tessera.functions import vendor_discount
 
     vendors = latest_version(
-        Exports(spark, root).vend_table, "VendId", [F.trim("Country").asc_nulls_first()]
+        Exports(spark, root).vend_table, "VendId", [F.trim("Country").asc_nulls_first()], ["Country"]
     ).select(F.col("VendId").alias("_vend"), vendor_discount("Country").alias("rate"))
     spend = _purchases(spark, root, "VendId", "TotalOrder").groupBy("VendId").agg(F.sum(_spend()).alias("spend"))
     joined = spend.join(vendors.where(F.col("rate") > 0), F.col("VendId") == F.col("_vend"))
