@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +50,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new folder path under the shared root for one job's files."""
     return f"{shared_root(spark)}/tessera/{label}-{uuid.uuid4().hex[:8]}"
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
+
+    A stateful streaming query fixes its number of state partitions when it
+    first starts (the value is kept in its checkpoint), so this is applied
+    around query start only.
+    """
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

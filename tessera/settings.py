@@ -33,6 +33,7 @@ class Settings:
     overwrite: bool = False
     broadcast_max_rows: int = 200_000
     upsert_buckets: int = 16
+    stream_state_partitions: int | None = None  # None: one state partition per core
     extra: dict = field(default_factory=dict)
 
     def bronze(self, table: str) -> str:

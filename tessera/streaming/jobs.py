@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera import runtime
 from tessera.functions import norm_code, read_number
 from tessera.operators import merge
 from tessera.settings import Settings
@@ -80,6 +81,10 @@ def run_file_ingest(spark: SparkSession, s: Settings, entity: CdmEntity, table:
     query.awaitTermination()
 
 
+def _state_partitions(spark: SparkSession, s: Settings) -> int:
+    return s.stream_state_partitions or spark.sparkContext.defaultParallelism
+
+
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Running daily totals per UTC booking day and currency (every row counts)."""
     return lines.groupBy(
@@ -99,11 +104,12 @@ def run_daily_sales(spark: SparkSession, s: Settings, lines: DataFrame, table: s
     def publish(batch: DataFrame, _epoch: int) -> None:
         batch.write.format(s.table_format).mode("overwrite").saveAsTable(table)
 
-    query = (
-        daily_sales(lines).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-        .foreachBatch(publish).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    with runtime.shuffle_partitions(spark, _state_partitions(spark, s)):
+        query = (
+            daily_sales(lines).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+            .foreachBatch(publish).trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
 
 
 def hourly_sales(lines: DataFrame, lateness: str = "6 hours") -> DataFrame:
@@ -122,11 +128,12 @@ def run_hourly_sales(spark: SparkSession, s: Settings, lines: DataFrame, table:
                      checkpoint: str | None = None) -> None:
     """Append each closed hour once to ``table``; rows later than the watermark are dropped."""
     checkpoint = checkpoint or default_checkpoint(s, table.replace(".", "_"))
-    query = (
-        hourly_sales(lines, lateness).writeStream.outputMode("append").format(s.table_format)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).toTable(table)
-    )
-    query.awaitTermination()
+    with runtime.shuffle_partitions(spark, _state_partitions(spark, s)):
+        query = (
+            hourly_sales(lines, lateness).writeStream.outputMode("append").format(s.table_format)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).toTable(table)
+        )
+        query.awaitTermination()
 
 
 def run_keyed_upsert(
