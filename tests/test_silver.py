@@ -74,3 +74,27 @@ def test_party_address_rank_numbers_each_party(spark, sf):
         return sorted(rows, key=lambda t: (t[0], t[1] is None, t[1] or 0))
 
     assert pairs(got) == pairs(party)
+
+
+def test_monthly_export_partitions_and_rerun(spark, tiny):
+    import glob
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tessera import runtime
+
+    fact = warehouse.fact_sales_order_line_job(spark, tiny)
+    folder = f"{runtime.work_folder(spark, 't_export')}/fact_by_month"
+    for _ in range(2):
+        warehouse.export_by_month(fact, folder)
+    back = spark.read.parquet(folder)
+    assert back.count() == fact.count()
+    local = folder[5:] if folder.startswith("file:") else folder
+    for part in glob.glob(os.path.join(local, "book_month=*")):
+        value = part.rsplit("=", 1)[1]
+        rows = spark.read.parquet(part)
+        if value == "__HIVE_DEFAULT_PARTITION__":
+            assert rows.where(F.col("BookDateKey").isNotNull()).count() == 0
+        else:
+            assert rows.where((F.col("BookDateKey") / 100).cast("int") != int(value)).count() == 0
