@@ -396,7 +396,7 @@ def item_margin(spark: SparkSession, root: str) -> DataFrame:
         "units",
         "avg_price",
         "unit_cost",
-        ((F.col("avg_price") - F.col("unit_cost")) / F.col("avg_price")).alias("margin"),
+        F.try_divide(F.col("avg_price") - F.col("unit_cost"), F.col("avg_price")).alias("margin"),
     )
 
 
@@ -479,5 +479,5 @@ def purchase_price_variance(spark: SparkSession, root: str) -> DataFrame:
         avg_price.alias("avg_purchase_price"),
         "unit_cost",
         (avg_price - F.col("unit_cost")).alias("variance"),
-        ((avg_price - F.col("unit_cost")) / F.col("unit_cost")).alias("variance_share"),
+        F.try_divide(avg_price - F.col("unit_cost"), F.col("unit_cost")).alias("variance_share"),
     )
