@@ -6,12 +6,18 @@ and an empty bin copies the first filled bin of its own fixed random order, so
 that two documents fill it alike as often as they are similar. Groups of rows of
 the signature are band keys, and documents sharing a band key are candidates.
 
-Within a bucket of candidates only a star is compared: its smallest document with
-all others. That leaves two non-central members uncompared, so buckets whose
-members are not yet in one group are opened again with new centres, twice as many
-as centres as before, until every bucket's remaining members are in one group.
-A large group of near copies thus costs one comparison per member, and no link
-found by the bands is missed. Candidates are confirmed on their full sets.
+Within a bucket of candidates only a star is compared: first every document with the
+smallest member of all its buckets, which settles a large group of near copies with one
+comparison per member, then each bucket's smallest member with all others that are not in
+its group yet. Candidates are confirmed on their full sets.
+
+A bucket may still hold members of several groups, above all where many documents share
+a long passage but little else. These documents are brought together anew by their
+rarest shingles, as many as two similar documents cannot all differ in. What is left in
+common buckets after that are families of documents close to the threshold. Each family
+is cut into blocks, and the shared shingles of all documents of two blocks are counted
+with matrix products in one task. So no link that the bands show is missed, and pairs are
+never written out.
 
 Documents with equal sets (exact copies above all) are one node from the start.
 """
@@ -28,10 +34,18 @@ from pyspark.sql import functions as F
 
 from tessera import runtime
 from tessera.llm import tokens
+from tessera.llm.vector_duplicates import anchors
+from tessera.llm.vectors import stored
 from tessera.operators.components import pair_components
+from tessera.operators.joins import bounded_broadcast
 
-ROWS_PER_BAND = 7
-MISSED = 1e-7
+ROWS_PER_BAND = 10
+MISSED = 1e-6
+BROADCAST_IDS = 1_000_000
+#: Cells in which shingles are counted to tell common from rare ones.
+SLOTS = 1 << 16
+BLOCK_SHINGLES = 500_000
+COLUMNS = 2048
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -61,7 +75,7 @@ class Signer:
         self.bands = math.ceil(math.log(MISSED) / math.log1p(-chance))
         self.bins = self.bands * ROWS_PER_BAND
         random = np.random.default_rng(self.bins)
-        self.orders = random.permuted(np.tile(np.arange(self.bins), (self.bins, 1)), axis=1)
+        self.orders = random.permuted(np.tile(np.arange(self.bins, dtype=np.int16), (self.bins, 1)), axis=1)
         self.factors = random.integers(1, 2**62, (self.bands, ROWS_PER_BAND), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
@@ -74,14 +88,15 @@ class Signer:
         signature = np.zeros(self.bins, dtype=np.uint64)
         signature[bins[first]] = hashes[first]
         empty = np.flatnonzero(~filled)
-        for columns in (slice(0, 12), slice(None)):
-            if len(empty):
-                order = self.orders[empty, columns]
-                hit = filled[order]
-                at = hit.argmax(axis=1)
-                found = hit[np.arange(len(empty)), at]
-                signature[empty[found]] = signature[order[np.arange(len(empty)), at][found]]
-                empty = empty[~found]
+        start, width = 0, 8
+        while len(empty):
+            order = self.orders[empty, start : start + width]
+            hit = filled[order]
+            rows, at = np.arange(len(empty)), hit.argmax(axis=1)
+            found = hit[rows, at]
+            signature[empty[found]] = signature[order[rows, at][found]]
+            empty = empty[~found]
+            start, width = start + width, 2 * width
         table = signature.reshape(self.bands, ROWS_PER_BAND) * self.factors
         return tokens.mix(table.sum(axis=1)).view(np.int64)
 
@@ -118,6 +133,8 @@ def _signed(docs: DataFrame, width: int, threshold: float) -> DataFrame:
 
 def _confirmed(edges: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) whose full sets are similar enough."""
+    ids = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    docs = docs.join(bounded_broadcast(ids, BROADCAST_IDS), "id", "left_semi")
     pairs = (
         edges.join(docs.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         .join(docs.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -125,16 +142,11 @@ def _confirmed(edges: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre, centre_set = None, None
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                keep = []
-                ids = part.column(0).to_pylist()
-                for row, other in enumerate(shingle_sets(part.column(3), width)):
-                    if ids[row] != centre:
-                        centre, centre_set = ids[row], next(shingle_sets(part.column(2).slice(row, 1), width))
-                    both = np.concatenate([centre_set, other])
+                part, keep = batch.slice(start, 500), []
+                for one, other in zip(shingle_sets(part.column(2), width), shingle_sets(part.column(3), width), strict=True):
+                    both = np.concatenate([one, other])
                     both.sort()
                     shared = int(np.count_nonzero(both[1:] == both[:-1]))
                     keep.append(100 * shared >= percent * (len(both) - shared))
@@ -143,6 +155,102 @@ def _confirmed(edges: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     return pairs.mapInArrow(run, "a long, b long")
 
 
+def _by_rare_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(id, n, bucket): each document's rarest shingles, in an order by frequency that all documents share."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for found in shingle_sets(batch.column(1), width):
+                np.add.at(counts, (found >> np.uint64(40)) % np.uint64(SLOTS), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
+
+    rows = docs.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect()
+    common = np.zeros(SLOTS, np.int64)
+    for slot, n in rows:
+        common[slot] = n
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, kept = [], []
+            for found in shingle_sets(batch.column(1), width):
+                order = np.lexsort((found, common[(found >> np.uint64(40)) % np.uint64(SLOTS)]))
+                kept.append(found[order[: len(found) - -(-percent * len(found) // 100) + 1]].view(np.int64))
+                sizes.append(len(found))
+            offsets = np.concatenate([[0], np.cumsum([len(k) for k in kept])]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*kept, np.zeros(0, np.int64)])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), lists], names=["id", "n", "buckets"])
+
+    return docs.mapInArrow(rarest, "id long, n long, buckets array<long>").select("id", "n", F.explode("buckets").alias("bucket"))
+
+
+def _still_open(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members (bucket, id, n) of buckets with more than one group, with their group's label."""
+    named = members.join(labels.select(F.col("node").alias("id"), "component"), "id", "left").select(
+        "bucket", "id", "n", F.coalesce("component", "id").alias("label")
+    )
+    mixed = named.groupBy("bucket").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l != h")
+    return named.join(mixed.select("bucket"), "bucket")
+
+
+def linked_sets(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Boolean matrix of the pairs of sets that are similar enough."""
+    sizes, names = [np.array([len(x) for x in side]) for side in (left, right)], [np.concatenate(side) for side in (left, right)]
+    owners = [np.repeat(np.arange(len(n)), n) for n in sizes]
+    common = np.intersect1d(np.unique(names[0]), np.unique(names[1]))
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(common), COLUMNS):
+        part, tables = common[start : start + COLUMNS], []
+        for side in (0, 1):
+            at = np.minimum(np.searchsorted(part, names[side]), len(part) - 1)
+            hit = part[at] == names[side]
+            table = np.zeros((len(sizes[side]), len(part)), np.float32)
+            table[owners[side][hit], at[hit]] = 1
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    return 100 * shared >= percent * (sizes[0][:, None] + sizes[1][None, :] - shared)
+
+
+def _family_links(members: DataFrame, docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
+    """(a, b): links that join the similar documents of each family, found block by block."""
+    first = members.groupBy("bucket").agg(F.min("id").alias("first"))
+    family = pair_components(members.join(first, "bucket"), "id", "first").withColumnRenamed("node", "id")
+    sized = stored(members.select("id", "n").distinct().join(family, "id"), f"{folder}/family")
+    parts = sized.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
+    dealt = sized.join(parts, "component").select("id", "component", F.pmod(F.xxhash64("id"), F.col("parts")).alias("block"))
+
+    def pack(table: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(table["text"], width))
+        row = [np.array([len(x) for x in sets]).tobytes(), np.concatenate(sets).tobytes()]
+        named = table.select(["component", "block"]).slice(0, 1)
+        columns = [table["id"].to_numpy().tobytes(), *row]
+        for name, value in zip(("ids", "sizes", "sets"), columns, strict=True):
+            named = named.append_column(name, pa.array([value], pa.binary()))
+        return named
+
+    rows = docs.join(bounded_broadcast(dealt, BROADCAST_IDS), "id").select("component", "block", "id", "text")
+    blocks = stored(
+        rows.groupBy("component", "block").applyInArrow(pack, "component long, block long, ids binary, sizes binary, sets binary"), f"{folder}/blocks"
+    )
+    one, two = (blocks.select("component", *[F.col(c).alias(f"{c}_{s}") for c in ("block", "ids", "sizes", "sets")]) for s in "ab")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids = [np.frombuffer(row[f"ids_{s}"], np.int64) for s in "ab"]
+                sets = [
+                    np.split(np.frombuffer(row[f"sets_{s}"], np.uint64), np.cumsum(np.frombuffer(row[f"sizes_{s}"], np.int64))[:-1]) for s in "ab"
+                ]
+                own, other = anchors(linked_sets(*sets, percent))
+                linked = other < len(ids[0])
+                a = np.concatenate([ids[0], ids[1][linked]])
+                b = np.concatenate([ids[0][own], ids[0][other[linked]]])
+                yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
+
+    return one.join(two, "component").where("block_a <= block_b").mapInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_shingles, component_id, kept.
 
@@ -155,43 +263,39 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     spark = docs.sparkSession
     folder = runtime.work_folder(spark, "near-duplicates")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    signed = _stored(_signed(docs, width, percent / 100), f"{folder}/signed")
+    signed = stored(_signed(docs, width, percent / 100), f"{folder}/signed")
     sets = ["n", "k1", "k2"]
     nodes = signed.where("n > 0").groupBy(*sets).agg(F.min("id").alias("node"))
-    nodes = _stored(nodes, f"{folder}/nodes")
+    nodes = stored(nodes, f"{folder}/nodes")
 
-    banded = (
-        signed.join(nodes.select(F.col("node").alias("id")), "id", "left_semi")
-        .select("id", F.explode("bands").alias("bucket"))
-    )
+    banded = signed.join(nodes.select(F.col("node").alias("id")), "id", "left_semi").select("id", "n", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = _stored(banded.join(shared.select("bucket"), "bucket"), f"{folder}/members-0")
-
-    links, labels, centres_each, step = None, None, 1, 0
-    while True:
-        slot = F.pmod(F.xxhash64("id", F.lit(step)), F.lit(centres_each)) if centres_each > 1 else F.lit(0)
-        centres = members.groupBy("bucket", slot.alias("slot")).agg(F.min("id").alias("a")).select("bucket", "a")
-        candidates = members.join(centres, "bucket").where("a != id")
-        if labels is not None:
-            candidates = candidates.join(
-                members.select(F.col("id").alias("a"), F.col("label").alias("la")).distinct(), "a"
-            ).where("la != label")
-        candidates = candidates.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-        found = _stored(_confirmed(candidates, docs, width, percent), f"{folder}/links-{step}")
-        links = found if links is None else links.union(found)
-        labels = _stored(pair_components(links, "a", "b"), f"{folder}/labels-{step}")
-        rest = (
-            members.select("bucket", "id")
-            .join(centres.select("bucket", F.col("a").alias("id")), ["bucket", "id"], "left_anti")
-            .join(labels.select(F.col("node").alias("id"), "component"), "id", "left")
-            .select("bucket", "id", F.coalesce("component", "id").alias("label"))
+    members = stored(banded.join(shared.select("bucket"), "bucket").withColumn("label", F.col("id")), f"{folder}/members-0")
+
+    links = None
+    for step in (0, 1):
+        centres = members.groupBy("bucket").agg(F.min(F.struct("id", "n", "label")).alias("centre"))
+        candidates = members.join(centres, "bucket").where(
+            (F.col("centre.label") != F.col("label"))
+            & (100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n"))  # or the sizes alone rule a link out
         )
-        still = rest.groupBy("bucket").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l != h")
-        step += 1
-        members = _stored(rest.join(still.select("bucket"), "bucket"), f"{folder}/members-{step}")
-        if members.isEmpty():
-            break
-        centres_each *= 2
+        if step == 0:
+            candidates = candidates.groupBy("id").agg(F.min("centre").alias("centre"))
+        candidates = stored(candidates.select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct(), f"{folder}/candidates-{step}")
+        found = stored(_confirmed(candidates, docs, width, percent), f"{folder}/links-{step}")
+        links = found if links is None else links.union(found)
+        labels = stored(pair_components(links, "a", "b"), f"{folder}/labels-{step}")
+        rest = members.drop("label")
+        if step == 1:  # the centres have met all others of their buckets
+            rest = rest.join(centres.select("bucket", F.col("centre.id").alias("id")), ["bucket", "id"], "left_anti")
+        members = stored(_still_open(rest, labels), f"{folder}/members-{step + 1}")
+    if not members.isEmpty():
+        ids = members.select("id").distinct()
+        open_docs = docs.join(bounded_broadcast(ids, BROADCAST_IDS), "id", "left_semi").select("id", "text")
+        members = stored(_still_open(_by_rare_shingles(open_docs, width, percent), labels), f"{folder}/families")
+    if not members.isEmpty():
+        links = links.union(stored(_family_links(members, docs, width, percent, folder), f"{folder}/links-2"))
+        labels = stored(pair_components(links, "a", "b"), f"{folder}/labels-2")
 
     component = F.coalesce("component", "node", "id")
     return (
@@ -207,11 +311,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     )
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the documents table: three-word shingles, similarity 0.85."""
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), width=3, percent=85)
