@@ -259,7 +259,8 @@ def _partly_scored(pairs: DataFrame, totals: Totals) -> DataFrame:
         empty = [b""] * (len(rows) - 1)
         spread = np.flatnonzero(wide)
         wide_sums = np.column_stack([contexts[spread], classes[spread], taken[spread]]).astype(np.float64)
-        table_ = np.stack([context[order][first], joined["words"][order][first], counts])[:, counts > 0]
+        seen = counts > 0
+        table_ = [np.diff(context[order][first][seen], prepend=0), joined["words"][order][first][seen], counts[seen]]
         columns = {
             "chunk": table["chunk"], "bucket": table["bucket"], "texts": table["texts"], "sums": pa.array([p[0] for p in partial], pa.binary()), "kinds": pa.array([p[1] for p in partial], pa.binary()),
             **{name: pa.array([g[k] for g in gaps], pa.binary()) for k, name in enumerate(("gap_texts", "gap_contexts", "gap_classes"))},

@@ -214,7 +214,8 @@ def _settled(units: DataFrame, folder: str, length: int, gram: int) -> DataFrame
         parts.append(
             split.select("unit", *same).join(equal.where("n > 1").select(*same), same, "left_semi").select("unit", "low", "high")
         )
-        units = split.join(equal.select("unit", "key"), ["unit", "key"], "left_semi")
+        several = equal.groupBy("key").agg(F.count(F.lit(1)).alias("pieces")).where("pieces > 1")
+        units = split.join(equal.join(several, "key").select("unit", "key"), ["unit", "key"], "left_semi")
         level += 1
     out = parts[0]
     for part in parts[1:]:

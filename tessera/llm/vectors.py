@@ -23,5 +23,5 @@ def matrix(column: pa.Array, width: int) -> np.ndarray:
 
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write a table to the shared folder and read it back, which cuts its lineage."""
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
