@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sinks import rebalanced
 from tessera import runtime
 from tessera.operators.versions import pick_one
 
@@ -72,7 +73,7 @@ def merge_into(
     try:
         # The checkpointed rows do not read the table's files, so replacing
         # the changed bucket folders is safe.
-        out.repartition(BUCKET).write.insertInto(table, overwrite=True)
+        rebalanced(out, BUCKET).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return len(changed)

@@ -111,7 +111,9 @@ def promotion_overlaps(spark: SparkSession, root: str) -> DataFrame:
     a = bounded_broadcast(promos, 10_000).alias("a")
     b = promos.alias("b")
     ends_after = lambda x, y: F.col(f"{x}.ValidTo").isNull() | (F.col(f"{x}.ValidTo") >= F.col(f"{y}.ValidFrom"))
-    cond = (F.col("a.PromotionId") < F.col("b.PromotionId")) & ends_after("a", "b") & ends_after("b", "a")
+    # A period that ends before it starts holds no instant.
+    some = F.coalesce(F.greatest("a.ValidFrom", "b.ValidFrom") <= F.least("a.ValidTo", "b.ValidTo"), F.lit(True))
+    cond = (F.col("a.PromotionId") < F.col("b.PromotionId")) & ends_after("a", "b") & ends_after("b", "a") & some
     return a.join(b, cond).select(
         F.col("a.PromotionId").alias("promotion_a"),
         F.col("b.PromotionId").alias("promotion_b"),

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.settings import utc_instant
 from tessera import runtime
 from tessera.functions import read_number, trim_white
 from tessera.operators import hierarchy
@@ -32,7 +33,7 @@ def _vertical():
 
 def worker_headcount_by_vertical(spark: SparkSession, root: str, as_of: datetime = YEAR_END_2025) -> DataFrame:
     """Active staff per vertical and worker type at ``as_of`` (UTC)."""
-    at = F.lit(as_of).cast("timestamp")
+    at = utc_instant(as_of)
     active = _workers(spark, root, "Type", "DOJ", "DOL").where(
         F.col("DOJ").isNotNull() & (F.col("DOJ") <= at) & (F.col("DOL").isNull() | (F.col("DOL") > at))
     )

@@ -297,10 +297,15 @@ def approx_line_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_audit_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A seeded Bernoulli sample of sales lines (each row taken independently), with its currency stratum."""
+    """A seeded Bernoulli sample of sales lines (each row taken independently), with its currency stratum.
+
+    A row is drawn by a hash of the seed and its place in the export's files, so the same
+    seed draws the same rows however the read is split.
+    """
     runtime.use_utc(spark)
     rows = Exports(spark, root).sales_order_lines
-    return rows.where(F.rand(seed) < fraction).withColumn("currency", currency())
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return rows.where(F.pmod(place, F.lit(1_000_000)) < int(fraction * 1_000_000)).withColumn("currency", currency())
 
 
 def sales_lines_exact_repeats(spark: SparkSession, root: str) -> DataFrame:

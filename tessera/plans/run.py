@@ -64,10 +64,9 @@ def landing_to_silver(
 
     def purchase_chain() -> list[str]:
         build_fact_purchase_order(spark, s, bronze["PurchaseOrder"], bronze["CostCenter"], bronze["Currency"])
-        return [s.silver("dimcostcenter"), s.silver("factpurchaseorder")]
+        return [s.silver("dimcostcenter"), s.silver("dimcurrency"), s.silver("factpurchaseorder")]
 
     tasks: dict[str, Callable[[], object]] = {
-        "dimcurrency": lambda: [write(silver.dim_currency(bronze["Currency"], s), "dimcurrency")],
         "dimcusttable": lambda: [write(silver.dim_customer(bronze["CustTable"], s), "dimcusttable")],
         "dimpromotable": lambda: [write(silver.dim_promotion(bronze["PromoTable"], s), "dimpromotable")],
         "dimpurchitem": lambda: [write(silver.dim_purchase_item(bronze["PurchItem"], s), "dimpurchitem")],

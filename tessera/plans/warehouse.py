@@ -184,11 +184,11 @@ EXPORT_COLUMNS = ["SalesOrderNumber", "SalesOrderLine", "BookDateKey", "TotalOrd
 def export_by_month(fact: DataFrame, folder: str) -> None:
     """Write the fact as Parquet partitioned by book_month (yyyyMM); a rerun replaces the folder.
 
-    Rows are clustered by month before the write so each task writes few
-    month folders and files stay large.
+    Rows are clustered by month before the write so each task writes few month
+    folders and files stay large; a large month is split over several tasks.
     """
     out = fact.withColumn("book_month", (F.col("BookDateKey") / 100).cast("int"))
-    out.repartition("book_month").write.mode("overwrite").partitionBy("book_month").parquet(folder)
+    sinks.rebalanced(out, "book_month").write.mode("overwrite").partitionBy("book_month").parquet(folder)
 
 
 def sales_fact_monthly_export_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from tessera import runtime
 
 
+def utc_instant(at: datetime) -> Column:
+    """A timestamp literal; a datetime without a zone is taken as UTC, wherever the program runs."""
+    return F.lit(at if at.tzinfo else at.replace(tzinfo=timezone.utc)).cast("timestamp")
+
+
 @dataclass(frozen=True)
 class Settings:
     """Configuration shared by the Bronze loads and the Silver models.
@@ -46,7 +51,7 @@ class Settings:
         """The load time as a timestamp column, the same on every row."""
         if self.run_ts is None:
             return F.current_timestamp()
-        return F.lit(self.run_ts).cast("timestamp")
+        return utc_instant(self.run_ts)
 
     def with_(self, **changes) -> "Settings":
         return replace(self, **changes)

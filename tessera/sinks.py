@@ -80,3 +80,12 @@ def sink_merge_schema(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     if table_exists(spark, name):
         df = merged_schema_frame(df, spark.table(name).schema)
     sink_overwrite(df, name, fmt)
+
+
+def rebalanced(df: DataFrame, column: str) -> DataFrame:
+    """Rows clustered by ``column`` for a partitioned write.
+
+    Adaptive execution splits large values over several tasks and joins small ones, so
+    neither the number of values nor one hot value limits the write.
+    """
+    return df.sparkSession.sql(f"SELECT /*+ REBALANCE(`{column}`) */ * FROM {{rows}}", rows=df)

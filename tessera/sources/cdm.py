@@ -66,11 +66,13 @@ class Dialect:
 
     def reader_options(self) -> dict[str, str]:
         options = {"sep": self.delimiter, "escape": self.escape, "header": "false"}
-        # Spark's CSV line separator takes one character. With LF declared it is
-        # set explicitly (a CR before it stays in the last field, as declared);
-        # CRLF or CR use the reader's default, which accepts all three endings.
-        if self.newline == "\n":
-            options["lineSep"] = "\n"
+        # Spark's CSV line separator takes one character. It is set explicitly
+        # (with LF, a CR before it stays in the last field, as declared); CRLF
+        # and CR use the reader's default, which accepts all three endings.
+        if self.newline not in ("\r\n", "\r"):
+            if len(self.newline) != 1:
+                raise CdmMetadataError(f"records separated by {self.newline!r} cannot be read: declare one character or CRLF")
+            options["lineSep"] = self.newline
         return options
 
     def writer_options(self) -> dict[str, str]:
