@@ -45,7 +45,13 @@ class Page:
 
     def __init__(self, source: str):
         self.parents, self.keys, self.pieces, self.text_words = [0], [("", "")], [], [0]
-        stack = [(0, "")]
+        stack, opened = [(0, "")], Counter()
+
+        def close(depth: int) -> None:
+            for _, tag in stack[depth:]:
+                opened[tag] -= 1
+            del stack[depth:]
+
         for match in TOKEN.finditer(source):
             _, closing, tag, attributes, closing_2, tag_2, attributes_2, text = match.groups()
             if text is not None:
@@ -59,17 +65,15 @@ class Page:
             if tag not in INLINE:
                 self.pieces.append((-1, " "))
             if closing or closing_2:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth][1] == tag:
-                        del stack[depth:]
-                        break
+                if opened[tag]:
+                    close(next(d for d in range(len(stack) - 1, 0, -1) if stack[d][1] == tag))
                 continue
             if tag in VOID:
                 continue
             ended = ENDS.get(tag) or (("p",) if tag not in INLINE else ())
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if any(opened[t] for t in ended) else ():
                 if stack[depth][1] in ended:
-                    del stack[depth:]
+                    close(depth)
                     break
                 if stack[depth][1] in FENCES:
                     break
@@ -77,6 +81,7 @@ class Page:
             self.keys.append((tag, attributes or attributes_2 or ""))
             self.text_words.append(0)
             stack.append((len(self.parents) - 1, tag))
+            opened[tag] += 1
 
 
 def _named(attributes: str) -> tuple[list[str], str | None]:
