@@ -63,7 +63,7 @@ def term_counts(column: pa.Array) -> np.ndarray:
                 single = len(np.unique(own)) / len(own)
                 out[row, KINDS * KINDS + min(11, int(12 * again))] = 400
                 out[row, KINDS * KINDS + 12 + min(11, int(12 * single))] = 100
-    return np.log1p(out)
+    return np.log1p(out, out=out)
 
 
 class NeighbourVotes:
@@ -73,11 +73,14 @@ class NeighbourVotes:
         self.rarity = np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 1)).astype(np.float32) + 0.3
         self.labels = labels.astype(np.float32)
         self.prior = float(self.labels.mean()) if len(labels) else 0.5
-        weighted = counts * self.rarity
-        self.centre = weighted.mean(axis=0) if len(counts) else np.zeros(TERMS, np.float32)
-        values, vectors = np.linalg.eigh((weighted - self.centre).T.astype(np.float64) @ (weighted - self.centre))
+        self.centre = counts.mean(axis=0) * self.rarity if len(counts) else np.zeros(TERMS, np.float32)
+        products, blocks = np.zeros((TERMS, TERMS)), range(0, len(counts), 500)
+        for start in blocks:  # one block at a time, to keep the copies small
+            block = (counts[start : start + 500] * self.rarity - self.centre).astype(np.float64)
+            products += block.T @ block
+        _, vectors = np.linalg.eigh(products)
         self.axes = vectors[:, ::-1][:, :DIMENSIONS].astype(np.float32)
-        self.vectors = self.place(counts)
+        self.vectors = np.concatenate([np.zeros((0, DIMENSIONS), np.float32), *[self.place(counts[k : k + 500]) for k in blocks]])
 
     def place(self, counts: np.ndarray) -> np.ndarray:
         """Unit vectors in the latent space; zero for texts without terms."""
