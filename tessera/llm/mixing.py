@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera import runtime
-from tessera.llm.packing import word_count
+from tessera.llm.packing import word_counts
 from tessera.llm.vectors import stored
 from tessera.operators.keys import assign_identity
 
@@ -88,9 +88,8 @@ def plan_mix(
     Repeated ids are told apart by nothing but their order. Other columns are ignored.
     """
     folder = runtime.work_folder(docs.sparkSession, "mix")
-    sized = stored(
-        docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), f"{folder}/sizes"
-    )
+    texts = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
+    sized = stored(word_counts(texts, "text", "size"), f"{folder}/sizes")
     sources = stored(_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most), f"{folder}/sources")
     shards = F.ceil(F.col("source_size") / SHARD_WORDS)
     rows = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])

@@ -13,13 +13,16 @@ every sequence takes the shortest permitted length that holds its contents.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera import runtime
+from tessera.llm import tokens
 from tessera.llm.vectors import stored
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -27,9 +30,23 @@ SHARD_TOKENS = 1_000_000
 LOOK_AHEAD = 8
 
 
-def word_count(text: Column) -> Column:
-    """Number of runs of characters other than space and 0x09-0x0D; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long"), F.lit(0).cast("long"))
+def word_counts(docs: DataFrame, text_col: str, name: str) -> DataFrame:
+    """``docs`` with ``name``, the words of ``text_col``, in that column's place; 0 for null.
+
+    Words are runs of characters other than space and 0x09-0x0D. They are counted in
+    whole batches, which is steadier than a regular expression on every text.
+    """
+    kept = [f for f in docs.schema.fields if f.name != text_col]
+    schema = T.StructType([*kept, T.StructField(name, T.LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.zeros(batch.num_rows, np.int64)
+            for first, end, data, offsets in tokens.text_runs(batch.column(len(kept))):
+                sizes[first:end] = np.diff(tokens.word_spans(data, offsets)[2])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(sizes)], names=schema.names)
+
+    return docs.select(*[f"`{f.name}`" for f in kept], f"`{text_col}`").mapInArrow(run, schema)
 
 
 def sequence_cost(length: int) -> float:
@@ -81,8 +98,8 @@ def pack(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS, id_col: str = "doc
     as they occur; rows with a null id are packed too. Other columns are ignored.
     """
     top = max(lengths)
-    sized = docs.select(F.col(id_col).cast("long").alias("id"), (word_count(F.col(text_col)) + 1).alias("tokens"))
-    sized = stored(sized, runtime.work_folder(docs.sparkSession, "packing"))
+    sized = word_counts(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), "text", "words")
+    sized = stored(sized.select("id", (F.col("words") + 1).alias("tokens")), runtime.work_folder(docs.sparkSession, "packing"))
     total = sized.agg(F.sum("tokens")).first()[0] or 0
     shards = max(1, round(total / SHARD_TOKENS))
     pieces = sized.select(

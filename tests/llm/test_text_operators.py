@@ -153,7 +153,7 @@ def test_mix_reaches_targets_and_reruns_agree(docs, texts):
     sums = found.groupby(np.array([s or "~" for s in source])).agg(target=("target", "first"), taken=("taken", "sum"), size=("size", "sum"))
     assert math.isclose(sums.target.sum(), sums["size"].sum()) and (sums.target <= 3 * sums["size"] + 1e-6).all()
     assert ((sums.taken - sums.target).abs() <= mixing.BLOCK_WORDS).all()
-    written = mixing.mixed(docs).groupBy("doc_id").agg(F.sum(packing.word_count(F.col("text"))).alias("n")).collect()
+    written = mixing.mixed(docs).groupBy("doc_id").agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).alias("n")).collect()
     assert {r.doc_id: r.n for r in written} == {i: n for i, n in found.taken.items() if n}
 
 
