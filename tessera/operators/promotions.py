@@ -7,9 +7,9 @@ quantity range holds its quantity. Lines can therefore match several
 promotions and fan out.
 
 Instead of a nested-loop theta join, both rules become one equi-join on a
-match key: a January line's key is its UTC day as yyyyMMdd and is matched by
-promotions expanded to the January days they cover (with the exact instant
-test kept as a residual condition); any other line's key is its tier number,
+match key: a January line's key is its UTC year, as yyyy0101, and is matched by
+promotions expanded to the years they touch (with the exact instant test kept
+as a residual condition); any other line's key is its tier number,
 matched by the tier promotions. The join can then be hashed or broadcast.
 """
 
@@ -18,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import date_key
-
 # Volume-tier promotions: exact, untrimmed, case-sensitive promotion name,
 # first and last quantity of the tier.
 VOLUME_TIERS = [
@@ -30,7 +28,7 @@ VOLUME_TIERS = [
 ]
 
 _TIER_KIND = "tier"
-_DAY_KIND = "day"
+_YEAR_KIND = "year"
 
 
 def tier_bounds(name: Column) -> tuple[Column, Column]:
@@ -60,17 +58,21 @@ def is_january(book_date: Column) -> Column:
     return F.coalesce(F.month(book_date) == 1, F.lit(False))
 
 
+def _year_key(year: Column) -> Column:
+    return (year * 10000 + 101).cast("long")
+
+
 def line_match_key(book_date: Column, qty: Column) -> Column:
-    """Match key of a sales line: yyyyMMdd in January, else its tier number."""
-    day_key = date_key(book_date).cast("long")
-    return F.when(is_january(book_date), day_key).otherwise(_tier_number_of_qty(qty))
+    """Match key of a sales line: yyyy0101 in January, else its tier number."""
+    return F.when(is_january(book_date), _year_key(F.year(book_date))).otherwise(_tier_number_of_qty(qty))
 
 
 def promotion_match_keys(promotions: DataFrame) -> DataFrame:
-    """Promotions keyed for the line match: tier rows and January-day rows.
+    """Promotions keyed for the line match: tier rows and year rows.
 
     Output columns: _mkey, _mkind, _pfrom, _pto, PromotionId, PromoPercentage.
-    The day rows are bounded by 31 per promotion and covered year.
+    There is one year row per promotion and touched year, so that promotions
+    without a real end stay few enough to broadcast.
     """
     p = promotions.select(
         "PromotionId",
@@ -88,21 +90,18 @@ def promotion_match_keys(promotions: DataFrame) -> DataFrame:
         "PromoPercentage",
     ).where(F.col("_mkey").isNotNull())
     first_day, last_day = F.to_date("_pfrom"), F.to_date("_pto")
-    years = p.where(first_day <= last_day).withColumn(
-        "_year", F.explode(F.sequence(F.year(first_day), F.year(last_day)))
-    )
-    days = years.withColumn("_dom", F.explode(F.sequence(F.lit(1), F.lit(31)))).withColumn(
-        "_day", F.make_date("_year", F.lit(1), "_dom")
+    years = p.where(first_day <= last_day).select(
+        F.explode(F.sequence(F.year(first_day), F.year(last_day))).alias("_year"), "*"
     )
-    days = days.where((F.col("_day") >= first_day) & (F.col("_day") <= last_day)).select(
-        date_key("_day").cast("long").alias("_mkey"),
-        F.lit(_DAY_KIND).alias("_mkind"),
+    years = years.select(
+        _year_key(F.col("_year")).alias("_mkey"),
+        F.lit(_YEAR_KIND).alias("_mkind"),
         "_pfrom",
         "_pto",
         "PromotionId",
         "PromoPercentage",
     )
-    return tiers.unionByName(days)
+    return tiers.unionByName(years)
 
 
 def match_promotions(lines: DataFrame, keyed_promotions: DataFrame, book_date: str = "BookDate") -> DataFrame:

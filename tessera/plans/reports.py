@@ -15,7 +15,7 @@ from tessera import runtime
 from tessera.functions import norm_code, read_number, seconds_between, trim_white, utc_month
 from tessera.operators.joins import bounded_broadcast, day_interval_join
 from tessera.operators.sequences import ordered_gaps, running_total
-from tessera.operators.versions import current_purchase_lines, current_sales_lines, latest_version
+from tessera.operators.versions import current_purchase_lines, current_sales_lines, latest_version, pick_one
 from tessera.sources.raw import Exports
 
 DAY_SECONDS = 86_400.0
@@ -277,6 +277,44 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sales_restatement_history(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and amount of each booking month and currency as they stood at later months' ends.
+
+    A record counts from the month its version landed until the month a newer one did, so
+    every version adds once and is taken off once; running sums over the months give the
+    standing. Months in which no row of the group landed are left out. Amounts are summed
+    as decimals, which leaves no rounding rest when a version is taken off.
+    """
+    runtime.use_utc(spark)
+    landed = "DataLakeModified_DateTime"
+    rows = Exports(spark, root).sales_order_lines.select("RecordId", "BookDate", "CurrencyCode", "Qty", "Price", landed)
+    rows = rows.dropna(subset=["RecordId", "BookDate", landed]).withColumn("as_of_month", utc_month(landed))
+    group = [utc_month("BookDate").alias("book_month"), currency().alias("currency")]
+    ties = [F.col(c).asc_nulls_first() for c in ("BookDate", "CurrencyCode", "Price")]
+    versions = pick_one(rows, ["RecordId", "as_of_month"], [F.desc(landed), F.desc_nulls_last("Qty"), *ties])
+    replaced = F.lead("as_of_month").over(Window.partitionBy("RecordId").orderBy("as_of_month"))
+    versions = versions.select(*group, "as_of_month", replaced.alias("replaced"), amount().cast("decimal(38,6)").alias("amount"))
+
+    def change(month: str, sign: int) -> Column:
+        known = F.when(F.col("amount").isNull(), 0).otherwise(sign)
+        return F.struct(F.col(month).alias("as_of_month"), F.lit(sign).alias("lines"), known.alias("known"), (F.col("amount") * sign).alias("amount"))
+
+    changes = versions.select("book_month", "currency", F.inline(F.array(change("as_of_month", 1), change("replaced", -1))))
+    seen = rows.select(*group, "as_of_month").distinct().withColumn("seen", F.lit(True))
+    months = (
+        changes.where("as_of_month IS NOT NULL")
+        .unionByName(seen, allowMissingColumns=True)
+        .groupBy("book_month", "currency", "as_of_month")
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("lines", "known", "amount")], F.max("seen").alias("seen"))
+    )
+    so_far = Window.partitionBy("book_month", "currency").orderBy("as_of_month").rowsBetween(Window.unboundedPreceding, 0)
+    standing = months.select(
+        "book_month", "currency", "as_of_month", "seen", *[F.sum(c).over(so_far).alias(c) for c in ("lines", "known", "amount")]
+    )
+    amounts = F.when(F.col("known") > 0, F.col("amount").cast("double")).alias("amount")
+    return standing.where("seen").select("book_month", "currency", "as_of_month", "lines", amounts)
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Distinct buying customers per month, estimated with HyperLogLog++ (1% std. error)."""
     runtime.use_utc(spark)

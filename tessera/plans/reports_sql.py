@@ -237,3 +237,32 @@ SELECT Itemkey, lines, units, p AS avg_purchase_price, unit_cost, p - unit_cost
        (p - unit_cost) / unit_cost AS variance_share
 FROM b LEFT JOIN i ON b.Itemkey = i.ItemId
 """
+
+SALES_RESTATEMENT_HISTORY_SQL = f"""
+WITH r AS (SELECT RecordId, Qty, Price, BookDate, CurrencyCode, DataLakeModified_DateTime AS landed, {AMOUNT} AS amount,
+      {month('BookDate')} AS book_month, {CUR} AS currency, {month('DataLakeModified_DateTime')} AS landing_month
+  FROM sales_order_lines
+  WHERE RecordId IS NOT NULL AND BookDate IS NOT NULL AND DataLakeModified_DateTime IS NOT NULL),
+months AS (SELECT DISTINCT landing_month AS as_of_month FROM r),
+standing AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY as_of_month, RecordId ORDER BY landed DESC, Qty DESC NULLS LAST,
+      BookDate, CurrencyCode NULLS FIRST, Price NULLS FIRST) AS rn
+  FROM months JOIN r ON landing_month <= as_of_month) WHERE rn = 1),
+g AS (SELECT DISTINCT book_month, currency, landing_month AS as_of_month FROM r)
+SELECT g.book_month, g.currency, g.as_of_month, count(s.RecordId) AS lines, sum(s.amount) AS amount
+FROM g LEFT JOIN standing s ON s.as_of_month = g.as_of_month AND s.book_month = g.book_month
+     AND s.currency IS NOT DISTINCT FROM g.currency
+GROUP BY 1, 2, 3
+"""
+
+PURCHASE_CONTRACT_COVERAGE_SQL = f"""
+WITH cur AS ({current_purchases('VendId', 'currencycode', 'TotalOrder', 'OrderDate')}),
+con AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ContractId ORDER BY DataLakeModified_DateTime DESC NULLS LAST,
+      ValidTo DESC NULLS FIRST, VendId NULLS FIRST, ValidFrom NULLS FIRST) AS rn FROM purch_contracts) WHERE rn = 1),
+l AS (SELECT VendId, {PCUR} AS currency, {SPEND} AS spend, EXISTS (SELECT 1 FROM con WHERE con.VendId = cur.VendId
+      AND con.ValidFrom <= cur.OrderDate AND (con.ValidTo IS NULL OR cur.OrderDate <= con.ValidTo)) AS covered FROM cur)
+SELECT VendId, currency, count(*) AS lines, coalesce(sum(spend), 0) AS spend,
+       count(*) FILTER (WHERE NOT covered) AS uncovered_lines,
+       coalesce(sum(spend) FILTER (WHERE NOT covered), 0) AS uncovered_spend
+FROM l GROUP BY 1, 2
+"""

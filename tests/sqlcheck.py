@@ -15,7 +15,7 @@ from tessera.sources.raw import EXPORT_TABLES
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in EXPORT_TABLES:
+    for name in (*EXPORT_TABLES, "purch_contracts"):
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -1,10 +1,11 @@
 import pytest
 
-from tessera.plans import reports, reports_sql
+from tessera.plans import contracts, reports, reports_sql
 
 from sqlcheck import assert_same
 
 CASES = [
+    "sales_restatement_history",
     "sales_lines_latest_version",
     "purchase_lines_latest_version",
     "sales_by_month_currency",
@@ -37,3 +38,8 @@ CASES = [
 def test_report_matches_sql(spark, sf, name):
     got = getattr(reports, name)(spark, sf)
     assert_same(got, getattr(reports_sql, name.upper() + "_SQL"), sf)
+
+
+def test_contract_coverage_matches_sql_and_leaves_views(spark, sf):
+    assert_same(contracts.purchase_contract_coverage(spark, sf), reports_sql.PURCHASE_CONTRACT_COVERAGE_SQL, sf)
+    assert spark.sql("SELECT count(*) FROM contract_periods").first()[0] > 0
