@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm.labelled_pages import LABELLED_PAGES
 
+#: Hidden elements are skipped up to their end tag; only an svg can end in its own start tag.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?>(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*>)(?<=/>)
+    |<(script|style|noscript|template|svg|iframe|textarea)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>|([^<]+|<)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )

@@ -71,6 +71,9 @@ PAGES = {
         f"{ARTICLE} {ARTICLE}"
     ),
     "<nav><ul><li><a>Home</a><li><a>News</a></ul></nav>": "",
+    f'<article><p>{ARTICLE}</p><svg class="icon" aria-label="a > b" /><p>{ARTICLE}</p></article>': f"{ARTICLE} {ARTICLE}",
+    f'<article><svg-icon name="rain"></svg-icon><p>{ARTICLE}</p><template-note/><p>{ARTICLE}</p></article>': f"{ARTICLE} {ARTICLE}",
+    f'<article><svg viewBox="0 0 9 9"><text>Rain</text><path d="M0"/></svg><p>{ARTICLE}</p></article>': ARTICLE,
 }
 
 
