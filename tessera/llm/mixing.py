@@ -4,14 +4,14 @@ Every source has a weight, and the mix has as many words as the input. A source'
 target is its share by weight, but at most ``most`` times its own words; what it
 cannot use goes to the others by weight. Sources are cut into shards of bounded size
 by a hash of the document, so a source that holds most of the rows is spread over many
-tasks. The mix is made of blocks of equal numbers of words, and every shard gets a whole
-number of them: a shard's target divided by 1, 3, 5, ... gives its quotients, and the
-highest quotients of all shards win the blocks. That is the same as rounding target /
-divisor for the one divisor at which the quotas add up to all blocks, which is found with
-a few aggregations.
+tasks. The words of the mix are dealt out one by one, so that the smallest source gets its
+share too: a shard's target divided by 1, 3, 5, ... gives its quotients, and the highest
+quotients of all shards win the words. That is the same as rounding target / divisor for
+the one divisor at which the quotas add up to all words, which is found with a few
+aggregations.
 
 Inside a shard the documents stand in a seeded order. A quota beyond the shard's own
-blocks takes all documents again; the rest is a run of blocks from a seeded start, so
+words takes all documents again; the rest is a run of words from a seeded start, so
 that nearly all documents are taken whole.
 """
 
@@ -26,7 +26,6 @@ from tessera.llm.vectors import stored
 from tessera.operators.keys import assign_identity
 
 WEIGHTS = (5, 2, 1)
-BLOCK_WORDS = 64
 SHARD_WORDS = 65_536
 PROBES = 32
 
@@ -51,8 +50,8 @@ def _targets(sources: DataFrame, weights: tuple[int, ...], most: int) -> DataFra
         full, share = count, ((total or 0) - held) / free
 
 
-def _quotas(cells: DataFrame, blocks: int) -> DataFrame:
-    """Adds to each cell its blocks by highest quotients of ``cell_target``; the sum is ``blocks``."""
+def _quotas(cells: DataFrame, total: int) -> DataFrame:
+    """Adds to each cell its words by highest quotients of ``cell_target``; the sum is ``total``, but for ties."""
     top = cells.agg(F.max("cell_target")).first()[0] or 0.0
 
     def won(divisor: float):
@@ -62,11 +61,11 @@ def _quotas(cells: DataFrame, blocks: int) -> DataFrame:
     while high - low > 1e-12 * high:
         steps = [low + (high - low) * k / PROBES for k in range(1, PROBES)]
         sums = cells.agg(*[F.sum(won(s)).alias(f"s{k}") for k, s in enumerate(steps)]).first()
-        enough = [s for s, n in zip(steps, sums, strict=True) if (n or 0) >= blocks]
+        enough = [s for s, n in zip(steps, sums, strict=True) if (n or 0) >= total]
         low = enough[-1] if enough else low
         high = min((s for s in steps if s > low), default=high)
-        if blocks in sums:
-            low = high = steps[list(sums).index(blocks)]
+        if total in sums:
+            low = high = steps[list(sums).index(total)]
     return cells.withColumn("quota", won(high))
 
 
@@ -99,11 +98,11 @@ def plan_mix(
     )
     cells = stored(cells, f"{folder}/cells")
     total = cells.agg(F.sum("words")).first()[0] or 0
-    cells = _quotas(cells, round(total / BLOCK_WORDS))
+    cells = _quotas(cells, total)
 
-    words, own = F.col("words"), F.greatest(F.lit(1), F.round(F.col("words") / BLOCK_WORDS))
-    given = F.least(F.round(F.col("quota") * words / own).cast("long"), words * most)
-    start = F.floor(F.pmod(F.xxhash64("source", "shard", F.lit(seed + 1)), own.cast("long")) * words / own)
+    words = F.col("words")
+    given = F.least(F.col("quota"), words * most)
+    start = F.pmod(F.xxhash64("source", "shard", F.lit(seed + 1)), words)
     cells = cells.select(
         F.col("source").alias("s"), F.col("shard").alias("k"), "words", F.floor(given / words).alias("passes"), (given % words).alias("rest"), start.alias("start")
     )
@@ -112,7 +111,7 @@ def plan_mix(
     begin, size = F.col("end") - F.col("size"), F.col("size")
 
     def part(shift):
-        """The document's words inside the run of chosen blocks, moved by ``shift``."""
+        """The document's words inside the run of chosen words, moved by ``shift``."""
         first = F.greatest(F.lit(0).cast("long"), F.col("start") - shift - begin)
         last = F.least(size, F.col("start") + F.col("rest") - shift - begin)
         return F.struct(first.cast("long").alias("from"), last.cast("long").alias("to"))

@@ -152,11 +152,19 @@ def test_mix_reaches_targets_and_reruns_agree(docs, texts):
     source = [None if i % 5 == 0 else f"s{i % 3}" for i in texts]
     sums = found.groupby(np.array([s or "~" for s in source])).agg(target=("target", "first"), taken=("taken", "sum"), size=("size", "sum"))
     assert math.isclose(sums.target.sum(), sums["size"].sum()) and (sums.target <= 3 * sums["size"] + 1e-6).all()
-    assert ((sums.taken - sums.target).abs() <= mixing.BLOCK_WORDS).all()
+    assert ((sums.taken - sums.target).abs() <= 1).all()
     written = mixing.mixed(docs).groupBy("doc_id").agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).alias("n")).collect()
     assert {r.doc_id: r.n for r in written} == {i: n for i, n in found.taken.items() if n}
 
 
+def test_tiny_sources_reach_their_targets(spark):
+    sizes = {"a": 5000, "b": 1, "c": 8, "d": 20, "e": 40, "f": 70}
+    rows = [(k, sentence(k, n), s) for k, (s, n) in enumerate(sizes.items())]
+    found = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1,)).collect()
+    assert {r.doc_id: r.taken for r in found if r.doc_id} == {k: 3 * n for k, n in enumerate(sizes.values()) if k}
+    assert all(abs(r.taken - r.target) <= 1 for r in found)
+
+
 def test_packing_places_every_token_once(docs, texts):
     found = packing.pack(docs).toPandas()
     assert found.groupby("doc_id").n_tokens.sum().to_dict() == {i: len(words_of(t)) + 1 for i, t in texts.items()}
