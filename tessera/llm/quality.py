@@ -1,8 +1,9 @@
 """Text quality by votes of the nearest labelled documents.
 
-A document is described by how often pairs of character classes follow each other, and
-by how much its words repeat. Counts are damped and weighted by rarity, and a singular
-value decomposition of the labelled documents gives a small latent space. The labelled
+A document is described by its words, by how often pairs of character classes follow each
+other, and by how much its words repeat. Counts are damped and weighted by rarity, words
+also by how much of the labels they explain, and a singular value decomposition of the
+labelled documents gives a small latent space. The labelled
 vectors are few by a documented bound and are broadcast; every document's cosines with
 all of them are computed in blocks, and its nearest neighbours vote with their labels,
 weighted by similarity.
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tessera.llm import tokens
 
 DIMENSIONS = 48
+ITERATIONS = 10
 NEIGHBOURS = 25
 LABELLED = 4000
 SHARPNESS = 8
@@ -43,7 +45,12 @@ def _classes() -> np.ndarray:
 
 CLASSES = _classes()
 KINDS = int(CLASSES.max()) + 1
-TERMS = KINDS * KINDS + 24
+WORD_BITS = 11
+#: Places of the hashed words, after the pairs of classes and the measures of repetition.
+WORDS = slice(KINDS * KINDS + 24, KINDS * KINDS + 24 + (1 << WORD_BITS))
+TERMS = WORDS.stop
+#: Weight of a word that explains the labels alone, against a term of another kind.
+WORD_WEIGHT = 10
 
 
 def term_counts(column: pa.Array) -> np.ndarray:
@@ -63,6 +70,8 @@ def term_counts(column: pa.Array) -> np.ndarray:
                 single = len(np.unique(own)) / len(own)
                 out[row, KINDS * KINDS + min(11, int(12 * again))] = 400
                 out[row, KINDS * KINDS + 12 + min(11, int(12 * single))] = 100
+                places = (tokens.mix(own) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+                out[row, WORDS] = np.bincount(places, minlength=1 << WORD_BITS) * (1000 / len(own))
     return np.log1p(out, out=out)
 
 
@@ -70,21 +79,38 @@ class NeighbourVotes:
     """Latent vectors and labels of the labelled documents."""
 
     def __init__(self, counts: np.ndarray, labels: np.ndarray):
-        self.rarity = np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 1)).astype(np.float32) + 0.3
+        self.weights = np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 1)).astype(np.float32) + 0.3
         self.labels = labels.astype(np.float32)
         self.prior = float(self.labels.mean()) if len(labels) else 0.5
-        self.centre = counts.mean(axis=0) * self.rarity if len(counts) else np.zeros(TERMS, np.float32)
-        products, blocks = np.zeros((TERMS, TERMS)), range(0, len(counts), 500)
-        for start in blocks:  # one block at a time, to keep the copies small
-            block = (counts[start : start + 500] * self.rarity - self.centre).astype(np.float64)
-            products += block.T @ block
-        _, vectors = np.linalg.eigh(products)
-        self.axes = vectors[:, ::-1][:, :DIMENSIONS].astype(np.float32)
+        self.weights[WORDS] *= WORD_WEIGHT * self._explained(counts[:, WORDS] > 0)
+        self.centre = counts.mean(axis=0) * self.weights if len(counts) else np.zeros(TERMS, np.float32)
+        self.axes = self._main_axes(counts)
+        blocks = range(0, len(counts), 500)
         self.vectors = np.concatenate([np.zeros((0, DIMENSIONS), np.float32), *[self.place(counts[k : k + 500]) for k in blocks]])
 
+    def _explained(self, present: np.ndarray) -> np.ndarray:
+        """Share of the labels' variance that the presence of each word explains."""
+        if not len(present):
+            return np.zeros(present.shape[1], np.float32)
+        share = present.mean(axis=0)
+        together = (self.labels - self.prior) @ present / len(present)
+        return (together**2 / np.maximum(share * (1 - share) * self.prior * (1 - self.prior), 1e-9)).astype(np.float32)
+
+    def _main_axes(self, counts: np.ndarray) -> np.ndarray:
+        """First right singular vectors of the weighted counts, by subspace iteration."""
+        axes = np.random.default_rng(0).standard_normal((TERMS, DIMENSIONS + 16)).astype(np.float32)
+        for _ in range(ITERATIONS):
+            axes = np.linalg.qr(axes)[0].astype(np.float32)
+            before, axes = axes, np.zeros(axes.shape)
+            for start in range(0, len(counts), 500):  # one block at a time, to keep the copies small
+                block = counts[start : start + 500] * self.weights - self.centre
+                axes += block.T @ (block @ before)
+        _, turn = np.linalg.eigh(before.T @ axes)
+        return (before @ turn[:, ::-1][:, :DIMENSIONS]).astype(np.float32)
+
     def place(self, counts: np.ndarray) -> np.ndarray:
         """Unit vectors in the latent space; zero for texts without terms."""
-        vectors = (counts * self.rarity - self.centre) @ self.axes
+        vectors = (counts * self.weights - self.centre) @ self.axes
         vectors[~counts.any(axis=1)] = 0
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 

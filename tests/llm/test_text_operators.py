@@ -210,6 +210,13 @@ def test_quality_on_held_out_texts(spark):
     assert np.mean([(r.score >= 0.7) == r.mark for r in held]) > 0.95
 
 
+def test_quality_tells_texts_apart_by_words_alone(spark):
+    rows = labelled(spark, "bane")
+    model = quality.fit_quality(rows.where("doc_id < 200"), rows, "mark")
+    held = quality.score_quality(rows.where("doc_id >= 200"), model).collect()
+    assert np.mean([(r.score >= 0.7) == r.mark for r in held]) > 0.95
+
+
 def test_scores_of_odd_texts(docs, texts, spark):
     labels = spark.createDataFrame([(i, i % 2, None) for i in texts], "doc_id long, quality int, toxic int")
     for scored in (
