@@ -9,10 +9,10 @@ Most groups are one token of A and one of B with the same bytes. An array from e
 to the B id with its bytes, made once, tells them apart, and their links are counted in
 vectors as long as the vocabulary. Only the links of other groups are shuffled by pair.
 
-A second pass over the texts adds up each document's links by their counts in the corpus.
-The vectors and the most frequent other pairs, up to a fixed number, travel to all tasks;
-links of rarer pairs are joined with the table of pairs. None of these has many rows, so
-no key is hot.
+The links of each document are stored with it. Once all are counted, a second pass over
+them adds up their counts. The vectors and the most frequent other pairs, up to a fixed
+number, travel to all tasks; links of rarer pairs are joined with the table of pairs. None
+of these has many rows, so no key is hot.
 
 Words repeat, so tokens are found once for each chunk of text between places where
 tokens of both vocabularies always end.
@@ -24,6 +24,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,16 @@ from tessera.llm.vectors import stored
 
 KEPT_CHUNKS = 300_000
 FREQUENT_PAIRS = 1_000_000
-EXACT, SAME_BYTES, OTHER = 0, 1, 2
+DOCUMENT, EXACT, SAME_BYTES, OTHER = 0, 1, 2, 3
+ROWS = (
+    "kind int, a int, b int, n long, "
+    "id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
+)
+
+
+def spelled(values: list[bytes], ids: list[list[int]], texts: list[bytes]) -> np.ndarray:
+    """Whether each list of ids stands for exactly its text."""
+    return np.array([b"".join([values[t] for t in own]) == text for own, text in zip(ids, texts, strict=True)], bool)
 
 
 class Alignment:
@@ -76,20 +86,20 @@ class Alignment:
         """Find the tokens of new chunks."""
         a_ids = [e.ids for e in self.a_tokenizer.encode_batch_fast([f" {c}" for c in chunks], add_special_tokens=False)]
         b_ids = self.b_tokenizer.encode(chunks, num_threads=1)
-        fits = []
-        for i, chunk in enumerate(chunks):
-            own = f" {chunk}".encode()
-            fits.append(own == b"".join([self.a_bytes[t] for t in a_ids[i]]) == b"".join([self.b_bytes[t] for t in b_ids[i]]))
-            if not fits[-1]:
-                a_ids[i] = b_ids[i] = []
+        own = [f" {c}".encode() for c in chunks]
+        fits = spelled(self.a_bytes, a_ids, own) & spelled(self.b_bytes, b_ids, own)
+        for i in np.flatnonzero(~fits).tolist():
+            a_ids[i] = b_ids[i] = []
         n_a, n_b = (np.array([len(ids) for ids in side], np.int64) for side in (a_ids, b_ids))
-        a, b = (np.array([t for ids in side for t in ids], np.int64) for side in (a_ids, b_ids))
+        a, b = (np.array(list(chain.from_iterable(side)), np.int64) for side in (a_ids, b_ids))
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        # A shared end stands in both sorted lists, so it is next to itself in the sorted whole.
+        both = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        again = both[1:] == both[:-1]
+        ends, cuts = both[1:][again], both[np.concatenate([[True], ~again])[: len(both)]]
         a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
         in_a, in_b = np.bincount(a_group, minlength=len(ends)), np.bincount(b_group, minlength=len(ends))
         # Between two neighbouring ends of either side lie bytes of one token of each: that is one link.
-        cuts = np.union1d(a_ends, b_ends)
         link_a, link_b, group = a[np.searchsorted(a_ends, cuts)], b[np.searchsorted(b_ends, cuts)], np.searchsorted(ends, cuts)
         same = self.same[link_a] == link_b
         kind = np.where(same, np.where((in_a[group] == 1) & (in_b[group] == 1), EXACT, SAME_BYTES), OTHER)
@@ -118,7 +128,7 @@ class Alignment:
         if new:
             self.learn(list(new))
         sizes = np.array([len(p) for p in parts], np.int64)
-        numbers = np.fromiter((self.number[c] for p in parts for c in p), np.int64, int(sizes.sum()))
+        numbers = np.array(list(map(self.number.__getitem__, chain.from_iterable(parts))), np.int64)
         row = np.repeat(np.arange(len(texts)), sizes)
         wrong = np.zeros(len(texts), bool)
         wrong[row[~self.fits[numbers]]] = True
@@ -131,39 +141,70 @@ def alignment(a_file: bytes, b_file: bytes) -> Alignment:
     return Alignment(a_file, b_file)
 
 
-def _link_counts(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
-    """(kind, a, b, n): links counted within each task."""
+def _aligned(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
+    """A row for each document with its links, and the links counted within each task.
+
+    A link is written as its A id when the B id has the same bytes, else as a number of
+    its own beyond these ids.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligned = alignment(*files)
+        length, width = len(aligned.same), len(aligned.b_bytes)
+        code = np.uint32 if length * (width + 1) < 2**32 else np.uint64
         seen = np.zeros(len(aligned.number), np.int64)
 
+        def rows(**columns) -> pa.RecordBatch:
+            size = len(next(iter(columns.values())))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(columns[f.name]).cast(f.type) if f.name in columns else pa.nulls(size, f.type) for f in fields], schema=fields
+            )
+
         def counted() -> pa.RecordBatch:
             times = seen[aligned.owner]
             exact = (aligned.kind == EXACT) & (times > 0)
-            vector = np.bincount(aligned.a[exact], times[exact], len(aligned.same)).astype(np.int64)
+            vector = np.bincount(aligned.a[exact], times[exact], length).astype(np.int64)
             found = np.flatnonzero(vector)
             rest = (aligned.kind != EXACT) & (times > 0)
-            width = len(aligned.b_bytes)
             pairs, place = np.unique(aligned.a[rest] * width + aligned.b[rest], return_inverse=True)
             n = np.bincount(place, times[rest], len(pairs)).astype(np.int64)
             a, b = np.concatenate([found, pairs // width]), np.concatenate([aligned.same[found], pairs % width])
             kind = np.where(aligned.same[a] == b, SAME_BYTES, OTHER)
             kind[: len(found)] = EXACT
-            columns = [pa.array(c.astype(t)) for c, t in ((kind, np.int32), (a, np.int32), (b, np.int32), (np.concatenate([vector[found], n]), np.int64))]
-            return pa.RecordBatch.from_arrays(columns, names=["kind", "a", "b", "n"])
+            return rows(kind=kind, a=a, b=b, n=np.concatenate([vector[found], n]))
 
         for batch in batches:
-            for _, texts in vocabularies.text_batches([t or "" for t in batch.column(0).to_pylist()]):
-                numbers, _ = aligned.read(texts)
+            for first, texts in vocabularies.text_batches([t or "" for t in batch.column(1).to_pylist()]):
+                numbers, sizes = aligned.read(texts)
                 seen = np.bincount(numbers, minlength=len(aligned.number)) + np.pad(seen, (0, len(aligned.number) - len(seen)))
+                ends = np.concatenate([[0], np.cumsum(sizes)])
+                n_links = aligned.n_a + aligned.n_b - aligned.n_groups
+                n_a, n_b, n_groups, links = (np.concatenate([[0], np.cumsum(v[numbers])])[ends] for v in (aligned.n_a, aligned.n_b, aligned.n_groups, n_links))
+                # The links of a text are those of its chunks, one run for each.
+                own = n_links[numbers]
+                before = (np.cumsum(n_links) - n_links)[numbers] - (np.cumsum(own) - own)
+                at = np.repeat(before, own) + np.arange(own.sum())
+                written = np.where(aligned.kind == OTHER, length + aligned.a * width + aligned.b, aligned.a).astype(code)[at].tobytes()
+                groups = ["".join(map(aligned.groups.__getitem__, numbers[s:e].tolist()))[:-1] for s, e in zip(ends.tolist(), ends[1:].tolist())]
+                size = np.dtype(code).itemsize
+                yield rows(
+                    kind=np.full(len(texts), DOCUMENT),
+                    id=batch.column(0).slice(first, len(texts)),
+                    n_a=np.diff(n_a),
+                    n_b=np.diff(n_b),
+                    n_groups=np.diff(n_groups),
+                    groups_sha256=[hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups],
+                    links=[written[s * size : e * size] for s, e in zip(links.tolist(), links[1:].tolist())],
+                )
                 if len(seen) > KEPT_CHUNKS:
                     yield counted()
                     aligned.forget()
                     seen = np.zeros(0, np.int64)
         yield counted()
 
-    return docs.select("text").mapInArrow(run, "kind int, a int, b int, n long")
+    types = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    fields = pa.schema([(name, types[kind]) for name, kind in (column.split(" ") for column in ROWS.split(", "))])
+    return docs.select("id", "text").mapInArrow(run, ROWS)
 
 
 def _vector(rows: DataFrame, key: str, value, length: int) -> np.ndarray:
@@ -174,59 +215,43 @@ def _vector(rows: DataFrame, key: str, value, length: int) -> np.ndarray:
     return out
 
 
-def _scored(docs: DataFrame, files: tuple[bytes, bytes], exact: np.ndarray, best: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """The documents with their sums over links, and the pairs whose counts are not at hand."""
+def _scored(docs: DataFrame, exact: np.ndarray, best_of_same: np.ndarray, codes: np.ndarray, counts: np.ndarray, best: np.ndarray) -> DataFrame:
+    """Adds the sums over links, and lists the links whose counts are not at hand.
+
+    ``exact`` counts the pairs with the same bytes by A id and ``counts`` the pairs of the
+    sorted ``codes``; ``best_of_same`` and ``best`` say which have their B id's highest count.
+    """
+    kept = ["id", "n_a", "n_b", "n_groups", "groups_sha256"]
+    code = np.uint32 if codes[-1] < 2**32 else np.uint64
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligned = alignment(*files)
-        width = len(best)
         for batch in batches:
-            for first, texts in vocabularies.text_batches([t or "" for t in batch.column(1).to_pylist()]):
-                if len(aligned.number) > KEPT_CHUNKS:
-                    aligned.forget()
-                numbers, sizes = aligned.read(texts)
-                pair = aligned.a * width + aligned.b
-                place = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
-                at_hand = (aligned.kind != OTHER) | (pairs[place] == pair)
-                count = np.where(aligned.kind != OTHER, exact[aligned.a], counts[place]) * at_hand
-                known = len(aligned.number)
-                by_chunk = [
-                    aligned.n_a,
-                    aligned.n_b,
-                    aligned.n_groups,
-                    np.bincount(aligned.owner[at_hand & (count == best[aligned.b])], minlength=known),
-                    np.bincount(aligned.owner, count, known).astype(np.int64),
-                ]
-                ends = np.cumsum(sizes)
-                sums = [np.diff(np.concatenate([[0], np.cumsum(values[numbers])])[np.concatenate([[0], ends])]) for values in by_chunk]
-                digests, rare = [], []
-                away = np.flatnonzero(~at_hand)
-                # Links lie in the order of their chunks.
-                from_, to = np.searchsorted(aligned.owner[away], numbers), np.searchsorted(aligned.owner[away], numbers, "right")
-                has_rare = np.concatenate([[0], np.cumsum(to > from_)])
-                for end, size in zip(ends.tolist(), sizes.tolist()):
-                    own = numbers[end - size : end]
-                    groups = "".join(map(aligned.groups.__getitem__, own.tolist()))
-                    digests.append(hashlib.sha256(groups[:-1].encode()).hexdigest() if groups else "")
-                    parts = []
-                    if has_rare[end] > has_rare[end - size]:
-                        parts = [pair[away[s:e]] for s, e in zip(from_[end - size : end], to[end - size : end]) if e > s]
-                    rare.append(np.concatenate(parts) if parts else np.zeros(0, np.int64))
-                n_a, n_b, n_groups, n_best, count_sum = map(pa.array, sums)
-                rows = [batch.column(0).slice(first, len(texts)), n_a, n_b, n_groups, n_best, count_sum, pa.array(digests), pa.array(rare, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(rows, names=names)
-
-    schema = "id long, n_a long, n_b long, n_groups long, n_best long, count_sum long, groups_sha256 string, rare array<long>"
-    names = [column.split(" ")[0] for column in schema.split(", ")]
-    return docs.select("id", "text").mapInArrow(run, schema)
-
-
-def _with_rare(scored: DataFrame, pairs: DataFrame, best: np.ndarray) -> DataFrame:
+            column = batch.column(len(kept))
+            n = np.array([len(v) for v in column.to_pylist()], np.int64) // np.dtype(code).itemsize
+            links = np.frombuffer(b"".join(column.to_pylist()), code)
+            same = links < len(exact)
+            other = links[~same]
+            place = np.searchsorted(codes, other)
+            at_hand = codes[place] == other
+            count, highest = np.zeros(len(links), np.int64), np.zeros(len(links), np.int64)
+            count[same], highest[same] = exact[links[same]], best_of_same[links[same]]
+            count[~same], highest[~same] = np.where(at_hand, counts[place], 0), at_hand & best[place]
+            ends = np.concatenate([[0], np.cumsum(n)])
+            sums = [pa.array(np.diff(np.concatenate([[0], np.cumsum(v)])[ends])) for v in (highest, count)]
+            away = np.zeros(len(links), np.int64)
+            away[~same] = ~at_hand
+            offsets = np.concatenate([[0], np.cumsum(away)])[ends]
+            rare = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(other[~at_hand].astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *sums, rare], names=[*kept, "n_best", "count_sum", "rare"])
+
+    schema = "id long, n_a long, n_b long, n_groups long, groups_sha256 string, n_best long, count_sum long, rare array<long>"
+    return docs.select(*kept, "links").mapInArrow(run, schema)
+
+
+def _with_rare(scored: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add the links of pairs that do not travel to all tasks: by their bound, none of them has many."""
-    top = scored.sparkSession.createDataFrame(pa.table({"b": np.arange(len(best)), "highest": best}))
-    counts = pairs.select((F.col("a").cast("long") * len(best) + F.col("b")).alias("pair"), "b", "n").join(F.broadcast(top), "b")
-    links = scored.select("row", F.explode("rare").alias("pair")).join(counts, "pair")
-    sums = links.groupBy("row").agg(F.sum("n").alias("more"), F.count(F.when(F.col("n") == F.col("highest"), 1)).alias("more_best"))
+    links = scored.select("row", F.explode("rare").alias("code")).join(pairs, "code")
+    sums = links.groupBy("row").agg(F.sum("n").alias("more"), F.count(F.when(F.col("best"), 1)).alias("more_best"))
     return (
         scored.join(sums, "row", "left")
         .withColumn("count_sum", F.col("count_sum") + F.coalesce("more", F.lit(0)))
@@ -250,17 +275,16 @@ def align(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", tex
     files = vocabularies.token_file(a_path), vocabularies.token_file(b_path)
     text = F.when(F.is_valid_utf8(text_col), F.col(text_col)).alias("text")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), text)
-    partial = stored(_link_counts(docs, files), f"{folder}/partial")
-    same = alignment(*files).same
-    a_length, b_length = len(same), len(alignment(*files).b_bytes)
+    rows = stored(_aligned(docs, files), f"{folder}/rows")
+    same, width = alignment(*files).same, len(alignment(*files).b_bytes)
 
     total = F.sum("n")
-    exact = partial.where(F.col("kind") == EXACT)
-    pairs = stored(partial.where(F.col("kind") != EXACT).groupBy("kind", "a", "b").agg(total.alias("n")), f"{folder}/pairs")
+    irregular = rows.where(F.col("kind").isin(SAME_BYTES, OTHER)).groupBy("kind", "a", "b").agg(total.alias("n"))
+    pairs = stored(irregular, f"{folder}/pairs")
     other = pairs.where(F.col("kind") == OTHER)
-    by_a = _vector(exact, "a", total, a_length) + _vector(pairs.where(F.col("kind") == SAME_BYTES), "a", total, a_length)
-    best = _vector(other, "b", F.max("n"), b_length)
-    np.maximum.at(best, same[same >= 0], by_a[same >= 0])
+    exact = _vector(rows.where(F.col("kind") == EXACT), "a", total, len(same)) + _vector(pairs.where(F.col("kind") == SAME_BYTES), "a", total, len(same))
+    best = _vector(other, "b", F.max("n"), width)
+    np.maximum.at(best, same[same >= 0], exact[same >= 0])
 
     # The lowest power of two above which no more pairs lie than may travel to all tasks.
     power = F.floor(F.log2("n")).cast("int")
@@ -270,13 +294,16 @@ def align(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", tex
         if frequent > FREQUENT_PAIRS:
             least = 2 ** (row.power + 1)
             break
-    table = other.where(F.col("n") >= least).select((F.col("a").cast("long") * b_length + F.col("b")).alias("pair"), "n").toArrow().sort_by("pair")
-    found, counts = (np.append(table[c].to_numpy(), -1) for c in ("pair", "n"))
-    found[-1] = a_length * b_length
-    scored = _scored(docs, files, by_a, best, found, counts)
+    highest = spark.createDataFrame(pa.table({"b": np.arange(width), "highest": best}))
+    other = other.join(F.broadcast(highest), "b").select(
+        (F.col("a").cast("long") * width + F.col("b") + len(same)).alias("code"), "n", (F.col("n") == F.col("highest")).alias("best")
+    )
+    table = other.where(F.col("n") >= least).toArrow().sort_by("code")
+    # One more entry, beyond all codes, so that every search ends inside the list.
+    codes, counts, is_best = (np.append(table[c].to_numpy(), end) for c, end in (("code", len(same) * (width + 1)), ("n", 0), ("best", False)))
+    scored = _scored(rows.where(F.col("kind") == DOCUMENT), exact, exact == best[same], codes, counts, is_best)
     if least:
-        scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), f"{folder}/scored")
-        scored = _with_rare(scored, other.where(F.col("n") < least), best)
+        scored = _with_rare(stored(scored.withColumn("row", F.monotonically_increasing_id()), f"{folder}/scored"), other.where(F.col("n") < least))
     return scored.select(
         F.col("id").alias(id_col), "n_a", "n_b", "n_groups", (F.col("n_a") + F.col("n_b") - F.col("n_groups")).alias("n_links"), "n_best", "count_sum", "groups_sha256"
     )
