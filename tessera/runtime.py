@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 LOCAL_FALLBACK_CONF = "spark.tessera.localWorkDir"
@@ -66,3 +66,9 @@ def shuffle_partitions(spark: SparkSession, n: int):
         yield
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` under the shared root and read it back, so that later steps start from files."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -65,21 +65,11 @@ class Dialect:
     newline: str = "\n"
 
     def reader_options(self) -> dict[str, str]:
-        options = {"sep": self.delimiter, "escape": self.escape, "header": "false"}
-        # Spark's CSV line separator takes one character. It is set explicitly
-        # (with LF, a CR before it stays in the last field, as declared); CRLF
-        # and CR use the reader's default, which accepts all three endings.
-        if self.newline not in ("\r\n", "\r"):
-            if len(self.newline) != 1:
-                raise CdmMetadataError(f"records separated by {self.newline!r} cannot be read: declare one character or CRLF")
-            options["lineSep"] = self.newline
-        return options
+        # Other line breaks than the declared one are text, so the separator is always set.
+        return {"sep": self.delimiter, "escape": self.escape, "lineSep": self.newline, "header": "false"}
 
     def writer_options(self) -> dict[str, str]:
-        options = {"sep": self.delimiter, "escape": self.escape, "header": "false"}
-        if len(self.newline) == 1:
-            options["lineSep"] = self.newline
-        return options
+        return self.reader_options()
 
 
 def schema_from_definition(spark: SparkSession, definition_path: str) -> T.StructType:
@@ -119,6 +109,8 @@ def dialect_from_manifest(spark: SparkSession, manifest_path: str, entity: str)
     if not rows:
         raise CdmMetadataError(f"{manifest_path}: entity {entity!r} is not declared")
     declared = {r["arg"]["name"]: r["arg"]["value"] for r in rows if r["arg"] is not None}
+    if not 1 <= len(declared.get("newline", "\n") or "") <= 2:
+        raise CdmMetadataError(f"{manifest_path}: records of {entity!r} are separated by {declared['newline']!r}; one or two characters can be read")
     defaults = Dialect()
     return Dialect(
         delimiter=declared.get("delimiter", defaults.delimiter),
@@ -139,6 +131,8 @@ def read_cdm_csv(
     Parsing is permissive: a field that does not parse as its type becomes
     null, a short record is padded with nulls and extra fields are dropped.
     Empty fields read as null. ``data_path`` may be a folder, a glob or a list.
+    Quoted text may hold any line break but the declared separator; files whose text
+    holds that one too need the option ``multiLine="true"``, which reads a file in one task.
     """
     reader = spark.read.schema(schema).options(**dialect.reader_options()).options(**options)
     return reader.csv(data_path)

@@ -20,6 +20,9 @@ EXPORT_TABLES = (
     "fiscal_periods",
 )
 
+# Exports that the models do not read.
+SIDE_TABLES = ("purch_categories", "purch_contracts", "payment_types", "delivery_quotes")
+
 
 def raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read export table ``name`` stored under ``root`` as ``<name>.parquet``."""
@@ -34,7 +37,7 @@ class Exports:
         self.root = root
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in EXPORT_TABLES:
+        if name in EXPORT_TABLES or name in SIDE_TABLES:
             return raw_table(self.spark, self.root, name)
         raise AttributeError(name)
 

@@ -9,13 +9,13 @@ from collections import Counter
 
 import duckdb
 
-from tessera.sources.raw import EXPORT_TABLES
+from tessera.sources.raw import EXPORT_TABLES, SIDE_TABLES
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in (*EXPORT_TABLES, "purch_contracts"):
+    for name in (*EXPORT_TABLES, *SIDE_TABLES):
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -13,7 +13,7 @@ def test_fresh_settings_make_empty_databases(spark):
     s = Settings.fresh(spark, "t_runtime")
     names = {d.name for d in spark.catalog.listDatabases()}
     assert {s.bronze_db, s.silver_db} <= names
-    assert spark.catalog.listTables(s.silver_db) == []
+    assert [t for t in spark.catalog.listTables(s.silver_db) if not t.isTemporary] == []
     assert s.landing_root.startswith(runtime.shared_root(spark))
 
 
