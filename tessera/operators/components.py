@@ -3,11 +3,13 @@
 Records are linked directly (pairs) or through shared tokens (customers with
 one e-mail, parties with one tax id). Components are found by repeated random
 contraction: every record picks, among itself and its neighbours, the one that
-comes first in a random order drawn anew each round; links are then moved to
-the picked records, and links within one record vanish. A constant share of
-the records disappears each round whatever the shape of the graph, so long
-chains settle in a number of rounds that grows with the logarithm of their
-length, and there is no limit on rounds. The picks of all rounds are joined
+comes first in a random order; links are then moved to the picked records, and
+links within one record vanish. The order is drawn anew every second round. The
+first round of an order removes a constant share of the records whatever the
+shape of the graph, so long chains settle in a number of rounds that grows with
+the logarithm of their length; the second settles stars of any size, whose
+members have all moved to the record that comes first. There is no limit on
+rounds. The picks of all rounds are joined
 backwards at the end, over tables that shrink towards the last round.
 
 Each round is written as Parquet to the shared folder and read back, which
@@ -47,7 +49,7 @@ def pair_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
         number = len(picks)
 
         def order(node: str, number: int = number):
-            return F.struct(F.xxhash64(F.col(node), F.lit(number)).alias("h"), F.col(node).alias("n"))
+            return F.struct(F.xxhash64(F.col(node), F.lit(number // 2)).alias("h"), F.col(node).alias("n"))
 
         ends = links.select("a", "b").union(links.select("b", "a"))
         pick = _stored(
