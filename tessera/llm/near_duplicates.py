@@ -45,6 +45,7 @@ BROADCAST_IDS = 1_000_000
 #: Cells in which shingles are counted to tell common from rare ones.
 SLOTS = 1 << 16
 BLOCK_SHINGLES = 500_000
+CELL_BLOCKS = 8
 COLUMNS = 2048
 
 
@@ -185,6 +186,31 @@ def _by_rare_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(rarest, "id long, n long, buckets array<long>").select("id", "n", F.explode("buckets").alias("bucket"))
 
 
+def _tops(links: DataFrame, folder: str) -> DataFrame:
+    """(node, component) when every node has one link at most, to a smaller one: follow it to the end."""
+    tops = links.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    for step in range(64):  # each step doubles the way
+        above = tops.select(F.col("node").alias("component"), F.col("component").alias("top"))
+        tops = stored(tops.join(above, "component", "left").select("node", F.coalesce("top", "component").alias("component"), F.col("top").alias("moved")), f"{folder}/tops-{step}")
+        if tops.where("moved IS NOT NULL").isEmpty():
+            break
+        tops = tops.drop("moved")
+    tops = tops.select("node", "component")
+    return tops.union(tops.select("component", "component").distinct())
+
+
+def _joined(labels: DataFrame, links: DataFrame, path: str) -> DataFrame:
+    """The labels after new links: only the groups that these links join are looked at."""
+    for end in ("a", "b"):
+        named = labels.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+        links = links.join(named, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    merged = pair_components(links, "group_a", "group_b").select(F.col("node").alias("old"), F.col("component").alias("new"))
+    merged = stored(merged, f"{path}-merged")
+    moved = labels.join(merged, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component"))
+    fresh = merged.join(labels.select(F.col("node").alias("old")), "old", "left_anti")
+    return stored(moved.union(fresh), path)
+
+
 def _still_open(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members (bucket, id, n) of buckets with more than one group, with their group's label."""
     named = members.join(labels.select(F.col("node").alias("id"), "component"), "id", "left").select(
@@ -233,7 +259,14 @@ def _family_links(members: DataFrame, docs: DataFrame, width: int, percent: int,
     blocks = stored(
         rows.groupBy("component", "block").applyInArrow(pack, "component long, block long, ids binary, sizes binary, sets binary"), f"{folder}/blocks"
     )
-    one, two = (blocks.select("component", *[F.col(c).alias(f"{c}_{s}") for c in ("block", "ids", "sizes", "sets")]) for s in "ab")
+    # Blocks meet in cells of a few blocks by a few, so that the pairs of one family are spread over many tasks.
+    cells = F.floor((F.col("parts") - 1) / CELL_BLOCKS)
+    own = F.floor(F.col("block") / CELL_BLOCKS)
+    blocks = blocks.join(parts, "component")
+    one, two = (
+        blocks.select("component", own.alias(mine), F.explode(F.sequence(*others)).alias(theirs), *[F.col(c).alias(f"{c}_{s}") for c in ("block", "ids", "sizes", "sets")])
+        for s, mine, theirs, others in (("a", "row", "column", (own, cells)), ("b", "column", "row", (F.lit(0).cast("long"), own)))
+    )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -248,7 +281,7 @@ def _family_links(members: DataFrame, docs: DataFrame, width: int, percent: int,
                 b = np.concatenate([ids[0][own], ids[0][other[linked]]])
                 yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
 
-    return one.join(two, "component").where("block_a <= block_b").mapInArrow(compare, "a long, b long")
+    return one.join(two.hint("merge"), ["component", "row", "column"]).where("block_a <= block_b").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -272,7 +305,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = stored(banded.join(shared.select("bucket"), "bucket").withColumn("label", F.col("id")), f"{folder}/members-0")
 
-    links = None
     for step in (0, 1):
         centres = members.groupBy("bucket").agg(F.min(F.struct("id", "n", "label")).alias("centre"))
         candidates = members.join(centres, "bucket").where(
@@ -283,8 +315,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
             candidates = candidates.groupBy("id").agg(F.min("centre").alias("centre"))
         candidates = stored(candidates.select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct(), f"{folder}/candidates-{step}")
         found = stored(_confirmed(candidates, docs, width, percent), f"{folder}/links-{step}")
-        links = found if links is None else links.union(found)
-        labels = stored(pair_components(links, "a", "b"), f"{folder}/labels-{step}")
+        labels = _joined(labels, found, f"{folder}/labels-1") if step else stored(_tops(found, folder), f"{folder}/labels-0")
         rest = members.drop("label")
         if step == 1:  # the centres have met all others of their buckets
             rest = rest.join(centres.select("bucket", F.col("centre.id").alias("id")), ["bucket", "id"], "left_anti")
@@ -294,8 +325,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         open_docs = docs.join(bounded_broadcast(ids, BROADCAST_IDS), "id", "left_semi").select("id", "text")
         members = stored(_still_open(_by_rare_shingles(open_docs, width, percent), labels), f"{folder}/families")
     if not members.isEmpty():
-        links = links.union(stored(_family_links(members, docs, width, percent, folder), f"{folder}/links-2"))
-        labels = stored(pair_components(links, "a", "b"), f"{folder}/labels-2")
+        links = stored(_family_links(members, docs, width, percent, folder), f"{folder}/links-2")
+        labels = _joined(labels, links, f"{folder}/labels-2")
 
     component = F.coalesce("component", "node", "id")
     return (
