@@ -35,7 +35,8 @@ from tessera import runtime
 from tessera.llm import vocabularies
 from tessera.llm.vectors import stored
 
-KEPT_CHUNKS = 300_000
+KEPT_CHUNKS = 100_000
+RUN_CHARACTERS = 500_000
 FREQUENT_PAIRS = 1_000_000
 DOCUMENT, EXACT, SAME_BYTES, OTHER = 0, 1, 2, 3
 ROWS = (
@@ -174,7 +175,7 @@ def _aligned(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
             return rows(kind=kind, a=a, b=b, n=np.concatenate([vector[found], n]))
 
         for batch in batches:
-            for first, texts in vocabularies.text_batches([t or "" for t in batch.column(1).to_pylist()]):
+            for first, texts in vocabularies.text_batches([t or "" for t in batch.column(1).to_pylist()], RUN_CHARACTERS):
                 numbers, sizes = aligned.read(texts)
                 seen = np.bincount(numbers, minlength=len(aligned.number)) + np.pad(seen, (0, len(aligned.number) - len(seen)))
                 ends = np.concatenate([[0], np.cumsum(sizes)])
