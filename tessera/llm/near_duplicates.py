@@ -264,24 +264,29 @@ def _family_links(members: DataFrame, docs: DataFrame, width: int, percent: int,
     own = F.floor(F.col("block") / CELL_BLOCKS)
     blocks = blocks.join(parts, "component")
     one, two = (
-        blocks.select("component", own.alias(mine), F.explode(F.sequence(*others)).alias(theirs), *[F.col(c).alias(f"{c}_{s}") for c in ("block", "ids", "sizes", "sets")])
+        blocks.select(F.col("component").alias("family"), own.alias(mine), F.explode(F.sequence(*others)).alias(theirs), *[F.col(c).alias(f"{c}_{s}") for c in ("block", "ids", "sizes", "sets")])
         for s, mine, theirs, others in (("a", "row", "column", (own, cells)), ("b", "column", "row", (F.lit(0).cast("long"), own)))
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = [np.frombuffer(row[f"ids_{s}"], np.int64) for s in "ab"]
-                sets = [
-                    np.split(np.frombuffer(row[f"sets_{s}"], np.uint64), np.cumsum(np.frombuffer(row[f"sizes_{s}"], np.int64))[:-1]) for s in "ab"
-                ]
-                own, other = anchors(linked_sets(*sets, percent))
-                linked = other < len(ids[0])
-                a = np.concatenate([ids[0], ids[1][linked]])
-                b = np.concatenate([ids[0][own], ids[0][other[linked]]])
-                yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
-
-    return one.join(two.hint("merge"), ["component", "row", "column"]).where("block_a <= block_b").mapInArrow(compare, "a long, b long")
+    def opened(row: dict, side: str) -> tuple[np.ndarray, list[np.ndarray]]:
+        ends = np.cumsum(np.frombuffer(row[f"sizes_{side}"], np.int64))
+        return np.frombuffer(row[f"ids_{side}"], np.int64), np.split(np.frombuffer(row[f"sets_{side}"], np.uint64), ends[:-1])
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for row in left.to_pylist():
+            ids, sets = opened(row, "a")
+            for other_row in right.to_pylist():
+                if row["block_a"] <= other_row["block_b"]:
+                    other_ids, other_sets = opened(other_row, "b")
+                    own, other = anchors(linked_sets(sets, other_sets, percent))
+                    linked = other < len(ids)
+                    a, b = np.concatenate([ids, other_ids[linked]]), np.concatenate([ids[own], ids[other[linked]]])
+                    found.append((a[a != b], b[a != b]))
+        return pa.table({name: np.concatenate(side) for name, side in zip("ab", zip(*found, strict=True), strict=True)})
+
+    cell = ["family", "row", "column"]
+    return one.groupBy(*cell).cogroup(two.groupBy(*cell)).applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
