@@ -37,6 +37,7 @@ from tessera.llm.vectors import stored
 
 KEPT_CHUNKS = 100_000
 RUN_CHARACTERS = 500_000
+SCORED_ROWS = 500
 FREQUENT_PAIRS = 1_000_000
 DOCUMENT, EXACT, SAME_BYTES, OTHER = 0, 1, 2, 3
 ROWS = (
@@ -226,7 +227,7 @@ def _scored(docs: DataFrame, exact: np.ndarray, best_of_same: np.ndarray, codes:
     code = np.uint32 if codes[-1] < 2**32 else np.uint64
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, SCORED_ROWS) for b in batches for start in range(0, b.num_rows, SCORED_ROWS)):
             column = batch.column(len(kept))
             n = np.array([len(v) for v in column.to_pylist()], np.int64) // np.dtype(code).itemsize
             links = np.frombuffer(b"".join(column.to_pylist()), code)
