@@ -104,22 +104,20 @@ def promotion_tier_lookup(spark: SparkSession, root: str) -> DataFrame:
 def promotion_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of promotions whose validity periods share an instant (null end = open).
 
-    Promotions are a small fixed list; the pair test is a nested-loop join of
-    that list with itself, bounded by its size squared.
+    Periods meet in the years they touch, and a pair counts in the year its overlap starts.
+    No overlap starts after the latest start of all, so open periods are followed no further.
     """
-    promos = _exports(spark, root).promotions.select("PromotionId", "ValidFrom", "ValidTo")
-    a = bounded_broadcast(promos, 10_000).alias("a")
-    b = promos.alias("b")
-    ends_after = lambda x, y: F.col(f"{x}.ValidTo").isNull() | (F.col(f"{x}.ValidTo") >= F.col(f"{y}.ValidFrom"))
     # A period that ends before it starts holds no instant.
-    some = F.coalesce(F.greatest("a.ValidFrom", "b.ValidFrom") <= F.least("a.ValidTo", "b.ValidTo"), F.lit(True))
-    cond = (F.col("a.PromotionId") < F.col("b.PromotionId")) & ends_after("a", "b") & ends_after("b", "a") & some
-    return a.join(b, cond).select(
-        F.col("a.PromotionId").alias("promotion_a"),
-        F.col("b.PromotionId").alias("promotion_b"),
-        F.greatest("a.ValidFrom", "b.ValidFrom").alias("overlap_start"),
-        F.least("a.ValidTo", "b.ValidTo").alias("overlap_end"),
+    promos = _exports(spark, root).promotions.select("PromotionId", "ValidFrom", "ValidTo").where("ValidTo IS NULL OR ValidTo >= ValidFrom")
+    last = promos.select(F.max(F.year("ValidFrom"))).scalar()
+    years = F.explode(F.sequence(F.year("ValidFrom"), F.least(F.year("ValidTo"), last))).alias("year")
+    a, b = (
+        promos.select(years, F.col("PromotionId").alias(f"promotion_{side}"), F.col("ValidFrom").alias(f"from_{side}"), F.col("ValidTo").alias(f"to_{side}"))
+        for side in "ab"
     )
+    start, end = F.greatest("from_a", "from_b"), F.least("to_a", "to_b")
+    met = a.join(b, "year").where((F.col("promotion_a") < F.col("promotion_b")) & (F.year(start) == F.col("year")) & (end.isNull() | (start <= end)))
+    return met.select("promotion_a", "promotion_b", start.alias("overlap_start"), end.alias("overlap_end"))
 
 
 def january_promotion_fanout(spark: SparkSession, root: str) -> DataFrame:
