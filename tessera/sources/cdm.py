@@ -56,6 +56,10 @@ class CdmMetadataError(ValueError):
     """A definition or manifest lacks what a load needs."""
 
 
+def readable_separator(newline: str | None) -> bool:
+    return newline == "\r\n" or len(newline or "") == 1
+
+
 @dataclass(frozen=True)
 class Dialect:
     """CSV dialect of one entity as its manifest declares it."""
@@ -65,6 +69,8 @@ class Dialect:
     newline: str = "\n"
 
     def reader_options(self) -> dict[str, str]:
+        if not readable_separator(self.newline):
+            raise CdmMetadataError(f"records separated by {self.newline!r} cannot be read: declare one character or CRLF")
         # Other line breaks than the declared one are text, so the separator is always set.
         return {"sep": self.delimiter, "escape": self.escape, "lineSep": self.newline, "header": "false"}
 
@@ -108,10 +114,10 @@ def dialect_from_manifest(spark: SparkSession, manifest_path: str, entity: str)
     ).collect()
     if not rows:
         raise CdmMetadataError(f"{manifest_path}: entity {entity!r} is not declared")
-    declared = {r["arg"]["name"]: r["arg"]["value"] for r in rows if r["arg"] is not None}
-    if not 1 <= len(declared.get("newline", "\n") or "") <= 2:
-        raise CdmMetadataError(f"{manifest_path}: records of {entity!r} are separated by {declared['newline']!r}; one or two characters can be read")
     defaults = Dialect()
+    declared = {r["arg"]["name"]: r["arg"]["value"] for r in rows if r["arg"] is not None}
+    if not readable_separator(declared.get("newline", defaults.newline)):
+        raise CdmMetadataError(f"{manifest_path}: records of {entity!r} are separated by {declared['newline']!r}; one character or CRLF can be read")
     return Dialect(
         delimiter=declared.get("delimiter", defaults.delimiter),
         escape=declared.get("escape", defaults.escape),

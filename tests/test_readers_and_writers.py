@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.plans import entities, reports
 from tessera.settings import utc_instant
 from tessera.sinks import rebalanced
-from tessera.sources.cdm import CdmMetadataError, Dialect
+from tessera.sources.cdm import CdmMetadataError, Dialect, dialect_from_manifest
 
 
 def test_declared_separator_round_trip(spark, tmp_path):
@@ -26,6 +26,14 @@ def test_unreadable_separator_is_an_error():
         Dialect(newline="||").reader_options()
 
 
+def test_unreadable_separator_names_its_entity(spark, tmp_path):
+    arguments = '[{"name": "newline", "value": "||"}]'
+    entry = f'{{"entityName": "Vendor", "dataPartitionPatterns": [{{"exhibitsTraits": [{{"arguments": {arguments}}}]}}]}}'
+    (tmp_path / "manifest.json").write_text(f'{{"entities": [{entry}]}}')
+    with pytest.raises(CdmMetadataError, match="Vendor"):
+        dialect_from_manifest(spark, str(tmp_path / "manifest.json"), "Vendor")
+
+
 def test_times_without_a_zone_are_utc(spark, monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
     time.tzset()
