@@ -19,7 +19,7 @@ Neither words nor pairs fit one machine, so everything moves as packed arrays:
 4. The discounts depend on how many pairs occur once, twice and so on in all buckets.
    Partial scores therefore leave them open, and the last step fills them in.
 
-Word counts and pair counts are stored as tables partitioned by bucket.
+Pair counts live only in the task of their bucket; what is stored are the partial scores.
 """
 
 from __future__ import annotations
@@ -49,14 +49,17 @@ _KINDS = "BHIQ"
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Non-negative integers in the smallest width that holds them."""
+    """Non-negative integers in the smallest width that holds them, compressed with equal places of their bytes together."""
     top = int(values.max()) if len(values) else 0
     kind = next(k for k in _KINDS if top <= np.iinfo(k).max)
-    return kind.encode() + values.astype(kind).tobytes()
+    planes = values.astype(kind).view(np.uint8).reshape(len(values), -1 if len(values) else np.dtype(kind).itemsize).T
+    return kind.encode() + len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, dtype=chr(data[0]), offset=1).astype(np.int64)
+    kind, size = np.dtype(chr(data[0])), int.from_bytes(data[1:9], "little")
+    planes = np.frombuffer(pa.decompress(data[9:], size * kind.itemsize, codec="zstd"), np.uint8).reshape(kind.itemsize, size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel().astype(np.int64)
 
 
 def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
@@ -117,11 +120,10 @@ def _counted(chunks: DataFrame) -> DataFrame:
                 learnt = np.repeat(unpack(row["train"]), unpack(row["lengths"])) > 0
                 counts = np.bincount(unpack(row["places"])[learnt], minlength=len(vocabulary))
                 bucket = ((vocabulary >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-                edges = np.searchsorted(bucket, np.arange(buckets + 1))
-                for number, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                    if b > a:
-                        columns = {"chunk": [row["chunk"]], "bucket": [number], "hashes": [vocabulary[a:b].tobytes()], "counts": [pack(counts[a:b])]}
-                        yield _rows(columns, schema)
+                edges = np.append(_starts(bucket), len(bucket))
+                for a, b in zip(edges[:-1], edges[1:], strict=True):
+                    columns = {"chunk": [row["chunk"]], "bucket": [int(bucket[a])], "hashes": [vocabulary[a:b].tobytes()], "counts": [pack(counts[a:b])]}
+                    yield _rows(columns, schema)
 
     def add(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()]
@@ -191,10 +193,10 @@ def _pairs(joined: DataFrame, totals: Totals) -> DataFrame:
                 bucket = ((tokens.mix(context.astype(np.uint64) + np.uint64(7)) + part) % np.uint64(totals.buckets)).astype(np.int64)
                 order = np.lexsort((word, context, bucket))
                 bucket, context, word = bucket[order], context[order], word[order]
-                edges = np.searchsorted(bucket, np.arange(totals.buckets + 1))
-                for number, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                    if a == b and texts is None:
-                        continue
+                # A chunk without pairs still sends its documents.
+                edges = np.append(_starts(bucket), len(bucket)) if len(bucket) else np.zeros(2, np.int64)
+                for a, b in zip(edges[:-1], edges[1:], strict=True):
+                    number = int(bucket[a]) if b > a else 0
                     own = order[a:b]
                     pair = _starts(context[a:b], word[a:b])
                     run_ = _starts(context[a:b][pair])
@@ -242,16 +244,16 @@ def _partly_scored(pairs: DataFrame, totals: Totals) -> DataFrame:
             own, logs = np.repeat(pair[at : at + size], row["times"]), np.repeat(word_logs[at : at + size], row["times"])
             at += size
             document, count, context_place = row["documents"], counts[own], group[own]
-            texts = int(document.max()) + 1 if len(document) else 0
+            present, place = np.unique(document, return_inverse=True)
             gap = count == 0
             settled = np.where(count > SMALL, np.log10(np.maximum(count - LARGE, 0.5)), np.log10(np.maximum(count, 1)))
             narrow = gap & ~wide[context_place]
             settled[gap] = logs[gap]
             settled[narrow] -= np.log10(1 - taken[context_place[narrow]])
-            sums = np.bincount(document, settled, texts)
+            sums = np.bincount(place, settled, len(present))
             small = (count > 0) & (count <= SMALL)
-            kinds = np.bincount(document[small] * SMALL + count[small] - 1, minlength=texts * SMALL)
-            partial.append((sums.tobytes(), pack(kinds)))
+            kinds = np.bincount(place[small] * SMALL + count[small] - 1, minlength=len(present) * SMALL)
+            partial.append((sums.tobytes(), pack(kinds), pack(present)))
             used, which = np.unique(context_place[narrow], return_inverse=True)
             gaps.append([pack(document[narrow]), pack(which), pack(classes[used].ravel())])
             open_ = gap & wide[context_place]
@@ -259,22 +261,20 @@ def _partly_scored(pairs: DataFrame, totals: Totals) -> DataFrame:
         empty = [b""] * (len(rows) - 1)
         spread = np.flatnonzero(wide)
         wide_sums = np.column_stack([contexts[spread], classes[spread], taken[spread]]).astype(np.float64)
-        seen = counts > 0
-        table_ = [np.diff(context[order][first][seen], prepend=0), joined["words"][order][first][seen], counts[seen]]
         columns = {
             "chunk": table["chunk"], "bucket": table["bucket"], "texts": table["texts"], "sums": pa.array([p[0] for p in partial], pa.binary()), "kinds": pa.array([p[1] for p in partial], pa.binary()),
+            "present": pa.array([p[2] for p in partial], pa.binary()),
             **{name: pa.array([g[k] for g in gaps], pa.binary()) for k, name in enumerate(("gap_texts", "gap_contexts", "gap_classes"))},
             **{name: pa.array([g[k] for g in wide_gaps], pa.binary()) for k, name in enumerate(("wide_texts", "wide_contexts"))},
             "wide_sums": pa.array([wide_sums.tobytes(), *empty], pa.binary()),
             "repeats": pa.array([np.bincount(np.minimum(counts, SMALL + 2), minlength=SMALL + 3).tolist()] + [None] * len(empty), pa.list_(pa.int64())),
-            "pairs": pa.array([b"".join(len(p).to_bytes(8, "little") + p for p in map(pack, table_))] + empty, pa.binary()),
         }
         return pa.table(columns)
 
     return pairs.groupBy("bucket").applyInArrow(
         run,
-        "chunk long, bucket long, texts binary, sums binary, kinds binary, gap_texts binary, gap_contexts binary, gap_classes binary, "
-        "wide_texts binary, wide_contexts binary, wide_sums binary, repeats array<long>, pairs binary",
+        "chunk long, bucket long, texts binary, sums binary, kinds binary, present binary, gap_texts binary, gap_contexts binary, gap_classes binary, "
+        "wide_texts binary, wide_contexts binary, wide_sums binary, repeats array<long>",
     )
 
 
@@ -305,8 +305,7 @@ def _scored(partial: DataFrame, cuts: np.ndarray, wide: np.ndarray) -> DataFrame
         columns = np.frombuffer(texts, np.float64).reshape(6, -1)
         score = columns[5].copy()
         for row in table.drop_columns(["texts"]).to_pylist():
-            sums = np.frombuffer(row["sums"], np.float64)
-            score[: len(sums)] += sums + unpack(row["kinds"])[: len(sums) * SMALL].reshape(-1, SMALL) @ np.log10(cuts)
+            score[unpack(row["present"])] += np.frombuffer(row["sums"], np.float64) + unpack(row["kinds"]).reshape(-1, SMALL) @ np.log10(cuts)
             classes = unpack(row["gap_classes"]).reshape(-1, SMALL + 1)
             np.add.at(score, unpack(row["gap_texts"]), np.log10(classes @ given)[unpack(row["gap_contexts"])])
             np.add.at(score, unpack(row["wide_texts"]), wide_logs[np.searchsorted(wide_names, unpack(row["wide_contexts"]))])
@@ -317,7 +316,7 @@ def _scored(partial: DataFrame, cuts: np.ndarray, wide: np.ndarray) -> DataFrame
             }
         )
 
-    columns = ["chunk", "texts", "sums", "kinds", "gap_texts", "gap_contexts", "gap_classes", "wide_texts", "wide_contexts"]
+    columns = ["chunk", "texts", "sums", "kinds", "present", "gap_texts", "gap_contexts", "gap_classes", "wide_texts", "wide_contexts"]
     return partial.select(*columns).groupBy("chunk").applyInArrow(
         run, "id long, train boolean, n_tokens long, n_known long, base_score double, score double"
     )
