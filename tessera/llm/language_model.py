@@ -40,7 +40,7 @@ from tessera.llm.vectors import stored
 
 CHUNK_TOKENS = 2_000_000
 BUCKET_WORDS = 2_000_000
-BUCKET_TOKENS = 3_000_000
+BUCKET_TOKENS = 1_500_000
 #: Counts up to this one are discounted by Good and Turing's estimate; larger ones give up LARGE.
 SMALL = 5
 LARGE = 0.01
@@ -224,7 +224,7 @@ def _partly_scored(pairs: DataFrame, totals: Totals) -> DataFrame:
 
     def run(table: pa.Table) -> pa.Table:
         rows = [{c: unpack(r[c]) for c in PAIR_COLUMNS} for r in table.select(list(PAIR_COLUMNS)).to_pylist()]
-        joined = {c: np.concatenate([r[c] for r in rows]) for c in PAIR_COLUMNS}
+        joined = {c: np.concatenate([r[c] for r in rows]) for c in PAIR_COLUMNS if c not in ("times", "documents")}
         context = np.repeat(joined["contexts"], joined["runs"])
         order = np.lexsort((joined["words"], context))
         first = _starts(context[order], joined["words"][order])
