@@ -8,7 +8,7 @@ above five give up a hundredth, so that every context keeps something for new wo
 
 Neither words nor pairs fit one machine, so everything moves as packed arrays:
 
-1. Texts become chunks of a few million tokens: a table of the chunk's distinct words and
+1. Texts become chunks of about a million tokens: a table of the chunk's distinct words and
    each token's place in it, stored once.
 2. Distinct words with their training counts go to buckets by hash, which add them up
    and answer each chunk with its words' numbers and total counts.
@@ -38,7 +38,7 @@ from tessera.llm import tokens
 from tessera.llm.quality import remainder
 from tessera.llm.vectors import stored
 
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
 BUCKET_WORDS = 2_000_000
 BUCKET_TOKENS = 1_500_000
 #: Counts up to this one are discounted by Good and Turing's estimate; larger ones give up LARGE.
@@ -75,6 +75,11 @@ def _rows(columns: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(columns, schema=schema)
 
 
+def _one_by_one(batch: pa.RecordBatch) -> Iterator[dict]:
+    """A batch's rows; each is a whole chunk, so only one is copied at a time."""
+    return (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows))
+
+
 def _chunked(texts: DataFrame) -> DataFrame:
     """Chunks of whole documents (id, text, train), each a row."""
     schema = pa.schema(
@@ -115,7 +120,7 @@ def _counted(chunks: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _one_by_one(batch):
                 vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
                 learnt = np.repeat(unpack(row["train"]), unpack(row["lengths"])) > 0
                 counts = np.bincount(unpack(row["places"])[learnt], minlength=len(vocabulary))
@@ -172,7 +177,7 @@ def _pairs(joined: DataFrame, totals: Totals) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _one_by_one(batch):
                 answers = sorted(row["answers"], key=lambda a: a["bucket"])
                 ids, counts = (np.concatenate([unpack(a[name]) for a in answers]) for name in ("ids", "counts"))
                 places, lengths = unpack(row["places"]), unpack(row["lengths"])
