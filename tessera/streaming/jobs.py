@@ -126,8 +126,12 @@ def hourly_sales(lines: DataFrame, lateness: str = "6 hours") -> DataFrame:
 
 def run_hourly_sales(spark: SparkSession, s: Settings, lines: DataFrame, table: str, lateness: str = "6 hours",
                      checkpoint: str | None = None) -> None:
-    """Append each closed hour once to ``table``; rows later than the watermark are dropped."""
+    """Append each closed hour once to ``table``; rows later than the watermark are dropped.
+
+    A lost checkpoint is an error while the table has rows, since every hour would be appended again.
+    """
     checkpoint = checkpoint or default_checkpoint(s, table.replace(".", "_"))
+    guard_checkpoint(spark, table, checkpoint)
     with runtime.shuffle_partitions(spark, _state_partitions(spark, s)):
         query = (
             hourly_sales(lines, lateness).writeStream.outputMode("append").format(s.table_format)

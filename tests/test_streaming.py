@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera import Settings, runtime
@@ -30,6 +31,8 @@ def test_hourly_watermark_emits_closed_hours_and_drops_late_rows(spark):
     assert rows[datetime(2024, 1, 1, 12)] == (1, 1)
     assert datetime(2024, 1, 1, 9) not in rows
     assert datetime(2024, 1, 1, 15) not in rows
+    with pytest.raises(jobs.CheckpointMismatchError):
+        jobs.run_hourly_sales(spark, s, stream, table, lateness="1 hour", checkpoint=f"{s.landing_root}/lost")
 
 
 def test_daily_totals_survive_a_restart(spark):
