@@ -3,11 +3,11 @@
 A hierarchy is a table of (node, parent). Chains are resolved by pointer
 doubling: every round each unresolved node jumps to its pointer's pointer,
 so a chain of depth D is resolved in about log2(D) rounds, each one join of
-the node table with itself. Subtree sizes are accumulated level by level
-from the deepest level up, one grouped aggregation per level. Nodes whose
-chain runs into a cycle are detected and handled explicitly. Every round is
-checkpointed to the shared folder, which cuts lineage and lets a lost
-executor's work be recomputed from the last round only.
+the node table with itself. Subtree sizes are added up along the same kind of
+pointers, one grouped aggregation per round. Nodes whose chain runs into a
+cycle are detected and handled explicitly. Every round is checkpointed to the
+shared folder, which cuts lineage and lets a lost executor's work be
+recomputed from the last round only.
 """
 
 from __future__ import annotations
@@ -33,7 +33,10 @@ def _jump(state: DataFrame, small: bool) -> DataFrame:
     """One doubling round over (id, ptr, dist, done, low).
 
     ``small`` says the node table was counted and fits a broadcast; a larger
-    one is joined by a shuffle on the pointer (adaptive skew splitting on).
+    one is joined by a shuffle on the pointer (adaptive skew splitting on),
+    without the resolved nodes, which would gather at the tops they point to.
+    A broadcast join takes them along unchanged: a union would double the
+    number of partitions every round.
     """
     look = state.select(
         F.col("id").alias("_bid"),
@@ -43,15 +46,15 @@ def _jump(state: DataFrame, small: bool) -> DataFrame:
         F.col("low").alias("_blow"),
     )
     look = F.broadcast(look) if small else look
-    open_rows = state.where(~F.col("done"))
-    moved = open_rows.join(look, F.col("ptr") == F.col("_bid"), "left").select(
+    moving = state if small else state.where(~F.col("done"))
+    moved = moving.join(look, F.col("ptr") == F.col("_bid"), "left").select(
         "id",
         F.col("_bptr").alias("ptr"),
         (F.col("dist") + F.col("_bdist")).alias("dist"),
         F.col("_bdone").alias("done"),
         F.least("low", "_blow").alias("low"),
     )
-    return state.where(F.col("done")).unionByName(moved)
+    return moved if small else state.where(F.col("done")).unionByName(moved)
 
 
 def _initial(succ: DataFrame) -> DataFrame:
@@ -118,29 +121,27 @@ def _cycle_members(succ: DataFrame, open_ids: DataFrame) -> DataFrame:
     return state.join(members, "id", "left_semi").select("id", F.col("low").alias("cycle"))
 
 
-def _accumulate(forest: DataFrame) -> DataFrame:
-    """Subtree sizes (descendants) of a forest given (id, succ, depth) with roots at 0."""
-    forest = forest.checkpoint()
-    max_depth = forest.agg(F.max("depth")).first()[0] or 0
-    sizes = None
-    carried = None
-    for level in range(max_depth, -1, -1):
-        at = forest.where(F.col("depth") == level).select("id", "succ")
-        if carried is not None:
-            at = at.join(carried, "id", "left")
-        else:
-            at = at.withColumn("sub", F.lit(None).cast("long"))
-        at = at.select("id", "succ", F.coalesce("sub", F.lit(0).cast("long")).alias("sub"))
-        # Cut the lineage every few levels; the chain of per-level joins stays short.
-        if level % 4 == 0:
-            at = at.checkpoint()
-        sizes = at.select("id", "sub") if sizes is None else sizes.unionByName(at.select("id", "sub"))
-        carried = (
-            at.where(F.col("succ").isNotNull())
-            .groupBy(F.col("succ").alias("id"))
-            .agg(F.sum(F.col("sub") + 1).alias("sub"))
+def _below(forest: DataFrame) -> DataFrame:
+    """(id, below): how many nodes lie below each node of a forest given as (id, succ).
+
+    After k rounds ``size`` counts the node and all nodes fewer than 2**k steps below it,
+    and ``ptr`` is the node 2**k steps above. A round adds the counts of the nodes that
+    point here and lets every pointer jump as far again, so log2(depth) rounds suffice.
+    """
+    state = forest.select("id", F.col("succ").alias("ptr"), F.lit(1).cast("long").alias("size")).checkpoint()
+    small = state.count() <= _LOOKUP_ROWS
+    while not state.where("ptr IS NOT NULL").isEmpty():
+        gained = state.where("ptr IS NOT NULL").groupBy(F.col("ptr").alias("id")).agg(F.sum("size").alias("gained"))
+        above = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("above"))
+        if small:
+            gained, above = F.broadcast(gained), F.broadcast(above)
+        state = (
+            state.join(gained, "id", "left")
+            .join(above, "ptr", "left")
+            .select("id", F.col("above").alias("ptr"), (F.col("size") + F.coalesce("gained", F.lit(0))).alias("size"))
+            .checkpoint()
         )
-    return sizes
+    return state.select("id", (F.col("size") - 1).alias("below"))
 
 
 def subtree_sizes(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -162,29 +163,22 @@ def subtree_sizes(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     members = _cycle_members(succ, open_ids) if open_ids.limit(1).count() else None
 
     if members is None:
-        forest = succ.join(state.select("id", F.col("dist").alias("depth")), "id")
-        sizes = _accumulate(forest)
-        totals = sizes.select("id", F.col("sub").alias("total_reports"))
+        totals = _below(succ).withColumnRenamed("below", "total_reports")
     else:
         # Cut every cycle at its members: members become roots of their in-trees.
-        # Only nodes leading into a cycle need a second resolution; resolved
-        # nodes keep the depth they already have.
         member_flag = members.select("id", F.lit(True).alias("_member"))
         cut = succ.join(member_flag, "id", "left").select(
             "id", F.when(F.col("_member").isNull(), F.col("succ")).alias("succ")
-        ).checkpoint()
-        open_cut = cut.join(open_ids, "id", "left_semi")
-        open_depth = resolve(open_cut).select("id", F.col("dist").alias("depth"))
-        done_depth = state.where(F.col("done")).select("id", F.col("dist").alias("depth"))
-        sizes = _accumulate(cut.join(done_depth.unionByName(open_depth), "id"))
-        per_cycle = sizes.join(members, "id").groupBy("cycle").agg(F.sum(F.col("sub") + 1).alias("_cycle_total"))
+        )
+        sizes = _below(cut)
+        per_cycle = sizes.join(members, "id").groupBy("cycle").agg(F.sum(F.col("below") + 1).alias("_cycle_total"))
         totals = (
             sizes.join(members, "id", "left")
             .join(per_cycle, "cycle", "left")
             .select(
                 "id",
                 F.when(F.col("cycle").isNotNull(), F.col("_cycle_total") - 1)
-                .otherwise(F.col("sub"))
+                .otherwise(F.col("below"))
                 .alias("total_reports"),
             )
         )

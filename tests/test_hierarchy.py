@@ -72,3 +72,11 @@ def test_chains_and_subtrees(spark, name):
         k: (sum(1 for b, p in parent.items() if p == k and b != k), brute_below(parent, k)) for k in parent
     }
     assert sizes == expected
+
+
+def test_sizes_in_a_chain_of_a_thousand_levels(spark):
+    # A made-up chain with one side branch of two nodes at its middle.
+    rows = [(k, k - 1 if k else None) for k in range(1000)] + [(2000, 500), (2001, 2000)]
+    df = spark.createDataFrame(rows, "WorkerID long, SupervisorId long")
+    sizes = {r["WorkerID"]: r["total_reports"] for r in hierarchy.subtree_sizes(df, "WorkerID", "SupervisorId").collect()}
+    assert sizes == {k: 999 - k + 2 * (k <= 500) for k in range(1000)} | {2000: 1, 2001: 0}
