@@ -17,6 +17,9 @@ _TEXT = (
 )
 _FORM = '<form action="/s"><label>Your mail</label><input name="q"><select><option>One</option></select><button>Send</button></form>'
 _REMARKS = f'<h3>3 comments</h3><ol><li><p>{SHORT}</p></li><li><div><b>Ann</b><p>{PARAGRAPH}</p></div></li></ol>{_FORM}'
+#: Headings and links of comment blocks, whatever their elements are called.
+_REMARK_HEADS = ("Comments", "3 comments", "12 replies", "Leave a comment", "Join the discussion", "What readers say")
+_REMARK_LINKS = ('<a href="#r">Reply</a>', "<button>Reply</button>", '<a href="#r">Like</a> <a href="#s">Report</a>')
 
 #: Words in class or id attributes of elements that hold no main content, and of those that do.
 OTHER_NAMES = (
@@ -41,12 +44,20 @@ def _pages() -> list[str]:
         *[f'<{tag} data-main="0">{_MENU}<p>{SHORT}</p></{tag}>' for tag in ("nav", "header", "footer", "aside")],
         f'<footer data-main="0">{PARAGRAPH}</footer><nav data-main="0">{_MENU}</nav><aside data-main="0"><p>{PARAGRAPH}</p></aside>',
         f'<div data-main="0">{_FORM}</div>{_FORM}',
+        *[f'<header data-main="0"><h1>Daily</h1>{more}</header>' for more in ("", _MENU, "<p>News since 1901</p>", "")],
         *[
             f'<{tag} {key}="{name}" data-main="0">{inside}</{tag}>'
             for name in OTHER_NAMES.split()
             for tag, key, inside in (("div", "class", PARAGRAPH), ("section", "id", _REMARKS), ("div", "class", f"<p>{PARAGRAPH}</p>"), ("p", "class", SHORT))
         ],
     ]
+    for number, head in enumerate(_REMARK_HEADS):
+        for link in _REMARK_LINKS:
+            one = f"<b>Ann</b><p>{PARAGRAPH}</p>{link}"
+            others += [
+                f'<div data-main="0"><h3>{head}</h3><div>{one}</div><div>{one}</div></div>',
+                f'<section data-main="0"><h2>{head}</h2><ul><li><span>Ann</span><p>{SHORT}</p>{link}</li><li>{one}</li></ul></section>',
+            ]
     pages = []
     for number, other in enumerate(others):
         inner = main[number % len(main)]
@@ -54,8 +65,17 @@ def _pages() -> list[str]:
         if number % 3 < 2 or number < 8:  # also inside the content, as adverts and comments often are
             inner = inner.replace("<h2>", other + "<h2>", 1)
         pages.append(f'{_HEAD}<nav data-main="0">{_MENU}</nav>{other}{inner}{after}<footer data-main="0"><p>{SHORT}</p></footer></body></html>')
-    plain = f'<html><body data-main="1">{_TEXT}</body></html>'
-    return [*pages, plain, f'<p data-main="1">{PARAGRAPH}</p><p data-main="1">{PARAGRAPH}</p>']
+    # Pages without a container for the article: all of the body, or a cell of a layout table.
+    paragraphs = "".join(f"<p>{PARAGRAPH}</p>" for _ in range(3))
+    bodies = [_TEXT, paragraphs, f"<h1>The bridge is coming</h1>{paragraphs}", f"<p>{PARAGRAPH}</p>", PARAGRAPH, f"<div>{_TEXT}</div>"]
+    menu, foot = f'<nav data-main="0">{_MENU}</nav>', f'<footer data-main="0"><p>{SHORT}</p></footer>'
+    for number, other in enumerate(others):
+        text = bodies[number % len(bodies)]
+        pages.append(f'{_HEAD[:-1]} data-main="1">{menu if number % 2 else ""}{text}{other}{foot if number % 2 else ""}</body></html>')
+        if number % 4 == 0:
+            cells = f'<td data-main="0">{_MENU}</td><td data-main="1">{text}</td>' if number % 8 else f'<td data-main="1">{text}</td>'
+            pages.append(f"{_HEAD}<table><tr>{cells}</tr></table></body></html>")
+    return [*pages, f'<p data-main="1">{PARAGRAPH}</p><p data-main="1">{PARAGRAPH}</p>']
 
 
 LABELLED_PAGES = _pages()

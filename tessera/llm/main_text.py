@@ -1,8 +1,9 @@
 """Main text of web pages by message passing over the tree of elements.
 
-Every element of a page is a binary variable: main content or not. Its parent's value
-and its tag give its prior, and its class and id words, own text and links speak for one
-value or the other. These tables are counted on labelled pages. Sum-product messages go
+Every element of a page is a binary variable: main content or not. A table for each tag
+says how usual an element of either value is under a parent of either value, and its class
+and id words, the amount of its own text and the words of short texts ("3 comments",
+"Reply") speak for one value or the other. These tables are counted on labelled pages. Sum-product messages go
 from the leaves up to the root and back down, which gives the exact marginal of every
 element; the text directly inside elements that are more likely content than not is the
 page's main text. A page costs time in proportion to its length.
@@ -38,15 +39,22 @@ INLINE = frozenset(
 ENDS = {t: ("li",) for t in ("li",)} | {t: ("dt", "dd") for t in ("dt", "dd")} | {"tr": ("tr",), "option": ("option",)}
 ENDS |= {t: ("td", "th") for t in ("td", "th")}
 FENCES = frozenset("ul ol dl table select button".split())
+#: Texts of at most so many words are read for words that speak against main content.
+SHORT_WORDS = 5
+#: The most that a short text says, as a logarithm of odds: headings of articles hold such words too.
+SHORT_WEIGHT = 2.5
+#: Elements of a tag that are taken as seen, with the tag's usual share, for each value of parent and element.
+PRIOR_ELEMENTS = 20
 
 
 class Page:
     """Elements of a page in document order, and its pieces of text."""
 
-    __slots__ = ("keys", "parents", "pieces", "text_words")
+    __slots__ = ("keys", "parents", "pieces", "short", "text_words")
 
     def __init__(self, source: str):
         self.parents, self.keys, self.pieces, self.text_words = [0], [("", "")], [], [0]
+        self.short: dict[int, str] = {}
         stack, opened = [(0, "")], Counter()
 
         def close(depth: int) -> None:
@@ -59,7 +67,10 @@ class Page:
             if text is not None:
                 self.pieces.append((stack[-1][0], text))
                 if not text.isspace():
-                    self.text_words[stack[-1][0]] += text.count(" ") + 1
+                    words = text.count(" ") + 1
+                    self.text_words[stack[-1][0]] += words
+                    if words <= SHORT_WORDS:
+                        self.short[stack[-1][0]] = text
                 continue
             tag = (tag or tag_2 or "").lower()
             if not tag:
@@ -104,11 +115,11 @@ def _size(words: int) -> int:
 
 
 class MainTextModel:
-    """Priors given the parent, and evidence of names and text, counted on labelled pages."""
+    """Tables between parents and elements, and evidence of names and text, counted on labelled pages."""
 
     def __init__(self, pages: Iterable[str] = LABELLED_PAGES):
         moves: dict[str, list[list[int]]] = defaultdict(lambda: [[0, 0], [0, 0]])
-        names = (Counter(), Counter())
+        names, cues = (Counter(), Counter()), (Counter(), Counter())
         sizes = [[1.0] * 4, [1.0] * 4]
         for source in pages:
             page, labels = Page(source), [0]
@@ -120,45 +131,65 @@ class MainTextModel:
                 labels.append(label)
                 moves[tag][before][label] += 1
                 names[label].update(set(words))
+                cues[label].update(set(WORD.findall(page.short.get(node, "").lower())))
                 sizes[label][_size(page.text_words[node])] += 1
         every = [[sum(m[s][t] for m in moves.values()) + 1 for t in (0, 1)] for s in (0, 1)]
-        usual = [every[s][1] / sum(every[s]) for s in (0, 1)]
-        #: tag -> chance of being content under a parent that is not, and one that is
-        self.moves = {tag: tuple((m[s][1] + 2 * usual[s]) / (sum(m[s]) + 2) for s in (0, 1)) for tag, m in moves.items()}
-        self.usual = tuple(usual)
+        elements = sum(map(sum, every))
+        #: chance of each value given the parent's, for tags never seen: other-other, other-main, main-other, main-main
+        self.usual = tuple(every[s][t] / sum(every[s]) for s in (0, 1) for t in (0, 1))
+        #: tag -> the same, times how much more usual the tag is there than elsewhere
+        self.moves = {}
+        for tag, m in moves.items():
+            share = sum(map(sum, m)) / elements
+            more = [(m[s][t] / share + PRIOR_ELEMENTS) / (every[s][t] + PRIOR_ELEMENTS) for s in (0, 1) for t in (0, 1)]
+            self.moves[tag] = tuple(u * x for u, x in zip(self.usual, more, strict=True))
         totals = [sum(s) for s in sizes]
-        self.names = {w: math.log((names[1][w] + 0.5) / totals[1]) - math.log((names[0][w] + 0.5) / totals[0]) for w in names[0] | names[1]}
+
+        def log_odds(counts: tuple[Counter, Counter]) -> dict[str, float]:
+            return {w: math.log((counts[1][w] + 0.5) / totals[1]) - math.log((counts[0][w] + 0.5) / totals[0]) for w in counts[0] | counts[1]}
+
+        self.names = log_odds(names)
+        self.cues = {w: odds for w, odds in log_odds(cues).items() if odds < 0}
         self.sizes = [(b / sum(sizes[1])) / (a / sum(sizes[0])) for a, b in zip(*sizes, strict=True)]
-        self.known: dict[tuple[str, str], tuple[float, float, float]] = {}
+        self.known: dict[tuple[str, str], tuple[tuple[float, ...], float]] = {}
 
-    def _local(self, key: tuple[str, str]) -> tuple[float, float, float]:
-        """(chance of content under other, under content, odds from names) of an element."""
+    def _local(self, key: tuple[str, str]) -> tuple[tuple[float, ...], float]:
+        """(table between parent and element, odds from names) of an element."""
         if key not in self.known:
             if len(self.known) > 50_000:
                 self.known.clear()
             words, _ = _named(key[1])
             odds = math.exp(max(-8.0, min(8.0, sum(self.names.get(w, 0.0) for w in set(words)))))
-            self.known[key] = (*self.moves.get(key[0], self.usual), odds)
+            self.known[key] = (self.moves.get(key[0], self.usual), odds)
         return self.known[key]
 
+    def evidence(self, page: Page) -> tuple[list[tuple[float, ...]], list[float]]:
+        """Each element's table, and its odds of being main content by its names and text alone."""
+        local = [self._local(k) for k in page.keys]
+        odds = [named * self.sizes[_size(n)] for (_, named), n in zip(local, page.text_words, strict=True)]
+        for node, text in page.short.items():
+            said = sum(self.cues.get(w, 0.0) for w in set(WORD.findall(text.lower())))
+            odds[node] *= math.exp(max(-SHORT_WEIGHT, said))
+        return [table for table, _ in local], odds
+
     def marginals(self, page: Page) -> list[float]:
         """Odds of each element being main content, given the whole page."""
-        parents, local = page.parents, [self._local(k) for k in page.keys]
-        below = [odds * self.sizes[_size(n)] for (_, _, odds), n in zip(local, page.text_words, strict=True)]
+        parents = page.parents
+        tables, below = self.evidence(page)
         up = [1.0] * len(parents)
         for node in range(len(parents) - 1, 0, -1):
-            other, content, _ = local[node]
+            oo, om, mo, mm = tables[node]
             odds = min(1e12, max(1e-12, below[node]))
-            up[node] = (1 - content + content * odds) / (1 - other + other * odds)
+            up[node] = (mo + mm * odds) / (oo + om * odds)
             below[node] = odds
             below[parents[node]] *= up[node]
             if not 1e-100 < below[parents[node]] < 1e100:
                 below[parents[node]] = min(1e100, max(1e-100, below[parents[node]]))
         out = [below[0]]
         for node in range(1, len(parents)):
-            other, content, _ = local[node]
+            oo, om, mo, mm = tables[node]
             around = min(1e12, max(1e-12, out[parents[node]] / up[node]))
-            out.append(below[node] * (other + content * around) / (1 - other + (1 - content) * around))
+            out.append(below[node] * (om + mm * around) / (oo + mo * around))
         return out
 
     def extract(self, source: str | None) -> str:

@@ -1,5 +1,7 @@
 """Vector searches against all pairs, and main text of small pages made up for the tests."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +61,9 @@ def test_empty_vector_tables(spark):
 
 
 ARTICLE = "The river rose two metres overnight, and the town closed both of its bridges to all traffic."
+MORE = "Nobody was hurt, but three families had to leave their homes until the water went down again."
+REMARK = "<b>Ann</b><p>I live there and it was far worse than you write, believe me, the cellar was full.</p><a href=#r>Reply</a>"
+MENU = "<nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav>"
 PAGES = {
     None: "",
     "": "",
@@ -74,6 +79,17 @@ PAGES = {
     f'<article><p>{ARTICLE}</p><svg class="icon" aria-label="a > b" /><p>{ARTICLE}</p></article>': f"{ARTICLE} {ARTICLE}",
     f'<article><svg-icon name="rain"></svg-icon><p>{ARTICLE}</p><template-note/><p>{ARTICLE}</p></article>': f"{ARTICLE} {ARTICLE}",
     f'<article><svg viewBox="0 0 9 9"><text>Rain</text><path d="M0"/></svg><p>{ARTICLE}</p></article>': ARTICLE,
+    # Pages without a container for the article.
+    ARTICLE: ARTICLE,
+    f"<html><body><p>{ARTICLE}</p></body></html>": ARTICLE,
+    f"<html><body><p>{ARTICLE}</p><p>{MORE}</p><p>{ARTICLE}</p></body></html>": f"{ARTICLE} {MORE} {ARTICLE}",
+    f"<html><body>{MENU}<h1>Flood in town</h1><p>{ARTICLE}</p><p>{MORE}</p><footer>Daily News</footer></body></html>": f"Flood in town {ARTICLE} {MORE}",
+    f"<body><table><tr><td><a href=/>Home</a><br><a href=/n>News</a></td><td><p>{ARTICLE}</p><p>{MORE}</p></td></tr></table>": f"{ARTICLE} {MORE}",
+    f"<body><table><tr><td>{ARTICLE}</td></tr></table>": ARTICLE,
+    # Reader comments in elements whose names say nothing.
+    f'<article><p>{ARTICLE}</p><p>{MORE}</p><div class="zq"><h3>2 comments</h3><div>{REMARK}</div><div>{REMARK}</div></div></article>': f"{ARTICLE} {MORE}",
+    f'<body><p>{ARTICLE}</p><p>{MORE}</p><div class="xk"><h2>Comments</h2><ul><li>{REMARK}</li><li>{REMARK}</li></ul></div>': f"{ARTICLE} {MORE}",
+    f"<article>{'<p>Rain.</p>' * 300}</article>": " ".join(["Rain."] * 300),
 }
 
 
@@ -85,3 +101,21 @@ def test_main_text(spark):
 
 def test_very_deep_page():
     assert main_text.MainTextModel().extract("<div>" * 50_000 + "<article><p>" + ARTICLE) in ("", ARTICLE)
+
+
+def test_page_marginals_match_all_assignments():
+    model = main_text.MainTextModel()
+    for source in (f"<body>{MENU}<p>{ARTICLE}</p>", f"<div class=ad>Buy</div><div><h2>Comments</h2><p>{ARTICLE}<x-y>Reply</x-y></div>"):
+        page = main_text.Page(source)
+        tables, odds = model.evidence(page)
+        sums = np.zeros((len(odds), 2))
+        for values in product((0, 1), repeat=len(odds)):
+            weight = odds[0] ** values[0]
+            for node in range(1, len(odds)):
+                weight *= tables[node][2 * values[page.parents[node]] + values[node]] * odds[node] ** values[node]
+            sums[np.arange(len(odds)), values] += weight
+        assert np.allclose(model.marginals(page), sums[:, 1] / sums[:, 0])
+
+
+def test_main_text_of_an_empty_table(spark):
+    assert main_text.main_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
