@@ -6,14 +6,15 @@ truncated. Pieces are dealt over shards of about a million tokens by a hash, and
 shard is packed in one task by variable-capacity best fit: pieces are placed from the
 longest to the shortest, each into the open sequence with the least room that still
 holds it. When none does, a new sequence is opened with the length whose cost for each
-token is least, judged by what the pieces still to come could put into it. At the end
+token is least, judged by how far all pieces still to come could fill it. At the end
 every sequence takes the shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,6 @@ from tessera.llm.vectors import stored
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 SHARD_TOKENS = 1_000_000
-LOOK_AHEAD = 8
 
 
 def word_counts(docs: DataFrame, text_col: str, name: str) -> DataFrame:
@@ -54,10 +54,27 @@ def sequence_cost(length: int) -> float:
     return length + length * length / 32_768
 
 
+def room_left(room: int, start: int, falling: list[int], sums: list[int]) -> int:
+    """What stays free when the pieces from ``start`` on fill ``room``, each taken if it still fits.
+
+    ``falling`` holds the negated sizes and ``sums`` the total size before each piece. Pieces
+    in a row are taken at once. After each such row less than half the room is left, so there
+    are few of them.
+    """
+    while room:
+        start = max(start, bisect_left(falling, -room))
+        if start >= len(falling):
+            break
+        end = bisect_right(sums, sums[start] + room) - 1
+        room -= sums[end] - sums[start]
+        start = end
+    return room
+
+
 def best_fit(sizes: list[int], lengths: tuple[int, ...]) -> tuple[list[int], list[int], list[int]]:
     """(sequence of each piece, its position there, length of each sequence) for sizes in falling order."""
     lengths = tuple(sorted(lengths))
-    falling = [-s for s in sizes]
+    falling, sums = [-s for s in sizes], list(accumulate(sizes, initial=0))
     rooms: list[tuple[int, int]] = []
     bins, positions, used, room_of = [], [], [], []
     for i, size in enumerate(sizes):
@@ -69,14 +86,7 @@ def best_fit(sizes: list[int], lengths: tuple[int, ...]) -> tuple[list[int], lis
             for length in lengths:
                 if length < size:
                     continue
-                filled, following = size, i + 1
-                for _ in range(LOOK_AHEAD):
-                    following = max(following, bisect_left(falling, filled - length))
-                    if following >= len(sizes) or filled == length:
-                        break
-                    filled += sizes[following]
-                    following += 1
-                price = sequence_cost(length) / filled
+                price = sequence_cost(length) / (length - room_left(length - size, i + 1, falling, sums))
                 if best is None or price < best[0]:
                     best = price, length
             number = len(used)

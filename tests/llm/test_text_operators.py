@@ -175,6 +175,40 @@ def test_packing_places_every_token_once(docs, texts):
         assert length == min(n for n in packing.LENGTHS if n >= used)
 
 
+def plain_best_fit(sizes, lengths):
+    """The same packing, piece by piece over all open sequences."""
+    bins, opened = [], []
+    for i, size in enumerate(sizes):
+        fitting = [(length - used, k) for k, (length, used) in enumerate(opened) if length - used >= size]
+        if fitting:
+            number = min(fitting)[1]
+        else:
+            prices = []
+            for length in [n for n in lengths if n >= size]:
+                filled = size
+                for other in sizes[i + 1 :]:
+                    filled += other if filled + other <= length else 0
+                prices.append((packing.sequence_cost(length) / filled, length))
+            number = len(opened)
+            opened.append((min(prices)[1], 0))
+        bins.append(number)
+        opened[number] = (opened[number][0], opened[number][1] + size)
+    return bins, [min(n for n in lengths if n >= used) for _, used in opened]
+
+
+def test_packing_matches_a_plain_version():
+    draw = random.Random(1)
+    for count, most in ((0, 9), (1, 9), (60, 40), (200, 100), (200, 700), (300, 8192)):
+        sizes = sorted((draw.randint(1, most) for _ in range(count)), reverse=True)
+        bins, _, lengths = packing.best_fit(sizes, packing.LENGTHS)
+        assert (bins, lengths) == plain_best_fit(sizes, packing.LENGTHS)
+
+
+def test_short_documents_share_the_cheapest_length():
+    _, _, lengths = packing.best_fit([60] * 3413, packing.LENGTHS)
+    assert sum(map(packing.sequence_cost, lengths)) / (60 * 3413) < 1.04
+
+
 def labelled(spark, marked):
     rows = [(k, f"{sentence(k, 40)} {marked if k % 3 == 0 else 'fine'} {sentence(k + 900, 30)}", int(k % 3 == 0)) for k in range(300)]
     return spark.createDataFrame(rows, "doc_id long, text string, mark int")
