@@ -54,16 +54,15 @@ WORD_WEIGHT = 10
 
 
 def term_counts(column: pa.Array) -> np.ndarray:
-    """Rows of term frequencies per thousand, damped by a logarithm; zero for empty text."""
+    """Rows of term frequencies per thousand, damped by a logarithm; zero for empty text and a single space."""
     out = np.zeros((len(column), TERMS), dtype=np.float32)
     for first, _, data, offsets in tokens.text_runs(column):
         pairs = CLASSES[data]
         pairs = pairs[:-1] * KINDS + pairs[1:]
         words, firsts = tokens.word_hashes(data, offsets)
         for row, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True), first):
-            if b - a < 2:
-                continue
-            out[row, : KINDS * KINDS] = np.bincount(pairs[a : b - 1], minlength=KINDS * KINDS) * (1000 / (b - a - 1))
+            if b - a > 1:
+                out[row, : KINDS * KINDS] = np.bincount(pairs[a : b - 1], minlength=KINDS * KINDS) * (1000 / (b - a - 1))
             own = words[firsts[row - first] : firsts[row - first + 1]]
             if len(own):
                 again = float(np.mean(own[1:] == own[:-1])) if len(own) > 1 else 0.0

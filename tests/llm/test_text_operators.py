@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,6 +215,11 @@ def labelled(spark, marked):
     return spark.createDataFrame(rows, "doc_id long, text string, mark int")
 
 
+def test_texts_of_one_letter_have_terms():
+    found = quality.term_counts(pa.array(["", "x", " ", None, "y", "two words"])).any(axis=1)
+    assert found.tolist() == [False, True, False, False, True, True]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = labelled(spark, "nastyword")
     model = toxicity.fit_toxicity(rows.where("doc_id < 200"), rows, "mark")
