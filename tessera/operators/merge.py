@@ -1,12 +1,12 @@
 """Keyed upsert into a Parquet table: newest (or preferred) version wins.
 
-Without a transactional table format, a merge rewrites only what it touches:
-the target is partitioned by a hash bucket of the key, each batch is reduced
-to one preferred row per key, the buckets the batch touches are read and
-merged, and only the buckets where an incoming row won are replaced (dynamic
-partition overwrite). The merged rows are checkpointed first, so the write
-never reads the files it replaces. Stored rows win ties, so replaying a batch
-changes nothing and writes nothing.
+Without a transactional table format, replacing a row means rewriting its
+file, so a merge only appends: each batch is reduced to one preferred row per
+key, and those rows that beat the stored ones are added with the number of
+the merge. Of the stored rows a merge reads only the key and the columns that
+decide, so it writes in proportion to its batch, not to the table. Readers
+take each key's last added row; ``compact`` drops the rows they replaced.
+Stored rows win ties, so replaying a batch changes nothing and writes nothing.
 """
 
 from __future__ import annotations
@@ -14,23 +14,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sinks import rebalanced
-from tessera import runtime
 from tessera.operators.versions import pick_one
 
 BUCKET = "_bucket"
+MERGE = "_merge"
+KEY_PROPERTY = "tessera.merge.key"
 
 
 def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def ensure_target(spark: SparkSession, table: str, schema_df: DataFrame, fmt: str = "parquet") -> None:
-    """Create the bucketed target (empty) if it does not exist."""
+def ensure_target(spark: SparkSession, table: str, schema_df: DataFrame, key: str, fmt: str = "parquet") -> None:
+    """Create the bucketed target (empty) if it does not exist, and note its key."""
     if spark.catalog.tableExists(table):
         return
-    empty = schema_df.limit(0).withColumn(BUCKET, F.lit(0).cast("int"))
+    empty = schema_df.limit(0).withColumn(MERGE, F.lit(0).cast("long")).withColumn(BUCKET, F.lit(0).cast("int"))
     empty.write.format(fmt).partitionBy(BUCKET).saveAsTable(table)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{KEY_PROPERTY}' = '{key}')")
 
 
 def merge_into(
@@ -46,42 +47,48 @@ def merge_into(
 
     Rows with a null key are ignored. Within the batch the same preference
     picks one row per key; against the stored row, the incoming one replaces
-    it only when strictly preferred. The merged rows of the buckets the batch
-    touches are materialized once in the shared checkpoint folder; only the
-    buckets where an incoming row won are rewritten, so a replayed batch
-    writes nothing. Returns the number of buckets rewritten.
+    it only when strictly preferred, so a replayed batch writes nothing.
+    Returns the number of buckets that got rows.
     """
-    ensure_target(spark, table, batch, fmt)
-    runtime.ensure_checkpoint_dir(spark)
+    ensure_target(spark, table, batch, key, fmt)
     columns = batch.columns
+    stored = spark.table(table)
+    number = (stored.agg(F.max(MERGE)).first()[0] or 0) + 1
     incoming = pick_one(
         batch.where(F.col(key).isNotNull()), [key], [*prefer, *[F.col(c).asc_nulls_first() for c in columns]]
-    ).withColumn(BUCKET, bucket_of(key, buckets))
-    # The touched bucket numbers: at most ``buckets`` small ints.
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return 0
-    stored = spark.table(table).where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
-    both = stored.withColumn("_incoming", F.lit(1)).unionByName(incoming.withColumn("_incoming", F.lit(2)))
-    merged = pick_one(both, [key], [*prefer, F.col("_incoming").asc()]).checkpoint(eager=True)
-    changed = [r[0] for r in merged.where(F.col("_incoming") == 2).select(BUCKET).distinct().collect()]
-    if not changed:
-        return 0
-    out = merged.where(F.col(BUCKET).isin(changed)).select(*spark.table(table).columns)
+    )
+    both = stored.select(*columns, F.lit(1).alias("_incoming")).unionByName(incoming.withColumn("_incoming", F.lit(2)))
+    winners = pick_one(both, [key], [*prefer, F.col("_incoming").asc()]).where(F.col("_incoming") == 2).select(key)
+    added = incoming.join(winners, key, "left_semi").withColumn(MERGE, F.lit(number)).withColumn(BUCKET, bucket_of(key, buckets))
+    added.select(*stored.columns).write.insertInto(table)
+    # A stream's batches have a session of their own; this one must list the new files too.
+    spark.catalog.refreshTable(table)
+    return spark.table(table).where(F.col(MERGE) == number).select(BUCKET).distinct().count()
+
+
+def _last_added(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    key = spark.sql(f"SHOW TBLPROPERTIES {table} ('{KEY_PROPERTY}')").first()["value"]
+    return pick_one(rows, [key], [F.col(MERGE).desc()])
+
+
+def read_target(spark: SparkSession, table: str) -> DataFrame:
+    """The merged table: one row per key, without the merge's own columns."""
+    return _last_added(spark, table, spark.table(table)).drop(MERGE, BUCKET)
+
+
+def compact(spark: SparkSession, table: str) -> DataFrame:
+    """Drop replaced rows from storage; returns the table, which then holds one row per key.
+
+    Costs one pass over the table, so it belongs after many merges, not after each.
+    """
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        # The checkpointed rows do not read the table's files, so replacing
-        # the changed bucket folders is safe.
-        rebalanced(out, BUCKET).write.insertInto(table, overwrite=True)
+        # Every bucket keeps a row of each of its keys, so each is replaced, once all are written.
+        _last_added(spark, table, spark.table(table)).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return len(changed)
-
-
-def read_target(spark: SparkSession, table: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.table(table).drop(BUCKET)
+    return spark.table(table).drop(MERGE, BUCKET)
 
 
 def latest_first() -> list[Column]:

@@ -147,7 +147,8 @@ def run_keyed_upsert(
 
     The checkpoint records which batches were committed, so a restart does
     not reprocess them; a replayed batch changes nothing anyway, since stored
-    rows win ties.
+    rows win ties. Read the table with ``merge.read_target``; ``merge.compact``
+    drops the rows that were replaced.
     """
     checkpoint = checkpoint or default_checkpoint(s, table.replace(".", "_"))
 

@@ -39,3 +39,18 @@ def test_earliest_first_keeps_the_first_landed_row(spark):
     for batch in (late_first, early_later):
         merge.merge_into(spark, table, batch, "RecordId", merge.earliest_first())
     assert state(spark, table) == [(1, 3, "null-landing", None)]
+
+
+def test_a_merge_leaves_stored_files_alone_until_compacted(spark):
+    s = Settings.fresh(spark, "t_merge_files")
+    table = s.silver("target")
+    first = spark.range(100).selectExpr("id RecordId", "1L Qty", "'old' Note", "timestamp'2024-01-01' DataLakeModified_DateTime")
+    later = first.where("RecordId % 10 = 0").selectExpr("RecordId", "Qty", "'new' Note", "timestamp'2024-02-01' DataLakeModified_DateTime")
+    merge.merge_into(spark, table, first, "RecordId", merge.latest_first(), buckets=4)
+    files = set(spark.table(table).inputFiles())
+    merge.merge_into(spark, table, later, "RecordId", merge.latest_first(), buckets=4)
+    assert files < set(spark.table(table).inputFiles())
+    merged = state(spark, table)
+    assert len(merged) == 100 and sum(row[2] == "new" for row in merged) == 10
+    assert sorted(tuple(r) for r in merge.compact(spark, table).collect()) == merged == state(spark, table)
+    assert spark.table(table).count() == 100
