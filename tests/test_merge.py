@@ -54,3 +54,15 @@ def test_a_merge_leaves_stored_files_alone_until_compacted(spark):
     assert len(merged) == 100 and sum(row[2] == "new" for row in merged) == 10
     assert sorted(tuple(r) for r in merge.compact(spark, table).collect()) == merged == state(spark, table)
     assert spark.table(table).count() == 100
+
+
+def test_an_earlier_row_that_arrives_later_is_the_only_one_stored(spark):
+    s = Settings.fresh(spark, "t_merge_only")
+    table = s.silver("target")
+    for note, landed in (("second", T2), ("third", T3), ("first", T1), ("third", T3)):
+        batch = spark.createDataFrame([(1, 5, note, landed), (2, 5, "same", T1)], SCHEMA)
+        merge.merge_into(spark, table, batch, "RecordId", merge.earliest_first(), buckets=4)
+    # Only rows that won were added: the first batch's two, then the earlier one.
+    assert spark.table(table).count() == 3
+    merge.compact(spark, table)
+    assert sorted(r["Note"] for r in spark.table(table).collect()) == ["first", "same"]
