@@ -1,8 +1,8 @@
 """Vectorised tokenising and hashing of whole columns of text.
 
-Text arrives in Arrow batches; a batch is cut into runs of whole documents of a
-few megabytes, and each run is handled as one byte array. Words are maximal runs
-of bytes other than space and 0x09-0x0D, with A-Z lower-cased. Hashes have 64 bits.
+Text arrives in Arrow batches; a batch is cut into runs of whole documents of about
+256 KB, and each run is handled as one byte array. Words are maximal runs of bytes
+other than space and 0x09-0x0D, with A-Z lower-cased. Hashes have 64 bits.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-RUN_BYTES = 2_000_000
+#: The arrays made of a run hold eight bytes and more for each of its bytes, a dozen of them at once.
+RUN_BYTES = 1 << 18
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)

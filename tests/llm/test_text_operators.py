@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import language_model, mixing, near_duplicates, packing, quality, repeats, toxicity
+from tessera.llm import language_model, mixing, near_duplicates, packing, quality, repeats, tokens, toxicity
 
 SCHEMA = "doc_id long, text string, source string, id long, label string, n int, score double"
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "re", "so") for b in ("na", "pe", "ri", "do", "x", "lu")]
@@ -108,6 +109,17 @@ def test_repeats_match_all_windows(docs, texts, monkeypatch, largest_group):
         assert hashlib.sha256(row.kept).digest() == hashlib.sha256(rest).digest()
 
 
+def test_long_columns_are_hashed_in_little_memory():
+    column = pa.array([sentence(k, 1000) for k in range(1000)])
+    tracemalloc.start()
+    try:
+        for _, _, data, offsets in tokens.text_runs(column):
+            repeats.anchored(data, offsets, repeats.LENGTH, repeats.GRAM)
+        assert tracemalloc.get_traced_memory()[1] < 15 * column.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_language_model_matches_plain_katz(docs, texts, monkeypatch):
     monkeypatch.setattr(language_model, "CHUNK_TOKENS", 500)
     monkeypatch.setattr(language_model, "BUCKET_TOKENS", 700)
