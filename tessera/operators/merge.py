@@ -4,8 +4,9 @@ Without a transactional table format, replacing a row means rewriting its
 file, so a merge only appends: each batch is reduced to one preferred row per
 key, and those rows that beat the stored ones are added with the number of
 the merge. Of the stored rows a merge reads only the key and the columns that
-decide, so it writes in proportion to its batch, not to the table. Readers
-take each key's last added row; ``compact`` drops the rows they replaced.
+decide, so it writes in proportion to its batch, not to the table, and each
+batch is shuffled and sorted once. Readers take each key's last added row;
+``compact`` drops the rows they replaced, if there are any.
 Stored rows win ties, so replaying a batch changes nothing and writes nothing.
 """
 
@@ -18,6 +19,7 @@ from tessera.operators.versions import pick_one
 
 BUCKET = "_bucket"
 MERGE = "_merge"
+ROW = "_row"
 KEY_PROPERTY = "tessera.merge.key"
 
 
@@ -34,6 +36,11 @@ def ensure_target(spark: SparkSession, table: str, schema_df: DataFrame, key: st
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{KEY_PROPERTY}' = '{key}')")
 
 
+def _one_each(rows: DataFrame, key: str, keys: list[str], order: list[Column]) -> DataFrame:
+    """``pick_one`` for rows whose keys seldom repeat: they are dealt out first, so that only the tasks after the shuffle sort."""
+    return pick_one(rows.repartition(key), keys, order)
+
+
 def merge_into(
     spark: SparkSession,
     table: str,
@@ -54,38 +61,45 @@ def merge_into(
     columns = batch.columns
     stored = spark.table(table)
     number = (stored.agg(F.max(MERGE)).first()[0] or 0) + 1
-    incoming = pick_one(
-        batch.where(F.col(key).isNotNull()), [key], [*prefer, *[F.col(c).asc_nulls_first() for c in columns]]
-    )
-    both = stored.select(*columns, F.lit(1).alias("_incoming")).unionByName(incoming.withColumn("_incoming", F.lit(2)))
-    winners = pick_one(both, [key], [*prefer, F.col("_incoming").asc()]).where(F.col("_incoming") == 2).select(key)
-    added = incoming.join(winners, key, "left_semi").withColumn(MERGE, F.lit(number)).withColumn(BUCKET, bucket_of(key, buckets))
+    # Only incoming rows carry themselves whole; the others come first in a tie, being null there.
+    incoming = batch.where(F.col(key).isNotNull()).withColumn(ROW, F.struct(*columns))
+    rows = stored.select(*columns, F.lit(None).cast(incoming.schema[ROW].dataType).alias(ROW)).unionByName(incoming)
+    # Sorted by bucket first, as the files are written.
+    first = _one_each(rows.withColumn(BUCKET, bucket_of(key, buckets)), key, [BUCKET, key], [*prefer, F.col(ROW).asc_nulls_first()])
+    added = first.where(F.col(ROW).isNotNull()).select(f"{ROW}.*", F.lit(number).alias(MERGE), BUCKET)
     added.select(*stored.columns).write.insertInto(table)
     # A stream's batches have a session of their own; this one must list the new files too.
     spark.catalog.refreshTable(table)
     return spark.table(table).where(F.col(MERGE) == number).select(BUCKET).distinct().count()
 
 
-def _last_added(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
-    key = spark.sql(f"SHOW TBLPROPERTIES {table} ('{KEY_PROPERTY}')").first()["value"]
-    return pick_one(rows, [key], [F.col(MERGE).desc()])
+def _key(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"SHOW TBLPROPERTIES {table} ('{KEY_PROPERTY}')").first()["value"]
+
+
+def _last_added(spark: SparkSession, table: str) -> DataFrame:
+    key = _key(spark, table)
+    return _one_each(spark.table(table), key, [key], [F.col(MERGE).desc()])
 
 
 def read_target(spark: SparkSession, table: str) -> DataFrame:
     """The merged table: one row per key, without the merge's own columns."""
-    return _last_added(spark, table, spark.table(table)).drop(MERGE, BUCKET)
+    return _last_added(spark, table).drop(MERGE, BUCKET)
 
 
 def compact(spark: SparkSession, table: str) -> DataFrame:
     """Drop replaced rows from storage; returns the table, which then holds one row per key.
 
-    Costs one pass over the table, so it belongs after many merges, not after each.
+    Costs one pass over the table, so it belongs after many merges, not after each. Where
+    no row was replaced, only the keys are read and the files stay as they are.
     """
+    if spark.table(table).groupBy(_key(spark, table)).count().where("count > 1").isEmpty():
+        return spark.table(table).drop(MERGE, BUCKET)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         # Every bucket keeps a row of each of its keys, so each is replaced, once all are written.
-        _last_added(spark, table, spark.table(table)).write.insertInto(table, overwrite=True)
+        _last_added(spark, table).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.table(table).drop(MERGE, BUCKET)

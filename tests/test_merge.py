@@ -66,3 +66,15 @@ def test_an_earlier_row_that_arrives_later_is_the_only_one_stored(spark):
     assert spark.table(table).count() == 3
     merge.compact(spark, table)
     assert sorted(r["Note"] for r in spark.table(table).collect()) == ["first", "same"]
+
+
+def test_compaction_leaves_files_alone_when_no_row_was_replaced(spark):
+    s = Settings.fresh(spark, "t_merge_unreplaced")
+    table = s.silver("target")
+    for note, landed in (("first", T1), ("second", T2)):
+        batch = spark.createDataFrame([(1, 5, note, landed), (landed.month + 1, 5, note, landed)], SCHEMA)
+        merge.merge_into(spark, table, batch, "RecordId", merge.earliest_first(), buckets=4)
+    files = set(spark.table(table).inputFiles())
+    kept = sorted(tuple(r) for r in merge.compact(spark, table).collect())
+    assert kept == [(1, 5, "first", T1), (2, 5, "first", T1), (3, 5, "second", T2)]
+    assert set(spark.table(table).inputFiles()) == files
