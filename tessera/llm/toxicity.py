@@ -31,6 +31,8 @@ LABELLED_CHARS = 20_000
 PASSES = 40
 LEAST_STEPS = 400
 CUT = 0.7
+#: Texts scored together; sums of windows, and so the last digits of scores, depend on it.
+RUN_BYTES = 2_000_000
 #: Ends of a word that enter besides the whole: numbers of first bytes, and of last bytes below zero.
 PARTS = (3, 4, 5, -4)
 INPUTS = len(PARTS) + 1
@@ -220,7 +222,7 @@ class ToxicityModel:
         """Highest chance of toxicity over all windows of each text; 0 for texts without words."""
         out = np.zeros(len(column))
         columns = np.arange(INPUTS)
-        for first, end, data, offsets in tokens.text_runs(column):
+        for first, end, data, offsets in tokens.text_runs(column, RUN_BYTES):
             keys, firsts = word_keys(data, offsets)
             if not len(keys):
                 continue
