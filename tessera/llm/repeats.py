@@ -8,6 +8,9 @@ The strings of one anchor lie side by side and form its context.
 
 - An anchor gram that occurs once repeats nothing, and a context that occurs twice is
   repeated as a whole. Both are settled by counting hashes.
+- Contexts that occur twice within a run of texts are settled where they are read, and only
+  one of each goes on, with its number, to be compared with other runs. So a line repeated
+  over and over, or a passage that many texts share, does not fill one task with its copies.
 - The other contexts are gathered by anchor gram and compared through an enhanced suffix
   array: the suffixes from the anchors on are sorted, and a stack scan over the common
   prefixes of neighbours gives the tree of common-prefix intervals. All occurrences in an
@@ -80,17 +83,33 @@ def anchored(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> t
 
 
 def _anchors(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """(id, first, before, after, gram, context): before and after count bytes from first to the anchor and to the last string."""
+    """(id, first, before, after, gram, context, copies) of the texts' anchors.
+
+    ``before`` and ``after`` count bytes from first to the anchor and to the last string.
+    There is one row for each context of a run of texts, and ``copies`` says how often the run
+    holds it. Where it does so more than once, all of them are repeated: rows with 0 copies
+    give the strings that this settles, as ranges without an anchor.
+    """
+    names = ["id", "first", "before", "after", "gram", "context", "copies"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for begin, _, data, offsets in tokens.text_runs(batch.column(1)):
                 text, first, last, at, grams, contexts = anchored(data, offsets, length, gram)
+                _, one, which, copies = np.unique(contexts, return_index=True, return_inverse=True, return_counts=True)
                 columns = [ids[begin + text], first - offsets[text], at - first, last - first, grams, contexts]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "first", "before", "after", "gram", "context"])
+                yield pa.RecordBatch.from_arrays([*(pa.array(c[one]) for c in columns), pa.array(copies)], names=names)
+                several = np.flatnonzero(copies[which] > 1)
+                if len(several):
+                    # Overlapping ranges become one; those of different texts never overlap.
+                    cut = np.flatnonzero(first[several[1:]] >= last[several[:-1]] + length) + 1
+                    begins, ends = several[np.append(0, cut)], several[np.append(cut - 1, len(several) - 1)]
+                    none = np.zeros(len(begins), np.int64)
+                    columns = [columns[0][begins], columns[1][begins], none, last[ends] - first[begins], none, none, none]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
-    return texts.mapInArrow(run, "id long, first long, before long, after long, gram long, context long")
+    return texts.mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
 def _common(rows: np.ndarray, others: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -225,21 +244,23 @@ def _settled(units: DataFrame, folder: str, length: int, gram: int) -> DataFrame
 
 def repeated_spans(texts: DataFrame, folder: str, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """(id, spans): byte ranges (start, end) of each text (id, text) that are repeated; they may overlap."""
-    anchors = stored(_anchors(texts, length, gram), f"{folder}/anchors")
+    found = stored(_anchors(texts, length, gram), f"{folder}/anchors")
+    end = F.col("first") + F.col("after") + length
+    settled_early = found.where("copies = 0").select("id", F.col("first").alias("start"), end.alias("end"))
+    anchors = found.where("copies > 0")
     grams = (
         anchors.groupBy("gram")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("a"), F.max("context").alias("b"))
+        .agg(F.sum("copies").alias("n"), F.min("context").alias("a"), F.max("context").alias("b"))
         .where("n > 1")
         .select("gram", (F.col("a") != F.col("b")).alias("mixed"))
     )
     shared = stored(anchors.join(grams, "gram"), f"{folder}/shared")
-    end = F.col("first") + F.col("after") + length
-    whole = shared.where("NOT mixed").select("id", F.col("first").alias("start"), end.alias("end"))
+    whole = shared.where("NOT mixed AND copies = 1").select("id", F.col("first").alias("start"), end.alias("end"))
 
     mixed = shared.where("mixed")
     contexts = stored(
         mixed.groupBy("gram", "context")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first", "before", "after")).alias("place"))
+        .agg(F.sum("copies").alias("n"), F.min(F.struct("id", "first", "before", "after")).alias("place"))
         .select("gram", "context", "n", "place.*", F.xxhash64("gram", "context").alias("unit")),
         f"{folder}/contexts",
     )
@@ -274,12 +295,12 @@ def repeated_spans(texts: DataFrame, folder: str, length: int = LENGTH, gram: in
         .select("gram", "context", F.expr("n > 1").alias("all"), "low", "high")
     )
     anchor = F.col("first") + F.col("before")
-    partly = mixed.join(ranges, ["gram", "context"]).select(
+    partly = mixed.where("copies = 1").join(ranges, ["gram", "context"]).select(
         "id",
         F.when(F.col("all"), F.col("first")).otherwise(anchor - F.col("high")).alias("start"),
         F.when(F.col("all"), end).otherwise(anchor - F.col("low") + length).alias("end"),
     )
-    return whole.union(partly).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return settled_early.union(whole).union(partly).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:

@@ -109,6 +109,22 @@ def test_repeats_match_all_windows(docs, texts, monkeypatch, largest_group):
         assert hashlib.sha256(row.kept).digest() == hashlib.sha256(rest).digest()
 
 
+def test_lines_repeated_over_and_over_do_not_add_rows_to_compare(spark, tmp_path):
+    compared = []
+    for times in (40, 400):
+        # Made-up texts: one line over and over, between words of their own.
+        parts = [(k, f"{sentence(k, 20)} ", "over and over. " * times, sentence(k + 50, 20)) for k in range(20)]
+        texts = spark.createDataFrame([(k, a + b + c) for k, a, b, c in parts], "id long, text string").coalesce(1)
+        spans = {r.id: r.spans for r in repeats.repeated_spans(texts, f"{tmp_path}/{times}").collect()}
+        for k, before, line, after in parts:
+            covered = {place for start, end in spans[k] for place in range(start, end)}
+            # The bytes around the lines are repeated only as far as they happen to agree with another text's.
+            assert covered >= set(range(len(before), len(before) + len(line)))
+            assert len(covered) < len(line) + 40
+        compared.append(spark.read.parquet(f"{tmp_path}/{times}/shared").count())
+    assert compared[1] <= compared[0] + 20
+
+
 def test_long_columns_are_hashed_in_little_memory():
     column = pa.array([sentence(k, 1000) for k in range(1000)])
     tracemalloc.start()
