near_duplicates: hash and sign texts with less Python time

Symptom: near_duplicates spent most of its time in Python, hashing and signing each text.
Evidence: over 0.51 GB of documents, the stage that signs them took 179 of 445 task seconds, only 18 of them JVM CPU. np.unique took 13 times as long as a plain sort on such short arrays, and short texts searched long orders for a filled bin.
Fix: sort each text's hashes and drop repeats directly; a text that fills few bins looks these up in a table of places. Hashes and signatures stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 627 -> 491 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 5.32 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 15332 -> 6725 s, shuffle 17.22 -> 17.20 GB, spill 0.00 -> 0.00 GB, read 59.38 -> 53.40 GB, longest task 780 -> 284 s, peak JVM execution memory of a task 713 -> 713 MB; with hot keys, at 0.6 GB of input CPU 682 -> 586 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.83 GB, longest task 176 -> 85 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -49,6 +49,14 @@ CELL_BLOCKS = 8
 COLUMNS = 2048
 
 
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """The distinct hashes, sorted; ``np.unique`` takes several times as long on arrays as short as these."""
+    hashes = np.sort(hashes)
+    first = np.ones(len(hashes), dtype=bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=first[1:])
+    return hashes[first]
+
+
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each document's sorted distinct shingle hashes; fewer words than ``width`` make one shingle."""
     factors = np.random.default_rng(width).integers(1, 2**62, width, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -60,7 +68,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
         rolled = tokens.mix(rolled)
         for first, end in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True):
             if end - first >= width:
-                yield np.unique(rolled[first : end - width + 1])
+                yield _distinct(rolled[first : end - width + 1])
             elif end > first:
                 whole = words[first:end] * factors[: end - first]
                 yield tokens.mix(whole.sum(keepdims=True) + np.uint64(end - first))
@@ -77,6 +85,8 @@ class Signer:
         self.bins = self.bands * ROWS_PER_BAND
         random = np.random.default_rng(self.bins)
         self.orders = random.permuted(np.tile(np.arange(self.bins, dtype=np.int16), (self.bins, 1)), axis=1)
+        #: Place of each bin (row) in the order of each other bin (column).
+        self.places = np.ascontiguousarray(np.argsort(self.orders, axis=1).astype(np.int16).T)
         self.factors = random.integers(1, 2**62, (self.bands, ROWS_PER_BAND), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
@@ -89,6 +99,10 @@ class Signer:
         signature = np.zeros(self.bins, dtype=np.uint64)
         signature[bins[first]] = hashes[first]
         empty = np.flatnonzero(~filled)
+        if 4 * len(empty) > 3 * self.bins:  # a short text: looking up its few filled bins is less than searching the orders
+            nearest = self.places[bins[first]].min(axis=0)[empty]
+            signature[empty] = signature[self.orders[empty, nearest]]
+            empty = empty[:0]
         start, width = 0, 8
         while len(empty):
             order = self.orders[empty, start : start + width]

@@ -92,6 +92,18 @@ def test_families_close_to_the_threshold_are_compared_in_full(spark, monkeypatch
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+@pytest.mark.parametrize("size", [1, 20, 150, 400, 5000])
+def test_an_empty_bin_copies_the_first_filled_bin_of_its_order(size):
+    signer = near_duplicates.Signer(0.85)
+    hashes = np.unique(np.random.default_rng(size).integers(0, 2**64, size, dtype=np.uint64))
+    lowest = {}
+    for h in hashes.tolist():
+        lowest.setdefault((h >> 32) * signer.bins >> 32, h)
+    signature = [lowest[b] if b in lowest else lowest[next(o for o in order if o in lowest)] for b, order in enumerate(signer.orders.tolist())]
+    rows = np.array(signature, np.uint64).reshape(signer.bands, -1) * signer.factors
+    assert np.array_equal(signer.keys(hashes), tokens.mix(rows.sum(axis=1)).view(np.int64))
+
+
 @pytest.mark.parametrize("largest_group", [500, 2])
 def test_repeats_match_all_windows(docs, texts, monkeypatch, largest_group):
     monkeypatch.setattr(repeats, "GROUP", largest_group)
