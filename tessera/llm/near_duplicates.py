near_duplicates: compare families without products for unshared shingles

Symptom: near_duplicates ended with one long task that compares families of documents close to the threshold.
Evidence: over 0.51 GB of documents this stage took 43 task seconds, the longest task 36 s. Every block of columns searched all shingles again, and most columns held a shingle of a single document.
Fix: shingles are placed once and sorted by column; those with one document on each side are added to their pair, and only the others go through matrix products.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 627 -> 491 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 5.32 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 15332 -> 6725 s, shuffle 17.22 -> 17.20 GB, spill 0.00 -> 0.00 GB, read 59.38 -> 53.40 GB, longest task 780 -> 284 s, peak JVM execution memory of a task 713 -> 713 MB; with hot keys, at 0.6 GB of input CPU 682 -> 586 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.83 GB, longest task 176 -> 85 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -237,16 +237,26 @@ def _still_open(members: DataFrame, labels: DataFrame) -> DataFrame:
 def linked_sets(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
     """Boolean matrix of the pairs of sets that are similar enough."""
     sizes, names = [np.array([len(x) for x in side]) for side in (left, right)], [np.concatenate(side) for side in (left, right)]
-    owners = [np.repeat(np.arange(len(n)), n) for n in sizes]
-    common = np.intersect1d(np.unique(names[0]), np.unique(names[1]))
+    common = np.intersect1d(_distinct(names[0]), _distinct(names[1]), assume_unique=True)
     shared = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, len(common), COLUMNS):
-        part, tables = common[start : start + COLUMNS], []
-        for side in (0, 1):
-            at = np.minimum(np.searchsorted(part, names[side]), len(part) - 1)
-            hit = part[at] == names[side]
-            table = np.zeros((len(sizes[side]), len(part)), np.float32)
-            table[owners[side][hit], at[hit]] = 1
+    # Each side's common shingles as (column, row), in the order of the columns, so that a slice fills a table.
+    cells = []
+    for size, name in zip(sizes, names, strict=True):
+        at = np.searchsorted(common, name)
+        hit = np.flatnonzero(common[np.minimum(at, len(common) - 1)] == name) if len(common) else at[:0]
+        hit = hit[np.argsort(at[hit])]
+        cells.append((at[hit], np.repeat(np.arange(len(size)), size)[hit]))
+    # A shingle of one set on each side counts for this pair only; most of a family's shingles are such ones, and need no product.
+    single = np.logical_and(*[np.bincount(columns, minlength=len(common)) == 1 for columns, _ in cells])
+    np.add.at(shared, tuple(rows[single[columns]] for columns, rows in cells), 1)
+    numbers = np.cumsum(~single) - 1
+    cells = [(numbers[columns[~single[columns]]], rows[~single[columns]]) for columns, rows in cells]
+    for start in range(0, len(common) - int(single.sum()), COLUMNS):
+        tables = []
+        for size, (columns, rows) in zip(sizes, cells, strict=True):
+            part = slice(*np.searchsorted(columns, [start, start + COLUMNS]))
+            table = np.zeros((len(size), COLUMNS), np.float32)
+            table[rows[part], columns[part] - start] = 1
             tables.append(table)
         shared += tables[0] @ tables[1].T
     return 100 * shared >= percent * (sizes[0][:, None] + sizes[1][None, :] - shared)

@@ -92,6 +92,23 @@ def test_families_close_to_the_threshold_are_compared_in_full(spark, monkeypatch
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+@pytest.mark.parametrize("columns", [3, 2048])
+def test_linked_sets_match_set_arithmetic(monkeypatch, columns):
+    monkeypatch.setattr(near_duplicates, "COLUMNS", columns)
+    draw = random.Random(3)
+    for _ in range(50):
+        left, right = ([set(draw.choices(range(draw.choice((4, 60))), k=draw.randint(1, 30))) for _ in range(draw.randint(1, 6))] for _ in range(2))
+        right += left[:2]
+        found = near_duplicates.linked_sets(*[[np.array(sorted(x), np.uint64) for x in side] for side in (left, right)], 60)
+        assert found.tolist() == [[100 * len(a & b) >= 60 * len(a | b) for b in right] for a in left]
+
+
+def test_shingles_of_single_documents_need_no_matrix_product(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COLUMNS", -1)  # so that no product is made
+    own = [np.arange(k * 100, k * 100 + 100, dtype=np.uint64) for k in range(5)]
+    assert np.array_equal(near_duplicates.linked_sets(own, own, 85), np.eye(5, dtype=bool))
+
+
 @pytest.mark.parametrize("size", [1, 20, 150, 400, 5000])
 def test_an_empty_bin_copies_the_first_filled_bin_of_its_order(size):
     signer = near_duplicates.Signer(0.85)
