near_duplicates: find each document's rarest shingles once

Symptom: near_duplicates read and hashed all open documents twice for the same list of rare shingles.
Evidence: the plan held the hashing step twice, once to find mixed buckets and once to list their members: 24 task seconds over 0.51 GB of documents.
Fix: the lists are stored once and read by both.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 627 -> 491 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 5.32 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 15332 -> 6725 s, shuffle 17.22 -> 17.20 GB, spill 0.00 -> 0.00 GB, read 59.38 -> 53.40 GB, longest task 780 -> 284 s, peak JVM execution memory of a task 713 -> 713 MB; with hot keys, at 0.6 GB of input CPU 682 -> 586 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.83 GB, longest task 176 -> 85 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -170,7 +170,7 @@ def _confirmed(edges: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     return pairs.mapInArrow(run, "a long, b long")
 
 
-def _by_rare_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _by_rare_shingles(docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """(id, n, bucket): each document's rarest shingles, in an order by frequency that all documents share."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +197,9 @@ def _by_rare_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*kept, np.zeros(0, np.int64)])))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), lists], names=["id", "n", "buckets"])
 
-    return docs.mapInArrow(rarest, "id long, n long, buckets array<long>").select("id", "n", F.explode("buckets").alias("bucket"))
+    # Stored, because the buckets are read twice: to find the mixed ones and to list their members.
+    found = stored(docs.mapInArrow(rarest, "id long, n long, buckets array<long>"), f"{folder}/rarest")
+    return found.select("id", "n", F.explode("buckets").alias("bucket"))
 
 
 def _tops(links: DataFrame, folder: str) -> DataFrame:
@@ -352,7 +354,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     if not members.isEmpty():
         ids = members.select("id").distinct()
         open_docs = docs.join(bounded_broadcast(ids, BROADCAST_IDS), "id", "left_semi").select("id", "text")
-        members = stored(_still_open(_by_rare_shingles(open_docs, width, percent), labels), f"{folder}/families")
+        members = stored(_still_open(_by_rare_shingles(open_docs, width, percent, folder), labels), f"{folder}/families")
     if not members.isEmpty():
         links = stored(_family_links(members, docs, width, percent, folder), f"{folder}/links-2")
         labels = _joined(labels, links, f"{folder}/labels-2")

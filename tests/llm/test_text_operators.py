@@ -121,6 +121,11 @@ def test_an_empty_bin_copies_the_first_filled_bin_of_its_order(size):
     assert np.array_equal(signer.keys(hashes), tokens.mix(rows.sum(axis=1)).view(np.int64))
 
 
+def test_rare_shingles_are_found_once_for_all_readers(docs, tmp_path):
+    found = near_duplicates._by_rare_shingles(docs.select(F.col("doc_id").alias("id"), "text"), 3, 85, f"{tmp_path}")
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("largest_group", [500, 2])
 def test_repeats_match_all_windows(docs, texts, monkeypatch, largest_group):
     monkeypatch.setattr(repeats, "GROUP", largest_group)
