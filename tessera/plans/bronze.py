@@ -58,7 +58,9 @@ BRONZE_LOADS: dict[str, BronzeLoad] = {
 }
 
 
-def load_entity(spark: SparkSession, s: Settings, entity: str, overwrite: bool | None = None) -> str:
+def load_entity(
+    spark: SparkSession, s: Settings, entity: str, overwrite: bool | None = None, counts: sinks.RowCounts | None = None
+) -> str:
     """Load one entity from ``s.landing_root`` into its Bronze table; returns the table name."""
     if s.landing_root is None:
         raise ValueError("Settings.landing_root is not set")
@@ -70,6 +72,7 @@ def load_entity(spark: SparkSession, s: Settings, entity: str, overwrite: bool |
     if load.stamp:
         df = df.withColumn(STAMP_COLUMN, s.load_time())
     name = s.bronze(load.table)
+    df = counts.watch(df, name) if counts else df
     replace = s.overwrite if overwrite is None else overwrite
     if load.create and not replace:
         sinks.sink_create(df, name, s.table_format)

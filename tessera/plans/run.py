@@ -44,13 +44,14 @@ def landing_to_silver(
     runtime.use_utc(spark)
     s.ensure_databases(spark)
     entities = entities or CORE_ENTITIES
-    names = _parallel({e: (lambda e=e: load_entity(spark, s, e)) for e in entities}, workers)
+    counts = sinks.RowCounts()
+    names = _parallel({e: (lambda e=e: load_entity(spark, s, e, counts=counts)) for e in entities}, workers)
     bronze = {e: spark.table(n) for e, n in names.items()}
     written: list[tuple[str, str]] = [("bronze", names[e]) for e in entities]
 
     def write(df: DataFrame, table: str) -> str:
         name = s.silver(table)
-        sinks.sink_overwrite(df, name, s.table_format)
+        sinks.sink_overwrite(counts.watch(df, name), name, s.table_format)
         return name
 
     def workers_chain() -> list[str]:
@@ -59,11 +60,11 @@ def landing_to_silver(
         return [vertical, worker]
 
     def sales_chain() -> list[str]:
-        build_fact_sales_order_line(spark, s, bronze["SalesOrderLine"], bronze["Currency"], bronze["PromoTable"])
+        build_fact_sales_order_line(spark, s, bronze["SalesOrderLine"], bronze["Currency"], bronze["PromoTable"], counts)
         return [s.silver("dimpaymenttypes"), s.silver("factsalesorderline")]
 
     def purchase_chain() -> list[str]:
-        build_fact_purchase_order(spark, s, bronze["PurchaseOrder"], bronze["CostCenter"], bronze["Currency"])
+        build_fact_purchase_order(spark, s, bronze["PurchaseOrder"], bronze["CostCenter"], bronze["Currency"], counts)
         return [s.silver("dimcostcenter"), s.silver("dimcurrency"), s.silver("factpurchaseorder")]
 
     tasks: dict[str, Callable[[], object]] = {
@@ -84,11 +85,10 @@ def landing_to_silver(
     done = _parallel(tasks, workers)
     written += [("silver", name) for names_ in done.values() for name in names_]
 
-    # Row counts come from the stored tables (Parquet footers for most).
-    counted = _parallel({name: (lambda name=name: spark.table(name).count()) for _, name in written}, workers)
-    counts = [(layer, name.split(".", 1)[1], counted[name]) for layer, name in written]
+    counted = _parallel({name: (lambda name=name: counts.rows(spark, name)) for _, name in written}, workers)
+    rows = [(layer, name.split(".", 1)[1], counted[name]) for layer, name in written]
     schema = T.StructType(
         [T.StructField("layer", T.StringType()), T.StructField("table_name", T.StringType()),
          T.StructField("row_count", T.LongType())]
     )
-    return spark.createDataFrame(counts, schema).select("layer", "table_name", F.col("row_count"))
+    return spark.createDataFrame(rows, schema).select("layer", "table_name", F.col("row_count"))

@@ -26,9 +26,9 @@ def _settings(spark: SparkSession, label: str, settings: Settings | None) -> Set
     return settings
 
 
-def _write(spark: SparkSession, df: DataFrame, s: Settings, table: str) -> DataFrame:
+def _write(spark: SparkSession, df: DataFrame, s: Settings, table: str, counts: sinks.RowCounts | None = None) -> DataFrame:
     name = s.silver(table)
-    sinks.sink_overwrite(df, name, s.table_format)
+    sinks.sink_overwrite(counts.watch(df, name) if counts else df, name, s.table_format)
     return spark.table(name)
 
 
@@ -103,11 +103,13 @@ def dim_payment_type_job(spark: SparkSession, root: str, settings: Settings | No
     return spark.table(name)
 
 
-def build_fact_sales_order_line(spark: SparkSession, s: Settings, lines: DataFrame, currency: DataFrame, promotions: DataFrame) -> DataFrame:
+def build_fact_sales_order_line(
+    spark: SparkSession, s: Settings, lines: DataFrame, currency: DataFrame, promotions: DataFrame, counts: sinks.RowCounts | None = None
+) -> DataFrame:
     """dimpaymenttypes first, then the sales fact, overwritten in place."""
     pay = spark.table(silver.build_dim_payment_type(spark, lines, s))
     fact = silver.fact_sales_order_line(lines, currency, promotions, pay, s)
-    return _write(spark, fact, s, "factsalesorderline")
+    return _write(spark, fact, s, "factsalesorderline", counts)
 
 
 def fact_sales_order_line_job(spark: SparkSession, root: str, settings: Settings | None = None) -> DataFrame:
@@ -117,12 +119,15 @@ def fact_sales_order_line_job(spark: SparkSession, root: str, settings: Settings
     return build_fact_sales_order_line(spark, s, ex.sales_order_lines, ex.currencies, ex.promotions)
 
 
-def build_fact_purchase_order(spark: SparkSession, s: Settings, lines: DataFrame, costcenter: DataFrame, currency: DataFrame) -> DataFrame:
+def build_fact_purchase_order(
+    spark: SparkSession, s: Settings, lines: DataFrame, costcenter: DataFrame, currency: DataFrame, counts: sinks.RowCounts | None = None
+) -> DataFrame:
     """dimcostcenter and dimcurrency first, then the purchase fact with schema merge."""
-    cc = _write(spark, silver.dim_cost_center(costcenter, s), s, "dimcostcenter")
-    cur = _write(spark, silver.dim_currency(currency, s), s, "dimcurrency")
+    cc = _write(spark, silver.dim_cost_center(costcenter, s), s, "dimcostcenter", counts)
+    cur = _write(spark, silver.dim_currency(currency, s), s, "dimcurrency", counts)
     name = s.silver("factpurchaseorder")
-    sinks.sink_merge_schema(silver.fact_purchase_order(lines, cc, cur, s), name, s.table_format)
+    fact = silver.fact_purchase_order(lines, cc, cur, s)
+    sinks.sink_merge_schema(counts.watch(fact, name) if counts else fact, name, s.table_format)
     return spark.table(name)
 
 

@@ -7,10 +7,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import entities, reports
-from tessera.settings import utc_instant
-from tessera.sinks import rebalanced
+from tessera.plans import entities, reports, silver, warehouse
+from tessera.settings import Settings, utc_instant
+from tessera.sinks import RowCounts, rebalanced, sink_append
 from tessera.sources.cdm import CdmMetadataError, Dialect, dialect_from_manifest
+from tessera.sources.raw import Exports
 
 
 def test_declared_separator_round_trip(spark, tmp_path):
@@ -73,3 +74,23 @@ def test_one_large_month_is_written_by_several_tasks(spark, tmp_path):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     files = [f for f in os.listdir(tmp_path / "out" / "month=202401") if f.endswith(".parquet")]
     assert len(files) > 1 and spark.read.parquet(str(tmp_path / "out")).count() == 200_000
+
+
+def test_written_rows_are_counted_without_reading_the_tables(spark, tiny):
+    s, ex, counts = Settings.fresh(spark, "row_counts"), Exports(spark, tiny), RowCounts()
+    orders = ex.purchase_orders.unionByName(ex.purchase_orders.limit(3)).unionByName(ex.purchase_orders.limit(2).withColumn("RecordId", F.lit(None).cast("long")))
+    warehouse.build_fact_purchase_order(spark, s, orders, ex.cost_centers.where("false"), ex.currencies, counts)
+    names = [s.silver(t) for t in ("factpurchaseorder", "dimcostcenter", "dimcurrency")]
+    stored = [spark.table(name).count() for name in names]
+    assert stored == [orders.where("RecordId IS NOT NULL").count(), 0, ex.currencies.where("RecordId IS NOT NULL").count()]
+    for name in names:
+        spark.sql(f"DROP TABLE {name}")
+    assert [counts.rows(spark, name) for name in names] == stored
+
+
+def test_a_table_that_keeps_its_rows_is_counted_in_storage(spark, tiny):
+    s, counts = Settings.fresh(spark, "row_counts"), RowCounts()
+    name = silver.build_dim_vertical(spark, Exports(spark, tiny).workers, s)
+    before = counts.rows(spark, name)
+    sink_append(spark.createDataFrame([(99, "Made up")], "VerticalId long, Vertical string"), name)
+    assert counts.rows(spark, name) == before + 1
