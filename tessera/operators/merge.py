@@ -12,7 +12,7 @@ Stored rows win ties, so replaying a batch changes nothing and writes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.versions import pick_one
@@ -21,6 +21,7 @@ BUCKET = "_bucket"
 MERGE = "_merge"
 ROW = "_row"
 KEY_PROPERTY = "tessera.merge.key"
+NUMBER_PROPERTY = "tessera.merge.number"
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -36,6 +37,20 @@ def ensure_target(spark: SparkSession, table: str, schema_df: DataFrame, key: st
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{KEY_PROPERTY}' = '{key}')")
 
 
+def _property(spark: SparkSession, table: str, name: str) -> str | None:
+    return {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get(name)
+
+
+def _next_number(spark: SparkSession, table: str) -> int:
+    """The number of a new merge, noted before anything is written, so that an interrupted merge's number is not used again."""
+    last = _property(spark, table, NUMBER_PROPERTY)
+    if last is None:  # no merge yet, or only by versions that did not note it
+        last = spark.table(table).agg(F.max(MERGE)).first()[0] or 0
+    number = int(last) + 1
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{NUMBER_PROPERTY}' = '{number}')")
+    return number
+
+
 def _one_each(rows: DataFrame, key: str, keys: list[str], order: list[Column]) -> DataFrame:
     """``pick_one`` for rows whose keys seldom repeat: they are dealt out first, so that only the tasks after the shuffle sort."""
     return pick_one(rows.repartition(key), keys, order)
@@ -59,26 +74,23 @@ def merge_into(
     """
     ensure_target(spark, table, batch, key, fmt)
     columns = batch.columns
+    number = _next_number(spark, table)
     stored = spark.table(table)
-    number = (stored.agg(F.max(MERGE)).first()[0] or 0) + 1
     # Only incoming rows carry themselves whole; the others come first in a tie, being null there.
     incoming = batch.where(F.col(key).isNotNull()).withColumn(ROW, F.struct(*columns))
     rows = stored.select(*columns, F.lit(None).cast(incoming.schema[ROW].dataType).alias(ROW)).unionByName(incoming)
     # Sorted by bucket first, as the files are written.
     first = _one_each(rows.withColumn(BUCKET, bucket_of(key, buckets)), key, [BUCKET, key], [*prefer, F.col(ROW).asc_nulls_first()])
     added = first.where(F.col(ROW).isNotNull()).select(f"{ROW}.*", F.lit(number).alias(MERGE), BUCKET)
-    added.select(*stored.columns).write.insertInto(table)
+    written = Observation()
+    added.select(*stored.columns).observe(written, F.collect_set(BUCKET).alias("buckets")).write.insertInto(table)
     # A stream's batches have a session of their own; this one must list the new files too.
     spark.catalog.refreshTable(table)
-    return spark.table(table).where(F.col(MERGE) == number).select(BUCKET).distinct().count()
-
-
-def _key(spark: SparkSession, table: str) -> str:
-    return spark.sql(f"SHOW TBLPROPERTIES {table} ('{KEY_PROPERTY}')").first()["value"]
+    return len(written.get["buckets"])
 
 
 def _last_added(spark: SparkSession, table: str) -> DataFrame:
-    key = _key(spark, table)
+    key = _property(spark, table, KEY_PROPERTY)
     return _one_each(spark.table(table), key, [key], [F.col(MERGE).desc()])
 
 
@@ -93,7 +105,7 @@ def compact(spark: SparkSession, table: str) -> DataFrame:
     Costs one pass over the table, so it belongs after many merges, not after each. Where
     no row was replaced, only the keys are read and the files stay as they are.
     """
-    if spark.table(table).groupBy(_key(spark, table)).count().where("count > 1").isEmpty():
+    if spark.table(table).groupBy(_property(spark, table, KEY_PROPERTY)).count().where("count > 1").isEmpty():
         return spark.table(table).drop(MERGE, BUCKET)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -78,3 +78,23 @@ def test_compaction_leaves_files_alone_when_no_row_was_replaced(spark):
     kept = sorted(tuple(r) for r in merge.compact(spark, table).collect())
     assert kept == [(1, 5, "first", T1), (2, 5, "first", T1), (3, 5, "second", T2)]
     assert set(spark.table(table).inputFiles()) == files
+
+
+def test_merges_are_numbered_without_reading_the_table(spark):
+    s = Settings.fresh(spark, "t_merge_number")
+    table = s.silver("target")
+
+    def merged(note, landed):
+        batch = spark.createDataFrame([(key, 5, note, landed) for key in range(20)], SCHEMA)
+        buckets = merge.merge_into(spark, table, batch, "RecordId", merge.latest_first(), buckets=4)
+        noted = spark.sql(f"SHOW TBLPROPERTIES {table} ('{merge.NUMBER_PROPERTY}')").first()["value"]
+        added = spark.table(table).where(f"{merge.MERGE} = {noted}")
+        return buckets, int(noted), added.count(), added.select(merge.BUCKET).distinct().count()
+
+    assert merged("first", T1) == (4, 1, 20, 4)
+    assert merged("again", T1) == (0, 2, 0, 0)
+    assert merged("second", T2) == (4, 3, 20, 4)
+    # A table from before merges were noted goes on after its last stored number.
+    spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ('{merge.NUMBER_PROPERTY}')")
+    assert merged("third", T3) == (4, 4, 20, 4)
+    assert {row[2] for row in state(spark, table)} == {"third"}
